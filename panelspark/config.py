@@ -109,8 +109,10 @@ CITIZEN_COUNTRY_PATTERNS = {
     "US": "united states|usa|estados unidos",
     "BR": "bra[sz]il",
 }
-# Words for "yes" that start a citizenship answer, in the languages surveyed.
-CITIZEN_YES_PATTERN = r"^(yes|sim|si|da|ta|ja)"
+# Words for "yes" that start a citizenship answer (English, Portuguese, Spanish and
+# Italian, Slavic in Latin and Cyrillic script, Albanian/Estonian, Germanic). There is
+# no end anchor, so any answer starting with one of them counts.
+CITIZEN_YES_PATTERN = r"^(yes|sim|si|da|да|ta|ja)"
 
 # Stages whose gender question used the first wording.
 EARLY_STAGES = ("pilot", "first")
@@ -141,3 +143,9 @@ CHECKBOX_EXPORT = "ZA_AUTO"
 
 # Number of personal goals asked for.
 MAX_GOALS = 15
+
+# First number given to typed-in paper respondents, by export; others start at 1.
+SEQUENTIAL_ID_START = {"RS_AUTO": 101}
+
+# Example allow-list for keeping respondents by normalised raw id.
+EXAMPLE_ALLOWED_IDS = ("1", "2", "3", "5", "8", "13", "21", "34", "55", "89", "144", "233", "377", "610", "987")
