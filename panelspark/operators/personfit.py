@@ -291,9 +291,12 @@ def guttman(rows: DataFrame, group: str) -> DataFrame:
     stats = rows.groupBy(group).agg(
         F.min(F.array_min("xs")).alias("g_min"), F.max(F.array_max("xs")).alias("g_max")
     )
-    stats = stats.withColumn("ncat", F.col("g_max") - F.col("g_min") + 1).filter(F.col("ncat") >= 2)
+    stats = stats.withColumn("ncat", F.floor(F.col("g_max") - F.col("g_min") + 1).cast("int")).filter(
+        F.col("ncat") >= 2
+    )
+    # A level above the last step (a fractional maximum) passes every step.
     based = rows.join(F.broadcast(stats), group, "inner").withColumn(
-        "levels", F.transform("xs", lambda x: F.round(x - F.col("g_min")).cast("int"))
+        "levels", F.transform("xs", lambda x: F.least(F.bround(x - F.col("g_min")).cast("int"), F.col("ncat") - 1))
     )
     long = based.select(group, F.posexplode(F.arrays_zip("ns", "levels")).alias("pos", "z")).select(
         group, "pos", F.col("z.ns").alias("item"), F.col("z.levels").alias("lv")
