@@ -149,3 +149,24 @@ SEQUENTIAL_ID_START = {"RS_AUTO": 101}
 
 # Example allow-list for keeping respondents by normalised raw id.
 EXAMPLE_ALLOWED_IDS = ("1", "2", "3", "5", "8", "13", "21", "34", "55", "89", "144", "233", "377", "610", "987")
+
+# Dataset groups that rule gates may name instead of listing datasets.
+DATASET_GROUPS = {
+    "us": ("US_871402", "US_305117"),
+    "paper": ("RU_AUTO_1", "RS_AUTO"),
+    "pilot": ("BR_PILOT",),
+    "multi_country": ("INTL_410532", "GLOBAL_562094"),
+    "italy": ("IT_518863", "IT_AUTO"),
+}
+
+# Origins that mark an English-language respondent of the second multi-country export
+# as not Indian, and the id range (exclusive) and single id of its Indian English batch.
+NON_INDIAN_ORIGINS = ("canada", "Asian", "Indonesia", "Malaysia", "MALAYSIA")
+INDIAN_EN_ID_RANGE = (1124, 6680)
+INDIAN_EN_EXCLUDED_ID = 3729
+INDIA_NATIONALITY_CODE = 1.0
+
+# Survey number that names the cohorts split out of each multi-country export.
+MULTI_COUNTRY_SURVEY = {"INTL_410532": "410532", "GLOBAL_562094": "562094"}
+# Dataset name for the batches of one survey once appended.
+BATCH_DATASET = "MZ_AUTO"

@@ -324,11 +324,12 @@ def keep_most_complete(spark: SparkSession, root: str, export: str = "SK_AUTO")
 # ---------------------------------------------------------------- missing-value coding
 
 
-def coded_answers(t: Tables) -> DataFrame:
+def coded_answers(t: Tables, cur: DataFrame | None = None) -> DataFrame:
     """Per respondent and collected item of its export: the numeric answer, 999 when
     unanswered, 991 for the known faulty range. Items a dataset never collected get no
-    row. Built per respondent as a generator over the export's (bounded) item list."""
-    cur = _canonical(t)
+    row. Built per respondent as a generator over the export's (bounded) item list.
+    ``cur`` is the deduplicated answer table with canonical names, if already built."""
+    cur = cur if cur is not None else _canonical(t)
     held = A.held_items(cur, "canonical_item")
     per_export = held.groupBy("export_name").agg(F.array_sort(F.collect_list("canonical_item")).alias("items"))
     numeric = F.coalesce("value", parse_decimal("value_label"))
@@ -394,8 +395,8 @@ def union_by_design(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- goals and manifest
 
 
-def goals_table(t: Tables) -> DataFrame:
-    cur = _canonical(t)
+def goals_table(t: Tables, cur: DataFrame | None = None) -> DataFrame:
+    cur = cur if cur is not None else _canonical(t)
     goal = F.col("canonical_item").rlike(r"^LPSgoal[0-9]+_(content|age)$")
     exports_with_goals = cur.filter(goal).select("export_name").distinct()
     content = F.coalesce("value_label", number_as_text("value"))

@@ -21,17 +21,18 @@ from panelspark.operators import answers as A
 from panelspark.operators.personfit import guttman, mahalanobis_complete, mahalanobis_partial, standardize
 from panelspark.operators.profiles import scale_profiles
 from panelspark.operators.screens import complete
-from panelspark.sources.tables import Tables, checkpoint_dir
+from panelspark.sources.tables import Tables, reliable_checkpoint
 
 VOTE_SCALES = (C.FTOS, C.LPS, C.MLQ)
 
 
 def profiles(t: Tables, scales: Sequence[Scale], persist: bool = True) -> DataFrame:
     cur = A.with_canonical_items(A.current_answers(t.answers), t.exports)
+    if persist:
+        cur = reliable_checkpoint(cur)
     prof = scale_profiles(cur, scales, answer_number("value", "value_label"))
     if persist:
-        checkpoint_dir(t.spark)
-        prof = prof.checkpoint(eager=True)
+        prof = reliable_checkpoint(prof)
     return prof
 
 

@@ -367,6 +367,14 @@ def linkage_key(a: Column, b: Column, c: Column, age: Column) -> Column:
     return F.concat(_key_part(a), F.lit("_"), _key_part(b), F.lit("_"), _key_part(c), F.lit("_"), _key_part(age))
 
 
+def roster_keys(roster: DataFrame) -> DataFrame:
+    """Non-null linkage keys of the external roster (repeats kept; use in semi joins)."""
+    roster_age = parse_decimal("age").try_cast("long").cast("string")
+    return roster.select(
+        linkage_key(F.col("id_code_1"), F.col("id_code_2"), F.col("id_code_3"), roster_age).alias("match_key")
+    ).filter(F.col("match_key").isNotNull())
+
+
 def _respondent_keys(t: Tables) -> DataFrame:
     r = age_years(t).filter(F.col("export_name").isin(*C.ROSTER_EXPORTS))
     return r.withColumn(
@@ -379,11 +387,7 @@ def keep_by_composite_key(spark: SparkSession, root: str) -> DataFrame:
     """Keep respondents whose code and age occur in the external roster (semi join, so
     several respondents sharing a key are all kept)."""
     t = Tables(spark, root)
-    roster_age = parse_decimal("age").try_cast("long").cast("string")
-    roster = t.roster.select(
-        linkage_key(F.col("id_code_1"), F.col("id_code_2"), F.col("id_code_3"), roster_age).alias("match_key")
-    ).filter(F.col("match_key").isNotNull())
-    return _respondent_keys(t).join(roster, "match_key", "left_semi").select("sub_id", "export_name", "match_key")
+    return _respondent_keys(t).join(roster_keys(t.roster), "match_key", "left_semi").select("sub_id", "export_name", "match_key")
 
 
 def duplicate_keys(spark: SparkSession, root: str) -> DataFrame:

@@ -86,3 +86,10 @@ def with_dataset_name(df: DataFrame) -> DataFrame:
         "source_dataset",
         F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+?)(\.parquet)?/?$", 1),
     )
+
+
+def reliable_checkpoint(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the shared checkpoint folder and cut its lineage, so later
+    reads neither repeat its shuffles nor depend on executors that may be lost."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
