@@ -483,3 +483,18 @@ def zscore_flags(spark: SparkSession, root: str, threshold: float = 2.0) -> Data
 
     z = standardize(score, "export_name", "score", threshold)
     return z.select("sub_id", F.col("export_name").alias("dataset"), "score", "z", "flagged")
+
+
+# ---------------------------------------------------------------- streaming
+
+
+def stream_answers_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Ingest the answers table as a stream into a keyed current-answer table."""
+    import os
+
+    from panelspark.streaming.ingest import ingest_answers
+
+    run = new_run_dir(spark, "stream_answers_ingest")
+    return ingest_answers(
+        spark, os.path.join(root, "answers.parquet"), os.path.join(run, "target"), os.path.join(run, "checkpoint")
+    )
