@@ -444,19 +444,34 @@ def drop_empty_columns(spark: SparkSession, root: str) -> DataFrame:
 
 def pivot_answers_wide(spark: SparkSession, root: str) -> DataFrame:
     """One wide row per respondent with one column per canonical question: numbers for
-    scale items, text for goal contents. The column list is the question catalogue."""
+    scale items, text for goal contents. The column list is the question catalogue.
+
+    Plan: two pivots on the ``sub_id`` partitioning of the deduplicated answers, one for
+    numbers (Spark places each value by a hash lookup of its question, so the cost is
+    linear in rows, not rows x questions) and one for the few text questions, joined on
+    ``sub_id`` without another exchange.
+    """
     t = Tables(spark, root)
     cur = _canonical(t)
     items = item_catalogue(cur, "canonical_item")
-    numeric = F.coalesce("value", parse_answer_lenient())
-    aggs = []
-    for i in items:
-        if i.endswith("_content"):
-            val = F.coalesce("value_label", number_as_text("value"))
-        else:
-            val = numeric
-        aggs.append(F.max(F.when(F.col("canonical_item") == i, val)).alias(i))
-    return cur.groupBy("sub_id", "export_name").agg(*aggs)
+    text_items = [i for i in items if i.endswith("_content")]
+    num_items = [i for i in items if not i.endswith("_content")]
+    is_text = F.col("canonical_item").endswith("_content")
+    numbers = (
+        cur.filter(~is_text)
+        .groupBy("sub_id")
+        .pivot("canonical_item", num_items)
+        .agg(F.max(F.coalesce("value", parse_answer_lenient())))
+    )
+    texts = (
+        cur.filter(is_text)
+        .groupBy("sub_id")
+        .pivot("canonical_item", text_items)
+        .agg(F.max(F.coalesce("value_label", number_as_text("value"))))
+    )
+    owner = cur.groupBy("sub_id").agg(F.min("export_name").alias("export_name"))
+    wide = owner.join(numbers, "sub_id", "left").join(texts, "sub_id", "left")
+    return wide.select("sub_id", "export_name", *[F.col(f"`{i}`") for i in items])
 
 
 def parse_answer_lenient() -> Column:
