@@ -170,3 +170,15 @@ INDIA_NATIONALITY_CODE = 1.0
 MULTI_COUNTRY_SURVEY = {"INTL_410532": "410532", "GLOBAL_562094": "562094"}
 # Dataset name for the batches of one survey once appended.
 BATCH_DATASET = "MZ_AUTO"
+
+# Per-source renames that keep questions which are not comparable across sources apart:
+# question-name rewrites (regular expression, replacement) by export, and respondent
+# column renames by export.
+SOURCE_ITEM_RENAMES = {
+    "ZA_AUTO": ((r"^CAAS_([0-9]+)$", r"CAAS_S_$1"),),
+}
+SOURCE_COLUMN_RENAMES = {
+    "NL_AUTO": {"education_code": "Education_NL"},
+    "SK_AUTO": {"education_code": "Education_SK", "occupation_other": "Occupation_SK"},
+    "RS_AUTO": {"education_code": "Education_RS"},
+}
