@@ -30,8 +30,11 @@ RAW_FTOS = r"^FTOS_(?:FTOS)?([0-9]+)$"
 CURRENT_COLUMNS = ["sub_id", "export_name", "item", "value", "value_label", "answered_at", "n_versions"]
 
 
-def _current(t: Tables) -> DataFrame:
-    return A.current_answers(t.answers)
+def _current(t: Tables, *exports: str) -> DataFrame:
+    """Deduplicated answers, optionally of some exports only; the export filter is
+    applied before the shuffle, where it reaches the Parquet scan."""
+    answers = t.answers if not exports else t.answers.filter(F.col("export_name").isin(*exports))
+    return A.current_answers(answers)
 
 
 def _canonical(t: Tables) -> DataFrame:
@@ -159,7 +162,7 @@ def quarantine_invalid_answers(spark: SparkSession, root: str) -> DataFrame:
 def recode_dense(spark: SparkSession, root: str, export: str = C.LETTER_CODED_EXPORT) -> DataFrame:
     """Letter codes ranked densely per question among the distinct observed codes, in
     code-point order (so A10 sorts before A2)."""
-    cur = _current(Tables(spark, root)).filter(F.col("export_name") == export)
+    cur = _current(Tables(spark, root), export)
     labels = cur.filter(~is_blank("value_label")).select("item", "value_label").distinct()
     ranks = labels.withColumn(
         "code", F.dense_rank().over(Window.partitionBy("item").orderBy(F.col("value_label").cast("binary")))
@@ -233,10 +236,15 @@ def drop_failed_attention(spark: SparkSession, root: str) -> DataFrame:
 def drop_wrong_version(spark: SparkSession, root: str) -> DataFrame:
     """Chinese-cohort respondents who answered items their questionnaire never showed."""
     t = Tables(spark, root)
-    cohort = t.respondents_once().filter(
+    cohort = t.respondents_once(
         (F.col("export_name") == C.INTL_EXPORT) & F.col("startlanguage").isin(*C.CN_LANGUAGES)
     ).select("sub_id")
-    hits = _current(t).filter(F.col("item").isin(*C.CN_FORBIDDEN_ITEMS) & A.answered()).select("sub_id").distinct()
+    hits = (
+        _current(t, C.INTL_EXPORT)
+        .filter(F.col("item").isin(*C.CN_FORBIDDEN_ITEMS) & A.answered())
+        .select("sub_id")
+        .distinct()
+    )
     return cohort.join(hits.withColumn("hit", F.lit(True)), "sub_id", "left").select(
         "sub_id", F.coalesce("hit", F.lit(False)).alias("dropped")
     )
@@ -248,12 +256,12 @@ def drop_wrong_version(spark: SparkSession, root: str) -> DataFrame:
 def cohort_signals(t: Tables) -> DataFrame:
     """The five signals that place a respondent of the first multi-country export in
     the Chinese cohort; each is false when its input is null."""
-    r = t.respondents_once().filter(F.col("export_name") == C.INTL_EXPORT)
+    r = t.respondents_once(F.col("export_name") == C.INTL_EXPORT)
     strings = [f.name for f in r.schema.fields if isinstance(f.dataType, StringType)]
     han = F.concat_ws("\u0001", *[F.col(c) for c in strings]).rlike("[\\x{4E00}-\\x{9FFF}]")
     items = (
-        _current(t)
-        .filter((F.col("export_name") == C.INTL_EXPORT) & F.col("item").isin(*C.CN_ONLY_ITEMS) & A.answered())
+        _current(t, C.INTL_EXPORT)
+        .filter(F.col("item").isin(*C.CN_ONLY_ITEMS) & A.answered())
         .select("sub_id")
         .distinct()
         .withColumn("item_hit", F.lit(True))
@@ -300,12 +308,12 @@ def keep_most_complete(spark: SparkSession, root: str, export: str = "SK_AUTO")
     answered, longest duration, latest recording, smallest sub_id. A maximum over a
     struct per id, so no window or sort spans a dataset."""
     t = Tables(spark, root)
-    cur = _canonical(t).filter(F.col("export_name") == export)
+    cur = A.with_canonical_items(_current(t, export), t.exports)
     scale_item = F.col("canonical_item").rlike(C.FTOS.pattern) | F.col("canonical_item").rlike(C.LPS.pattern)
     n = cur.filter(scale_item & A.answered()).groupBy("sub_id").agg(F.count(F.lit(1)).alias("n_answered"))
     from panelspark.functions.text import trim_ws
 
-    r = t.respondents_once().filter(F.col("export_name") == export).join(n, "sub_id", "left")
+    r = t.respondents_once(F.col("export_name") == export).join(n, "sub_id", "left")
     r = r.withColumn("rid", trim_ws("raw_id")).withColumn("n_answered", F.coalesce("n_answered", F.lit(0)).cast("long"))
     best = F.max(
         F.struct(

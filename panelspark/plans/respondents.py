@@ -35,7 +35,7 @@ def _map(d: dict) -> Column:
 
 
 def _of(t: Tables, *exports: str) -> DataFrame:
-    return t.respondents_once().filter(F.col("export_name").isin(*exports))
+    return t.respondents_once(F.col("export_name").isin(*exports))
 
 
 # ---------------------------------------------------------------- ids and provenance
@@ -128,7 +128,7 @@ def union_batches(spark: SparkSession, root: str) -> DataFrame:
 
 def drop_test_respondents(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return t.respondents_once().filter(~is_test_respondent()).select("sub_id", "export_name", "ref", "name")
+    return t.respondents_once(~is_test_respondent()).select("sub_id", "export_name", "ref", "name")
 
 
 def drop_unsubmitted(spark: SparkSession, root: str) -> DataFrame:
@@ -170,7 +170,7 @@ def apply_id_cutoffs(spark: SparkSession, root: str) -> DataFrame:
 
 def filter_nationality(spark: SparkSession, root: str, code: float = 46) -> DataFrame:
     t = Tables(spark, root)
-    return t.respondents_once().filter(F.col("nationality_code") == code).select(
+    return t.respondents_once(F.col("nationality_code") == code).select(
         "sub_id", "export_name", "nationality_code"
     )
 

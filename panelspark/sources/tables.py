@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 RAW_TABLES = (
@@ -41,10 +41,13 @@ class Tables:
             return read_table(self.spark, self.root, name)
         raise AttributeError(name)
 
-    def respondents_once(self) -> DataFrame:
+    def respondents_once(self, where: Column | None = None) -> DataFrame:
         """Respondents with delivered-twice rows counted once (equal sub_id means an
-        identical row, so one shuffle on sub_id settles it)."""
-        return self.respondents.dropDuplicates(["sub_id"])
+        identical row, so one shuffle on sub_id settles it). A row predicate ``where``
+        is applied before the shuffle, where it reaches the Parquet scan; since repeated
+        rows are identical, that gives the same rows as filtering afterwards."""
+        r = self.respondents if where is None else self.respondents.filter(where)
+        return r.dropDuplicates(["sub_id"])
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
