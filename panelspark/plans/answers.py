@@ -341,8 +341,11 @@ def coded_answers(t: Tables, cur: DataFrame | None = None) -> DataFrame:
     held = A.held_items(cur, "canonical_item")
     per_export = held.groupBy("export_name").agg(F.array_sort(F.collect_list("canonical_item")).alias("items"))
     numeric = F.coalesce("value", parse_decimal("value_label"))
-    per_resp = cur.groupBy("sub_id").agg(
-        F.map_from_entries(F.collect_list(F.struct("canonical_item", numeric.alias("x")))).alias("answers")
+    # Two raw names of one respondent can share a canonical name; the larger answer
+    # wins, so the map below never sees a repeated key.
+    per_item = cur.groupBy("sub_id", "canonical_item").agg(F.max(numeric).alias("x"))
+    per_resp = per_item.groupBy("sub_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("canonical_item", "x"))).alias("answers")
     )
     r = t.respondents_once().select("sub_id", "export_name", "raw_id")
     r = r.join(per_resp, "sub_id", "left").join(F.broadcast(per_export), "export_name", "inner")
