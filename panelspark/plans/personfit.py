@@ -43,35 +43,52 @@ def complete_rows(prof: DataFrame, scale: Scale) -> DataFrame:
     )
 
 
-def scale_fit(
-    prof: DataFrame, scale: Scale, p: float = 0.001, ratio: float | None = None, g_threshold: float = 2.0
+def stacked_rows(prof: DataFrame, scales: Sequence[Scale]) -> DataFrame:
+    """Complete rows of every scale in one table, keyed by ``grp`` (dataset and scale),
+    so that one pass of each statistic fits all scales at once."""
+    parts = [complete_rows(prof, s).withColumn("scale", F.lit(s.name)) for s in scales]
+    rows = parts[0]
+    for part in parts[1:]:
+        rows = rows.unionByName(part)
+    return rows.withColumn("grp", F.concat_ws("|", "dataset", "scale"))
+
+
+def all_scale_fits(
+    prof: DataFrame,
+    scales: Sequence[Scale],
+    p: float = 0.001,
+    ratio: float | None = None,
+    g_threshold: float = 2.0,
 ) -> DataFrame:
     """Per complete row of an eligible (dataset, scale): ``md_flag`` and ``g_flag``.
+
     A scale is eligible in a dataset holding at least 2 of its items with at least 2
-    complete rows."""
-    rows = complete_rows(prof, scale)
+    complete rows. All scales are fitted together, grouped by (dataset, scale), so the
+    number of stages does not grow with the number of scales.
+    """
+    rows = stacked_rows(prof, scales)
     elig = (
-        rows.groupBy("dataset")
+        rows.groupBy("grp")
         .agg(F.count(F.lit(1)).alias("n_complete"), F.max(F.size("xs")).alias("k"))
         .filter((F.col("n_complete") >= 2) & (F.col("k") >= 2))
-        .select("dataset")
+        .select("grp")
     )
-    rows = rows.join(F.broadcast(elig), "dataset", "left_semi")
-    md = mahalanobis_complete(rows, "dataset", scale.max_item, p, ratio).select("sub_id", "dataset", "d2", "md_flag")
-    g = standardize(guttman(rows, "dataset"), "dataset", "g", g_threshold).select(
-        "sub_id", "g", "z", F.col("flagged").alias("g_flag")
+    rows = rows.join(F.broadcast(elig), "grp", "left_semi")
+    kmax = max(s.max_item for s in scales)
+    md = mahalanobis_complete(rows, "grp", kmax, p, ratio).select(
+        "sub_id", "grp", "dataset", "scale", "d2", "md_flag"
     )
-    return md.join(g, "sub_id", "left").withColumn("scale", F.lit(scale.name)).withColumn(
-        "g_flag", F.coalesce("g_flag", F.lit(False))
+    g = standardize(guttman(rows, "grp"), "grp", "g", g_threshold).select(
+        "sub_id", "grp", "g", "z", F.col("flagged").alias("g_flag")
     )
+    return md.join(g, ["sub_id", "grp"], "left").withColumn("g_flag", F.coalesce("g_flag", F.lit(False)))
 
 
-def _all_scales(prof: DataFrame, scales: Sequence[Scale], **kw) -> DataFrame:
-    fits = [scale_fit(prof, s, **kw) for s in scales]
-    out = fits[0]
-    for f in fits[1:]:
-        out = out.unionByName(f)
-    return out
+def scale_fit(
+    prof: DataFrame, scale: Scale, p: float = 0.001, ratio: float | None = None, g_threshold: float = 2.0
+) -> DataFrame:
+    """Mahalanobis and Guttman flags of one scale (see :func:`all_scale_fits`)."""
+    return all_scale_fits(prof, [scale], p, ratio, g_threshold)
 
 
 def _respondents(prof: DataFrame) -> DataFrame:
@@ -129,18 +146,18 @@ def guttman_scores(spark: SparkSession, root: str, threshold: float = 2.0) -> Da
 
 def filter_mahalanobis(spark: SparkSession, root: str, threshold: float = 0.5) -> DataFrame:
     prof = profiles(Tables(spark, root), VOTE_SCALES)
-    v = _votes(prof, _all_scales(prof, VOTE_SCALES), F.col("md_flag"))
+    v = _votes(prof, all_scale_fits(prof, VOTE_SCALES), F.col("md_flag"))
     return v.select("sub_id", "flags", "applicable", share_vote(F.col("flags"), F.col("applicable"), threshold).alias("dropped"))
 
 
 def filter_guttman(spark: SparkSession, root: str, threshold: float = 0.5) -> DataFrame:
     prof = profiles(Tables(spark, root), VOTE_SCALES)
-    v = _votes(prof, _all_scales(prof, VOTE_SCALES), F.col("g_flag"))
+    v = _votes(prof, all_scale_fits(prof, VOTE_SCALES), F.col("g_flag"))
     return v.select("sub_id", "flags", "applicable", share_vote(F.col("flags"), F.col("applicable"), threshold).alias("dropped"))
 
 
 def atypical_votes(prof: DataFrame, logic: str = "OR", ratio: float | None = None) -> DataFrame:
-    fits = _all_scales(prof, VOTE_SCALES, ratio=ratio)
+    fits = all_scale_fits(prof, VOTE_SCALES, ratio=ratio)
     flag = (F.col("md_flag") | F.col("g_flag")) if logic == "OR" else (F.col("md_flag") & F.col("g_flag"))
     return _votes(prof, fits, flag)
 
