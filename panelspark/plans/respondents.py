@@ -175,13 +175,21 @@ def filter_nationality(spark: SparkSession, root: str, code: float = 46) -> Data
     )
 
 
-def keep_ids(spark: SparkSession, root: str, allowed: Sequence[str] = C.EXAMPLE_ALLOWED_IDS) -> DataFrame:
-    """Keep respondents whose normalised id is in an allowed list (case-sensitive)."""
+def keep_ids(
+    spark: SparkSession, root: str, allowed: Sequence[str] | DataFrame = C.EXAMPLE_ALLOWED_IDS
+) -> DataFrame:
+    """Keep respondents whose normalised id is in an allowed list (case-sensitive).
+
+    A short list is a literal set test; a list given as a DataFrame (its first column
+    holds the ids) is a semi join, so an allow-list of any size stays distributed.
+    """
     t = Tables(spark, root)
     norm = normalize_text("raw_id")
-    return t.respondents_once().select("sub_id", norm.alias("raw_id_normalized")).filter(
-        F.col("raw_id_normalized").isin(*allowed)
-    )
+    ids = t.respondents_once().select("sub_id", norm.alias("raw_id_normalized"))
+    if isinstance(allowed, DataFrame):
+        keys = allowed.select(F.col(allowed.columns[0]).cast("string").alias("raw_id_normalized")).distinct()
+        return ids.join(keys, "raw_id_normalized", "left_semi").select("sub_id", "raw_id_normalized")
+    return ids.filter(F.col("raw_id_normalized").isin(*allowed))
 
 
 def exclude_listed_ids(spark: SparkSession, root: str) -> DataFrame:

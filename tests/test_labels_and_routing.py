@@ -68,3 +68,15 @@ def test_evidence_decision_table(spark):
         7: ("IN_EN", 1.0, None),
         9: ("IN_HI", 5.0, "Kenya"),
     }
+
+
+def test_keep_ids_by_list_and_by_table(spark, data_dir):
+    import os
+
+    from panelspark.plans.respondents import keep_ids
+
+    root = os.path.join(data_dir, "sf0.001")
+    by_list = {tuple(r) for r in keep_ids(spark, root, ["1", "2", "3"]).collect()}
+    table = spark.createDataFrame([("1",), ("2",), ("3",), ("3",)], "id string")
+    by_table = {tuple(r) for r in keep_ids(spark, root, table).collect()}
+    assert by_list == by_table
