@@ -182,3 +182,13 @@ SOURCE_COLUMN_RENAMES = {
     "SK_AUTO": {"education_code": "Education_SK", "occupation_other": "Occupation_SK"},
     "RS_AUTO": {"education_code": "Education_RS"},
 }
+
+# Per-source recipes applied while splitting, by export: the export whose repeated ids
+# keep only their most complete submission; exports whose unticked boxes are filled in;
+# exports whose gender and education codes are checked; the export whose yes/no box is
+# recoded; the export whose typed-in ages are cleaned.
+MOST_COMPLETE_EXPORT = "SK_AUTO"
+FILL_UNCHECKED_EXPORTS = ("RU_AUTO_1", "IL_AR_AUTO")
+CHECKED_CODE_EXPORTS = ("RU_AUTO_1", "RU_AUTO_2", "IL_AR_AUTO")
+REMAPPED_GENDER_EXPORT = "BR_PILOT"
+FREE_TEXT_AGE_EXPORT = "RS_AUTO"

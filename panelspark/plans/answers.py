@@ -17,7 +17,7 @@ from pyspark.sql.types import StringType
 
 from panelspark import config as C
 from panelspark.functions.names import interleaved_item, item_number
-from panelspark.functions.text import answer_number, digits_to_long, is_blank, number_as_text, parse_decimal
+from panelspark.functions.text import answer_number, digits_to_long, is_blank, number_as_text, parse_decimal, trim_ws
 from panelspark.functions.validity import invalid_reason, is_scale_item
 from panelspark.operators import answers as A
 from panelspark.operators.lookups import small_side
@@ -159,15 +159,21 @@ def quarantine_invalid_answers(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- recodes
 
 
+def label_ranks(cur: DataFrame) -> DataFrame:
+    """Per question, each distinct non-empty text answer with its dense rank in
+    code-point order (so A10 sorts before A2). The table is bounded by questions x
+    distinct codes, not by respondents."""
+    labels = cur.filter(~is_blank("value_label")).select("item", "value_label").distinct()
+    return labels.withColumn(
+        "code", F.dense_rank().over(Window.partitionBy("item").orderBy(F.col("value_label").cast("binary")))
+    )
+
+
 def recode_dense(spark: SparkSession, root: str, export: str = C.LETTER_CODED_EXPORT) -> DataFrame:
     """Letter codes ranked densely per question among the distinct observed codes, in
     code-point order (so A10 sorts before A2)."""
     cur = _current(Tables(spark, root), export)
-    labels = cur.filter(~is_blank("value_label")).select("item", "value_label").distinct()
-    ranks = labels.withColumn(
-        "code", F.dense_rank().over(Window.partitionBy("item").orderBy(F.col("value_label").cast("binary")))
-    )
-    return cur.join(F.broadcast(ranks), ["item", "value_label"], "left").select(
+    return cur.join(small_side(label_ranks(cur)), ["item", "value_label"], "left").select(
         "sub_id", "item", F.col("code").cast("int").alias("code"), F.col("value_label").alias("label")
     )
 
@@ -303,16 +309,13 @@ def residual_cohort(spark: SparkSession, root: str) -> DataFrame:
     return r.filter(F.size("routes") == 0).select("sub_id", "startlanguage")
 
 
-def keep_most_complete(spark: SparkSession, root: str, export: str = "SK_AUTO") -> DataFrame:
-    """One submission per respondent id: complete first, then most FTOS and LPS items
-    answered, longest duration, latest recording, smallest sub_id. A maximum over a
-    struct per id, so no window or sort spans a dataset."""
-    t = Tables(spark, root)
+def most_complete(t: Tables, export: str) -> DataFrame:
+    """One submission per trimmed respondent id of one export: complete first, then
+    most FTOS and LPS items answered, longest duration, latest recording, smallest
+    sub_id. A maximum over a struct per id, so no window or sort spans a dataset."""
     cur = A.with_canonical_items(_current(t, export), t.exports)
     scale_item = F.col("canonical_item").rlike(C.FTOS.pattern) | F.col("canonical_item").rlike(C.LPS.pattern)
     n = cur.filter(scale_item & A.answered()).groupBy("sub_id").agg(F.count(F.lit(1)).alias("n_answered"))
-    from panelspark.functions.text import trim_ws
-
     r = t.respondents_once(F.col("export_name") == export).join(n, "sub_id", "left")
     r = r.withColumn("rid", trim_ws("raw_id")).withColumn("n_answered", F.coalesce("n_answered", F.lit(0)).cast("long"))
     best = F.max(
@@ -329,6 +332,10 @@ def keep_most_complete(spark: SparkSession, root: str, export: str = "SK_AUTO")
     )
 
 
+def keep_most_complete(spark: SparkSession, root: str, export: str = "SK_AUTO") -> DataFrame:
+    return most_complete(Tables(spark, root), export)
+
+
 # ---------------------------------------------------------------- missing-value coding
 
 

@@ -26,16 +26,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelspark import config as C
-from panelspark.functions.text import digits_to_long, is_blank, trim_ws
+from panelspark.functions.names import item_number
+from panelspark.functions.text import digits_to_long, free_text_age, is_blank, trim_ws
 from panelspark.operators import answers as A
-from panelspark.operators.lookups import with_export_info
+from panelspark.operators.lookups import small_side, with_export_info
 from panelspark.operators.screens import is_test_respondent, unsubmitted
-from panelspark.plans.answers import _routes, cohort_signals
-from panelspark.plans.respondents import _map, respondent_id
+from panelspark.plans.answers import _routes, cohort_signals, label_ranks, most_complete
+from panelspark.plans.respondents import _map, null_invalid, remap, respondent_id, sequential_ids, three_valued_or
 from panelspark.sources.tables import Tables, new_run_dir, reliable_checkpoint
 
 ROUTE_COLUMNS = ["sub_id", "export_name", "dataset", "country", "respondent_id"]
-EXPORT_INFO = ["id_prefix", "id_offset", "filter_unsubmitted", "country_token"]
+EXPORT_INFO = ["id_prefix", "id_offset", "filter_unsubmitted", "country_token", "submission_year"]
 
 
 # ---------------------------------------------------------------- standardising
@@ -250,8 +251,57 @@ def global_routes(t: Tables, std: DataFrame) -> DataFrame:
     return _cohort_route(both, F.col("cohort"), survey).drop("cohort")
 
 
-def plain_routes(std: DataFrame) -> DataFrame:
+def source_recipes(df: DataFrame) -> DataFrame:
+    """Per-source recodes as one projection: unticked boxes filled in, invalid gender
+    and education codes nulled, a yes/no box recoded, two numbered boxes folded into one
+    flag, typed-in ages cleaned. Each applies only to the rows of its exports."""
+    e = F.col("export_name")
+    fill = e.isin(*C.FILL_UNCHECKED_EXPORTS)
+    checked = e.isin(*C.CHECKED_CODE_EXPORTS)
+    return df.select(
+        *[c for c in df.columns if c not in ("occupation_worker", "occupation_student", "occupation_other",
+                                             "gender_code", "education_code")],
+        F.when(fill, F.coalesce("occupation_worker", F.lit(0.0))).otherwise(F.col("occupation_worker")).alias(
+            "occupation_worker"
+        ),
+        F.when(fill, F.coalesce("occupation_student", F.lit(0.0))).otherwise(F.col("occupation_student")).alias(
+            "occupation_student"
+        ),
+        F.when(fill, F.coalesce("occupation_other", F.lit(""))).otherwise(F.col("occupation_other")).alias(
+            "occupation_other"
+        ),
+        F.when(checked, null_invalid(F.col("gender_code"), allow=[1, 2, 3]))
+        .when(e == C.REMAPPED_GENDER_EXPORT, remap(F.col("gender_code"), {1.0: 0.0, 2.0: 1.0}))
+        .otherwise(F.col("gender_code"))
+        .alias("gender_code"),
+        F.when(checked, null_invalid(F.col("education_code"), deny=[999])).otherwise(F.col("education_code")).alias(
+            "education_code"
+        ),
+        F.when(e == C.CHECKBOX_EXPORT, three_valued_or(F.col("occupation_box_1"), F.col("occupation_box_2"))).alias(
+            "occupation_flag"
+        ),
+        F.when(e == C.FREE_TEXT_AGE_EXPORT, free_text_age("age_text", "submission_year")).alias("age"),
+    )
+
+
+def plain_routes(t: Tables, std: DataFrame) -> DataFrame:
+    """Exports that hold one country: one dataset each, the batches of one survey
+    appended into one. Repeated ids of the export that has them keep their most
+    complete submission; paper forms typed in by hand are numbered in file order."""
     plain = std.filter(F.col("country_token").isNotNull())
+    keep = most_complete(t, C.MOST_COMPLETE_EXPORT).select("sub_id").withColumn("_best", F.lit(True))
+    plain = plain.join(keep, "sub_id", "left").filter(
+        (F.col("export_name") != C.MOST_COMPLETE_EXPORT) | F.coalesce("_best", F.lit(False))
+    ).drop("_best")
+    paper = t.exports.filter(F.col("file_format") == "xlsx").select("export_name", "id_prefix")
+    numbered = t.respondents.select("sub_id", "export_name").join(small_side(paper), "export_name", "inner").distinct()
+    start = F.coalesce(F.try_element_at(_map(C.SEQUENTIAL_ID_START), F.col("export_name")), F.lit(1))
+    seq = sequential_ids(numbered, "export_name", "sub_id", start).select(
+        "sub_id", F.concat("id_prefix", F.col("seq").cast("string")).alias("_seq_id")
+    )
+    plain = plain.join(seq, "sub_id", "left").withColumn(
+        "respondent_id", F.coalesce("_seq_id", "respondent_id")
+    ).drop("_seq_id")
     dataset = F.when(F.col("export_name").isin(*C.BATCH_EXPORTS), F.lit(C.BATCH_DATASET)).otherwise(
         F.col("export_name")
     )
@@ -282,16 +332,33 @@ def apply_corrections(df: DataFrame, corrections: DataFrame, key: Column) -> Dat
 def dataset_routes(t: Tables) -> DataFrame:
     """Every standardised respondent row with its output dataset, country and id; a
     respondent of the first multi-country export may appear in two datasets."""
-    std = standardized(t)
+    std = source_recipes(standardized(t))
     intl = intl_routes(t, std)
     intl = apply_corrections(intl, t.corrections, F.concat(F.col("id_prefix"), trim_ws("raw_id")))
-    parts = [plain_routes(std), intl, global_routes(t, std)]
+    parts = [plain_routes(t, std), intl, global_routes(t, std)]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.drop(*EXPORT_INFO)
 
 
+def source_answers(t: Tables, cur: DataFrame) -> DataFrame:
+    """Deduplicated answers with the per-source fixes, then canonical question names:
+    the export whose numbering skips an item has later items shifted down at once, and
+    the letter-coded export has its codes replaced by their rank per question."""
+    n = item_number("item", "^" + C.GAPPED_PREFIX + "([0-9]+)$")
+    gapped = (F.col("export_name") == C.GAPPED_EXPORT) & (n > C.GAP_AT)
+    cur = cur.withColumn(
+        "item", F.when(gapped, F.concat(F.lit(C.GAPPED_PREFIX), (n - 1).cast("string"))).otherwise(F.col("item"))
+    )
+    letters = cur.filter(F.col("export_name") == C.LETTER_CODED_EXPORT)
+    ranks = label_ranks(letters).withColumn("export_name", F.lit(C.LETTER_CODED_EXPORT))
+    cur = cur.join(small_side(ranks), ["export_name", "item", "value_label"], "left").withColumn(
+        "value", F.coalesce("value", F.col("code").cast("double"))
+    ).drop("code")
+    return A.with_canonical_items(cur, t.exports).drop("scale_version")
+
+
 def split_exports(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Split every export into country datasets and write them: respondent rows under
     ``respondents/rows/country=/dataset=`` with all-null columns pruned and a column
@@ -302,7 +369,7 @@ def split_exports(spark: SparkSession, root: str, out_dir: str | None = None) ->
     routes = dataset_routes(t)
     staged = write_by_country(routes, os.path.join(out_dir, "respondents"))
     keys = staged.select("sub_id", "dataset", "country")
-    cur = A.with_canonical_items(A.current_answers(t.answers), t.exports).drop("scale_version")
+    cur = source_answers(t, A.current_answers(t.answers))
     cur.join(keys, "sub_id", "inner").withColumnRenamed("canonical_item", "question").write.partitionBy(
         "country", "dataset"
     ).mode("overwrite").parquet(os.path.join(out_dir, "answers"))
