@@ -72,6 +72,20 @@ def demographics(t: Tables, population: DataFrame) -> DataFrame:
     r = translate_column(r, t.translations, C.TRANSLATION_DOMAINS["gender"], F.col("gender_original"), "gender_en")
     r = translate_column(r, t.translations, C.TRANSLATION_DOMAINS["origin"], F.col("origin_original"), "origin_en")
     age = free_text_age("age_text", "submission_year").cast("double")
+    # Sources whose question was coded differently keep it in a column of their own;
+    # other datasets get 990 there, and those sources get 990 in the common column.
+    renamed = [(e, old, new) for e, m in C.SOURCE_COLUMN_RENAMES.items() for old, new in m.items()]
+    own_education = F.col("export_name").isin(*[e for e, old, _ in renamed if old == "education_code"])
+    source_columns = []
+    for export, old, new in renamed:
+        mine = F.col("export_name") == export
+        if old == "occupation_other":
+            value = F.when(mine, plain_text(F.col(old))).otherwise(F.lit(BY_DESIGN_TEXT))
+        else:
+            value = F.when(mine, F.coalesce(F.col(old), F.lit(float(C.NO_ANSWER)))).otherwise(
+                F.lit(float(C.BY_DESIGN))
+            )
+        source_columns.append(value.alias(new))
     education_labels = {str(int(k)): v for k, v in C.EDUCATION_LABELS.items()}
     education_labels.update({str(k): v for k, v in C.MISSING_LABELS.items()})
     return r.select(
@@ -86,9 +100,10 @@ def demographics(t: Tables, population: DataFrame) -> DataFrame:
         F.col("origin_original").alias("Origin_original"),
         F.coalesce(F.col("citizen").cast("double"), F.lit(float(C.NO_ANSWER))).alias("Citizen"),
         F.coalesce(age, F.lit(float(C.NO_ANSWER))).alias("Age"),
-        F.coalesce(F.col("education_code"), F.lit(float(C.NO_ANSWER))).alias(
-            "Education", metadata={"labels": education_labels, "na_values": list(C.MISSING_CODES)}
-        ),
+        F.when(own_education, F.lit(float(C.BY_DESIGN)))
+        .otherwise(F.coalesce(F.col("education_code"), F.lit(float(C.NO_ANSWER))))
+        .alias("Education", metadata={"labels": education_labels, "na_values": list(C.MISSING_CODES)}),
+        *source_columns,
         F.when(F.length("occupation_other") > 0, 1.0).otherwise(0.0).alias("Occupation_other"),
         decode(F.col("education_code"), F.col("labels_education_code")).alias("Education_text"),
     )
