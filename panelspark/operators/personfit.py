@@ -15,6 +15,8 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -88,22 +90,64 @@ def _pairs(kmax: int) -> list[tuple[int, int]]:
     return [(i, j) for i in range(1, kmax + 1) for j in range(i, kmax + 1)]
 
 
-def moment_aggs(xs: Column, kmax: int) -> list[Column]:
-    """Count, sums and upper-triangle cross-products of positions 1..kmax of ``xs``.
-    Missing positions are null and drop out of every sum they touch."""
-    x = [F.try_element_at(xs, F.lit(i)) for i in range(1, kmax + 1)]
-    aggs = [F.count(F.lit(1)).alias("n")]
-    aggs += [F.sum(x[i - 1]).alias(f"s{i}") for i in range(1, kmax + 1)]
-    aggs += [F.sum(x[i - 1] * x[j - 1]).alias(f"c{i}_{j}") for i, j in _pairs(kmax)]
-    return aggs
-
-
-def pack_moments(df: DataFrame, keys: list[str], kmax: int) -> DataFrame:
-    return df.select(
-        *keys,
-        "n",
-        F.array(*[F.coalesce(F.col(f"s{i}"), F.lit(0.0)).cast("double") for i in range(1, kmax + 1)]).alias("s"),
-        F.array(*[F.coalesce(F.col(f"c{i}_{j}"), F.lit(0.0)).cast("double") for i, j in _pairs(kmax)]).alias("c"),
+def _partial_moments(keys: list[str], kmax: int):
+    """Per Arrow batch: the count, sums and upper-triangle cross-products of ``xs`` for
+    each key, as matrix products (missing positions count as 0, so they drop out of
+    every sum). Only the running totals are kept; one row per key is emitted at the end
+    of the partition."""
+    iu = np.triu_indices(kmax)
+
+    def run(batches):
+        totals: dict[tuple, list] = {}
+        for batch in batches:
+            if batch.num_rows == 0:
+                continue
+            xs = batch.column("xs")
+            offsets = np.asarray(xs.offsets)
+            lengths = np.diff(offsets)
+            values = pc.fill_null(xs.flatten(), 0.0).to_numpy(zero_copy_only=False)
+            rows = np.repeat(np.arange(len(lengths)), lengths)
+            cols = np.arange(offsets[-1] - offsets[0]) - np.repeat(offsets[:-1] - offsets[0], lengths)
+            keep = cols < kmax
+            x = np.zeros((len(lengths), kmax))
+            x[rows[keep], cols[keep]] = values[keep]
+            table = pa.Table.from_batches([batch]).select(keys)
+            groups = table.group_by(keys).aggregate([]).to_pylist()
+            for g in groups:
+                sel = np.ones(batch.num_rows, dtype=bool)
+                for k in keys:
+                    sel &= pc.fill_null(pc.equal(table.column(k), pa.scalar(g[k], table.schema.field(k).type)), False).to_numpy(zero_copy_only=False)
+                xg = x[sel]
+                key = tuple(g[k] for k in keys)
+                t = totals.setdefault(key, [0, np.zeros(kmax), np.zeros((kmax, kmax))])
+                t[0] += len(xg)
+                t[1] += xg.sum(axis=0)
+                t[2] += xg.T @ xg
+        if totals:
+            out = {k: [key[i] for key in totals] for i, k in enumerate(keys)}
+            out["n"] = [t[0] for t in totals.values()]
+            out["s"] = [t[1].tolist() for t in totals.values()]
+            out["c"] = [t[2][iu].tolist() for t in totals.values()]
+            yield pa.RecordBatch.from_pydict(out)
+
+    return run
+
+
+def moments_by_key(rows: DataFrame, keys: list[str], kmax: int) -> DataFrame:
+    """Count, sums and cross-products of ``xs`` per key, for positions 1..kmax.
+
+    Each partition reduces its rows to one row per key with NumPy matrix products over
+    Arrow batches, so only (keys x partitions) small rows are shuffled and summed; a key
+    holding a third of all rows costs no more than any other.
+    """
+    key_fields = ", ".join(f"`{k}` {rows.schema[k].dataType.simpleString()}" for k in keys)
+    schema = f"{key_fields}, n long, s array<double>, c array<double>"
+    partial = rows.select(*keys, "xs").mapInArrow(_partial_moments(keys, kmax), schema)
+    n_pairs = kmax * (kmax + 1) // 2
+    return partial.groupBy(*keys).agg(
+        F.sum("n").alias("n"),
+        F.array(*[F.sum(F.element_at("s", i + 1)) for i in range(kmax)]).alias("s"),
+        F.array(*[F.sum(F.element_at("c", i + 1)) for i in range(n_pairs)]).alias("c"),
     )
 
 
@@ -215,7 +259,7 @@ def mahalanobis_complete(
 ) -> DataFrame:
     """Score complete rows (``xs`` of length ``k``) against their group's mean and
     sample covariance. Adds ``d2`` (null when the fit fails) and ``md_flag``."""
-    moments = pack_moments(rows.groupBy(group).agg(*moment_aggs(F.col("xs"), kmax)), [group], kmax)
+    moments = moments_by_key(rows, [group], kmax)
     moments = moments.join(
         rows.groupBy(group).agg(F.max(F.size("xs")).alias("kk")), group
     ).withColumn("mask", (_bit(F.col("kk")) - 1)).drop("kk")
@@ -245,7 +289,7 @@ def mahalanobis_partial(rows: DataFrame, group: str, kmax: int, p: float, min_sh
     rows = rows.withColumn("kk", F.size("xs")).withColumn("mask", answered_mask(F.col("xs")))
     rows = rows.withColumn("full", _bit(F.col("kk")) - 1)
     rows = rows.withColumn("zmask", F.col("full") - F.col("mask"))
-    by_z = pack_moments(rows.groupBy(group, "zmask").agg(*moment_aggs(F.col("xs"), kmax)), [group, "zmask"], kmax)
+    by_z = moments_by_key(rows, [group, "zmask"], kmax)
     eligible = F.bit_count(F.col("mask")) >= F.col("kk") * F.lit(min_share)
     targets = rows.filter(eligible & (F.col("kk") > 0)).select(group, "mask", "full").distinct()
     expanded = targets.select(
