@@ -10,8 +10,8 @@ The sink is an upsert into a keyed table in merge-on-read form: each micro-batch
 the full new value of every key it changed into its own folder
 ``changes/batch_id=<n>``, overwriting that folder, so a batch replayed after a failure
 rewrites the same rows (exactly once). The current table is the latest batch's row per
-key (:func:`read_current`); a ``snapshot`` folder written by a separate compaction, if
-present, is read as the oldest batch. Restart from the checkpoint folder resumes at the first unfinished batch with the state
+key (:func:`read_current`); :func:`compact` folds the finished batches into a snapshot,
+after which reads scan the snapshot and the later batches only. Restart from the checkpoint folder resumes at the first unfinished batch with the state
 of the last finished one.
 """
 
@@ -84,16 +84,35 @@ def start_ingest(
     return writer.start()
 
 
+def _latest_snapshot(target: str) -> int | None:
+    snapshot_dir = os.path.join(target, "snapshot")
+    if not os.path.isdir(snapshot_dir):
+        return None
+    done = [
+        int(name.split("=", 1)[1])
+        for name in os.listdir(snapshot_dir)
+        if name.startswith("upto=") and os.path.exists(os.path.join(snapshot_dir, name, "_SUCCESS"))
+    ]
+    return max(done) if done else None
+
+
 def read_current(spark: SparkSession, target: str) -> DataFrame:
-    """The current-answer table: per key, the row of the latest batch that changed it
-    (one aggregate by key; the compacted snapshot, if any, counts as batch -1)."""
+    """The current-answer table: per key, the row of the latest batch that changed it.
+
+    Reads the newest complete snapshot (``snapshot/upto=<n>``), if any, as batch ``n``
+    and only the change folders after it; one aggregate by key settles the rest.
+    """
     changes_dir = os.path.join(target, "changes")
-    snapshot_dir = os.path.join(target, "snapshot")
+    upto = _latest_snapshot(target)
     parts = []
-    if os.path.isdir(changes_dir):
-        parts.append(spark.read.parquet(changes_dir))
-    if os.path.isdir(snapshot_dir):
-        parts.append(spark.read.parquet(snapshot_dir).withColumn("batch_id", F.lit(-1)))
+    if os.path.isdir(changes_dir) and any(n.startswith("batch_id=") for n in os.listdir(changes_dir)):
+        changes = spark.read.parquet(changes_dir)
+        if upto is not None:
+            changes = changes.filter(F.col("batch_id") > upto)
+        parts.append(changes)
+    if upto is not None:
+        snap = spark.read.parquet(os.path.join(target, "snapshot", f"upto={upto}"))
+        parts.append(snap.withColumn("batch_id", F.lit(upto)))
     if not parts:
         return spark.createDataFrame([], _target_schema())
     rows = parts[0]
@@ -103,6 +122,32 @@ def read_current(spark: SparkSession, target: str) -> DataFrame:
     return rows.groupBy(*KEY).agg(latest.alias("r")).select(*[F.col(f"r.{c}").alias(c) for c in OUTPUT_COLUMNS])
 
 
+def compact(spark: SparkSession, target: str) -> int | None:
+    """Fold every finished batch into a new snapshot ``snapshot/upto=<n>``, so later
+    reads scan one table plus the batches after it. Nothing is deleted; older change
+    folders are simply no longer read. Returns ``n``, or None when there is nothing."""
+    changes_dir = os.path.join(target, "changes")
+    if not os.path.isdir(changes_dir):
+        return None
+    batches = [int(n.split("=", 1)[1]) for n in os.listdir(changes_dir) if n.startswith("batch_id=")]
+    if not batches:
+        return None
+    upto = max(batches)
+    # Only batches up to ``upto`` go into the snapshot, even if more arrive meanwhile.
+    changes = spark.read.parquet(changes_dir).filter(F.col("batch_id") <= upto)
+    previous = _latest_snapshot(target)
+    if previous is not None:
+        changes = changes.filter(F.col("batch_id") > previous)
+        snap = spark.read.parquet(os.path.join(target, "snapshot", f"upto={previous}"))
+        changes = changes.unionByName(snap.withColumn("batch_id", F.lit(previous)))
+    latest = F.max_by(F.struct(*OUTPUT_COLUMNS), F.col("batch_id"))
+    current = changes.groupBy(*KEY).agg(latest.alias("r")).select(
+        *[F.col(f"r.{c}").alias(c) for c in OUTPUT_COLUMNS]
+    )
+    current.write.mode("overwrite").parquet(os.path.join(target, "snapshot", f"upto={upto}"))
+    return upto
+
+
 def _target_schema() -> str:
     return (
         "sub_id bigint, export_name string, item string, value double, value_label string, "

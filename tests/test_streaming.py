@@ -67,3 +67,21 @@ def test_stream_with_restart_equals_batch_dedup(spark):
     assert got[(1, "FTOS_2")]["value_label"] == "A2"  # code-point order: "A2" > "A10"
     assert got[(2, "FTOS_1")]["value"] == 4.0
     assert got[(3, "LPS_1")]["value"] == 2.0
+
+
+def test_compaction_keeps_the_current_table(spark):
+    from panelspark.streaming.ingest import compact
+
+    rows = _rows()
+    expected = _as_set(current_answers(spark.createDataFrame(rows, SCHEMA)))
+    work = tempfile.mkdtemp(prefix="ingest-", dir="/tmp")
+    src, target, ckpt = (os.path.join(work, x) for x in ("src", "target", "ckpt"))
+    _write_files(src, [[r] for r in rows[:5]], 0)
+    ingest_answers(spark, src, target, ckpt, max_files_per_trigger=2)
+    upto = compact(spark, target)
+    assert upto is not None
+    _write_files(src, [[r] for r in rows[5:]], 5)
+    result = ingest_answers(spark, src, target, ckpt, max_files_per_trigger=2)
+    assert _as_set(result) == expected
+    compact(spark, target)
+    assert _as_set(read_current(spark, target)) == expected
