@@ -119,3 +119,13 @@ def test_gated_out_rule_removes_nobody_and_summary_adds_up(spark):
     assert summary["A"]["initial_n"] == 1 and summary["A"]["final_n"] == 0
     assert summary["A"]["percentage_removed"] == 100.0
     assert summary["B"]["final_n"] == summary["B"]["initial_n"] - summary["B"]["step_1_removed"]
+
+
+def test_scale_table_expands_to_one_gated_rule_per_row(spark):
+    from panelspark.operators.rules import ScaleGate, rules_from_scale_table
+
+    groups = {"brpt": ("^BR_PILOT$", "^BRPT_277273$")}
+    table = [ScaleGate("IPIP", include=("brpt",)), ScaleGate("FTOS")]
+    rules = rules_from_scale_table("straight_line", table, lambda s: straight_line(f"p_{s}"), groups)
+    assert [r.name for r in rules] == ["straight_line_IPIP", "straight_line_FTOS"]
+    assert rules[0].include == ("^BR_PILOT$", "^BRPT_277273$") and rules[1].include == ()
