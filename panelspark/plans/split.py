@@ -24,6 +24,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from panelspark import config as C
 from panelspark.functions.names import item_number
@@ -67,15 +68,22 @@ def write_by_country(df: DataFrame, out_dir: str, keep_cols: Sequence[str] = ("c
     """Write ``df`` under ``out_dir/rows/country=<c>/dataset=<d>`` with each dataset's
     all-null columns dropped, and the column manifest under ``out_dir/manifest``.
 
-    The input is checkpointed once; the manifest is one aggregate whose size is datasets
-    x columns. Each dataset is then written from the checkpoint with its own column
-    list; the writes are independent jobs submitted concurrently.
+    The input is computed once into ``out_dir/staged``, partitioned by dataset; the
+    manifest is one aggregate whose size is datasets x columns. Each dataset is then
+    written from its own staged partition (partition pruning, not a scan of everything)
+    with its own column list; the writes are independent jobs submitted concurrently.
+    Returns the staged table.
     """
-    staged = reliable_checkpoint(df)
+    spark = df.sparkSession
+    staged_dir = os.path.join(out_dir, "staged")
+    df.write.partitionBy("dataset").mode("overwrite").parquet(staged_dir)
+    # The schema is given so that dataset names read back as text, whatever they look like.
+    schema = StructType([f for f in df.schema.fields if f.name != "dataset"] + [df.schema["dataset"]])
+    staged = spark.read.schema(schema).parquet(staged_dir)
     manifest = column_manifest(staged, "dataset", skip=[c for c in keep_cols if c != "dataset"])
     manifest.write.mode("overwrite").parquet(os.path.join(out_dir, "manifest"))
     filled = (
-        staged.sparkSession.read.parquet(os.path.join(out_dir, "manifest"))
+        spark.read.parquet(os.path.join(out_dir, "manifest"))
         .filter(F.col("n_values") > 0)
         .groupBy("dataset")
         .agg(F.collect_list("column_name").alias("cols"))
