@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelspark.llm import decontamination, packing, repeated_lines, repeated_passages, shards
+from panelspark.llm import near_copies as near_duplicates
 from panelspark.sources.tables import read_table
 
 TOKENIZER = "word_bpe_49k.json"
@@ -44,3 +45,8 @@ def document_shards(spark: SparkSession, root: str) -> DataFrame:
     """Documents in eight shards of equal row counts, copies together."""
     out = shards.shard_documents(read_table(spark, root, "documents"))
     return out.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def near_copies(spark: SparkSession, root: str) -> DataFrame:
+    """The class of near copies that each document belongs to."""
+    return near_duplicates.near_copy_classes(read_table(spark, root, "documents"))
