@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelspark.llm import decontamination, packing, repeated_lines, repeated_passages, shards
+from panelspark.llm import decontamination, packing, quality, repeated_lines, repeated_passages, shards, url_rules, vector_search
 from panelspark.llm import near_copies as near_duplicates
 from panelspark.sources.tables import read_table
 
@@ -50,3 +50,25 @@ def document_shards(spark: SparkSession, root: str) -> DataFrame:
 def near_copies(spark: SparkSession, root: str) -> DataFrame:
     """The class of near copies that each document belongs to."""
     return near_duplicates.near_copy_classes(read_table(spark, root, "documents"))
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Quality and toxicity of each document, and whether to keep it."""
+    out = quality.assess_documents(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
+    return out.select("doc_id", "quality", "toxicity", "keep")
+
+
+#: Rules for page URLs: a host with its subdomains, and the start of the path.
+URL_RULES = [("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow")]
+
+
+def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """The verdict on the URL of each page."""
+    listed = spark.createDataFrame(URL_RULES, "rule string, verdict string")
+    return url_rules.judge_urls(read_table(spark, root, "pages").select("page_id", "url"), listed).select("page_id", "host", "path", "rule", "verdict")
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest neighbours of every vector whose id is divisible by 20."""
+    vectors = read_table(spark, root, "embeddings").select("vec_id", "embedding")
+    return vector_search.nearest_neighbours(vectors, vectors.filter("vec_id % 20 = 0"))
