@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelspark.llm import decontamination, packing, quality, repeated_lines, repeated_passages, shards, url_rules, vector_search
+from panelspark.llm import main_text as extraction
 from panelspark.llm import near_copies as near_duplicates
 from panelspark.sources.tables import read_table
 
@@ -72,3 +73,8 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The 20 nearest neighbours of every vector whose id is divisible by 20."""
     vectors = read_table(spark, root, "embeddings").select("vec_id", "embedding")
     return vector_search.nearest_neighbours(vectors, vectors.filter("vec_id % 20 = 0"))
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of each page."""
+    return extraction.extract_main_text(read_table(spark, root, "pages")).select("page_id", "url", "text", "n_chars")

@@ -76,24 +76,35 @@ def _deal(lists: Lists, count: int, stored: bool):
 def scan(queries: np.ndarray, points: np.ndarray, wanted: int) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of query and point that may be among the ``wanted`` nearest.
 
-    The first points set a distance to beat. The others are read a few dimensions at a time, and a
-    pair is given up once its distance so far is significantly too large for the part read.
+    Points come in blocks, and the nearest so far set the distance to beat in the next block. Of
+    each block a few dimensions are read at a time; a pair is given up once its distance so far is
+    significantly too large for the part read. Dimensions are read for all pairs at once while many
+    are left, and then only for these.
     """
-    size, first = queries.shape[1], min(len(points), 8 * wanted)
-    far = ((queries**2).sum(axis=1)[:, None] + (points[:first] ** 2).sum(axis=1)) - 2 * queries @ points[:first].T
-    limit = np.partition(far, wanted - 1, axis=1)[:, wanted - 1] if first >= wanted else np.full(len(queries), np.inf)
-    limit = limit * (1 + 1e-9) + 1e-12
-    head = np.nonzero(far <= limit[:, None])
-    low, rest = COLUMNS, points[first:]
-    part = (queries[:, :low] ** 2).sum(axis=1)[:, None] + (rest[:, :low] ** 2).sum(axis=1) - 2 * queries[:, :low] @ rest[:, :low].T
-    query, point = np.nonzero(part <= (limit * _slack(low, size))[:, None])
-    so_far = part[query, point]
-    while low < size and len(query):
-        high = min(size, low + COLUMNS)
-        so_far = so_far + ((queries[query, low:high] - rest[point, low:high]) ** 2).sum(axis=1)
-        keep = so_far <= limit[query] * _slack(high, size)
-        query, point, so_far, low = query[keep], point[keep], so_far[keep], high
-    return np.concatenate([head[0], query]), np.concatenate([head[1], point + first])
+    size, pairs = queries.shape[1], []
+    limit, best = np.full(len(queries), np.inf), np.full((len(queries), wanted), np.inf)
+    for start in range(0, len(points), 512):
+        block, part, low = points[start : start + 512], 0.0, 0
+        alive = np.ones((len(queries), len(block)), bool)
+        while low < size and alive.mean() > 0.1:
+            high = min(size, low + COLUMNS)
+            q, x = queries[:, low:high], block[:, low:high]
+            part = part + (q**2).sum(axis=1)[:, None] + (x**2).sum(axis=1) - 2 * q @ x.T
+            alive &= part <= (limit * _slack(high, size))[:, None]
+            low = high
+        query, point = np.nonzero(alive)
+        far = part[query, point]
+        while low < size and len(query):
+            high = min(size, low + COLUMNS)
+            far = far + ((queries[query, low:high] - block[point, low:high]) ** 2).sum(axis=1)
+            keep = far <= limit[query] * _slack(high, size)
+            query, point, far, low = query[keep], point[keep], far[keep], high
+        pairs.append((query, point + start))
+        full = np.full(alive.shape, np.inf)
+        full[query, point] = far
+        best = np.partition(np.concatenate([best, full], axis=1), wanted - 1, axis=1)[:, :wanted]
+        limit = best.max(axis=1) * (1 + 1e-9) + 1e-12  # equal distances differ by rounding
+    return tuple(np.concatenate(x) for x in zip(*pairs, strict=True))
 
 
 def _slack(read: int, size: int) -> float:
@@ -122,13 +133,14 @@ def _search(lists: Lists, wanted: int):
     return run
 
 
-def nearest_neighbours(stored: DataFrame, queries: DataFrame, wanted: int = 20, probes: float = 0.25, sample: int = 20_000) -> DataFrame:
+def nearest_neighbours(stored: DataFrame, queries: DataFrame, wanted: int = 20, probes: float = 0.8, sample: int = 20_000) -> DataFrame:
     """The ``wanted`` vectors of ``stored`` with the largest inner product with each query.
 
     Stored vectors lie in lists around centres that are fitted on at most ``sample`` of them, drawn
     by a hash of their id; there is a list for every 200 vectors of the sample at most. A query
     reads the nearest ``probes`` of all lists, and within them gives up vectors early (see
-    :func:`scan`), so a few neighbours can be missed. Long lists are split between tasks.
+    :func:`scan`), so a few neighbours can be missed. The default finds over 90 % even of vectors
+    without any clusters; fewer probes do where there are some. Long lists are split between tasks.
 
     Both tables have ``vec_id`` and ``embedding``. Returns ``query_id``, ``rank`` from 1, ``vec_id``
     and ``score``, the inner product in double precision; ties go to the smaller id. A vector is
