@@ -115,10 +115,11 @@ def _with_hub(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _among_rest(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of similar texts in each bucket, read in order of buckets.
+    """Each text of a bucket with the most similar one before it; buckets come one after another.
 
     A text is compared with the leaders of its bucket so far. It becomes a leader itself unless
-    it surely belongs to one.
+    it surely belongs to one. One partner in each bucket is enough to join a class, and texts with
+    several links meet other partners in their other buckets.
     """
     bucket, leaders, ids, used = None, np.zeros((64, SIZE), np.uint8), np.zeros(64, np.int64), 0
     for batch in batches:
@@ -127,8 +128,8 @@ def _among_rest(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if key != bucket:
                 bucket, used = key, 0
             share = (leaders[:used] == mark).mean(axis=1)
-            for k in np.flatnonzero(share >= LEAST_SHARE):
-                a.append(int(ids[k]))
+            if used and share.max() >= LEAST_SHARE:
+                a.append(int(ids[share.argmax()]))
                 b.append(doc_id)
             if not used or share.max() < SURE_SHARE:
                 if used == len(ids):
