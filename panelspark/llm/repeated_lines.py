@@ -86,7 +86,7 @@ def remove_repeated_lines(docs: DataFrame, min_chars: int = 10, batches: int = 4
         .select("doc_id", "place", F.xxhash64("line").alias("key_1"), F.xxhash64(F.lit(1), "line").alias("key_2"))
     )
     each = spark.read.schema("doc_id long, place int, key_1 long, key_2 long").parquet(runs.write(each, "lines"))
-    cuts = sorted(set(each.approxQuantile("doc_id", [i / batches for i in range(1, batches)], 0.02)))
+    cuts = sorted(set(each.approxQuantile("doc_id", [i / batches for i in range(1, batches)], 0.02))) if batches > 1 else []
     for low, high in zip([None, *cuts], [*cuts, None], strict=True):
         batch = each.filter((F.lit(low is None) | (F.col("doc_id") > low)) & (F.lit(high is None) | (F.col("doc_id") <= high)))
         runs.add(batch.groupBy(*KEY).agg(F.min("doc_id").alias("first")))
