@@ -171,7 +171,7 @@ def _features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch([batch.column(0).slice(row, end - row), *lists], names=["doc_id", "numbers", "shares"])
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = 15_000) -> QualityModel:
+def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = 10_000) -> QualityModel:
     """Train the classifier on ``docs`` and people's ``labels`` (``doc_id``, ``quality`` 1 or 0 and
     ``toxic`` 1 or 0), which may cover any part of the documents, or none.
 
@@ -198,7 +198,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = 15_000) -> Qua
     return QualityModel(*(train_scorer(row, numbers, shares, targets[:, k]) for k in (0, 1)))
 
 
-def assess_documents(docs: DataFrame, labels: DataFrame, sample: int = 15_000) -> DataFrame:
+def assess_documents(docs: DataFrame, labels: DataFrame, sample: int = 10_000) -> DataFrame:
     """Score documents and say which to keep.
 
     Returns all columns of ``docs`` with ``quality`` and ``toxicity`` from 0 to 1 and ``keep``, true
