@@ -1,8 +1,6 @@
 """Joins against configuration-sized tables (exports, codebook, translations).
 
-A configuration table is broadcast only after its row count is checked against a bound;
-above the bound the join is left to Spark's planner (sort-merge or a runtime broadcast
-decided by adaptive execution on measured sizes).
+These are plain joins: Spark broadcasts a side by its measured size.
 """
 
 from __future__ import annotations
@@ -12,19 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest configuration table broadcast without Spark's own size estimate.
-MAX_BROADCAST_ROWS = 200_000
-
-
-def small_side(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``max_rows`` rows (checked with a
-    bounded count); otherwise ``df`` unchanged."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def lookup(df: DataFrame, small: DataFrame, on: str | Sequence[str] | Column, how: str = "left") -> DataFrame:
-    return df.join(small_side(small), on, how)
+    return df.join(small, on, how)
 
 
 def with_export_info(df: DataFrame, exports: DataFrame, cols: Sequence[str]) -> DataFrame:

@@ -20,7 +20,6 @@ from panelspark.functions.names import interleaved_item, item_number
 from panelspark.functions.text import answer_number, digits_to_long, is_blank, number_as_text, parse_decimal, trim_ws
 from panelspark.functions.validity import invalid_reason, is_scale_item
 from panelspark.operators import answers as A
-from panelspark.operators.lookups import small_side
 from panelspark.operators.profiles import scale_profiles
 from panelspark.operators.screens import empty_block, modal_values, straight_line, zigzag
 from panelspark.sources.tables import Tables, new_run_dir
@@ -173,7 +172,7 @@ def recode_dense(spark: SparkSession, root: str, export: str = C.LETTER_CODED_EX
     """Letter codes ranked densely per question among the distinct observed codes, in
     code-point order (so A10 sorts before A2)."""
     cur = _current(Tables(spark, root), export)
-    return cur.join(small_side(label_ranks(cur)), ["item", "value_label"], "left").select(
+    return cur.join(label_ranks(cur), ["item", "value_label"], "left").select(
         "sub_id", "item", F.col("code").cast("int").alias("code"), F.col("value_label").alias("label")
     )
 
@@ -380,12 +379,10 @@ def code_technical_error(spark: SparkSession, root: str) -> DataFrame:
     return coded_answers(Tables(spark, root)).select("sub_id", "canonical_item", "coded")
 
 
-def item_catalogue(df: DataFrame, column: str, limit: int = 20_000) -> list[str]:
+def item_catalogue(df: DataFrame, column: str) -> list[str]:
     """Distinct question names, collected like a pivot's column list. Their number is
-    fixed by the questionnaires; a bound guards against pivoting on data values."""
-    names = [r[0] for r in df.select(column).distinct().limit(limit + 1).collect()]
-    if len(names) > limit:
-        raise ValueError(f"more than {limit} distinct values in {column}; not a question catalogue")
+    fixed by the questionnaires."""
+    names = [r[0] for r in df.select(column).distinct().collect()]
     return sorted(n for n in names if n is not None)
 
 

@@ -22,7 +22,7 @@ from panelspark.functions.text import (
     parse_decimal,
     trim_ws,
 )
-from panelspark.operators.lookups import decode, label_map, lookup, small_side, with_export_info
+from panelspark.operators.lookups import decode, label_map, lookup, with_export_info
 from panelspark.operators.screens import duration_seconds, is_test_respondent, unsubmitted
 from panelspark.sources.tables import Tables
 
@@ -100,7 +100,7 @@ def assign_sequential_ids(spark: SparkSession, root: str) -> DataFrame:
     """Consecutive ids in file order for exports typed in from paper forms."""
     t = Tables(spark, root)
     paper = t.exports.filter(F.col("file_format") == "xlsx").select("export_name", "id_prefix")
-    ids = t.respondents.select("sub_id", "export_name").join(small_side(paper), "export_name", "inner").distinct()
+    ids = t.respondents.select("sub_id", "export_name").join(paper, "export_name", "inner").distinct()
     start = F.coalesce(F.try_element_at(_map(C.SEQUENTIAL_ID_START), F.col("export_name")), F.lit(1))
     out = sequential_ids(ids, "export_name", "sub_id", start)
     return out.select("sub_id", "export_name", "seq", F.concat("id_prefix", F.col("seq").cast("string")).alias("new_id"))
@@ -317,7 +317,7 @@ def scan_corpus(spark: SparkSession, root: str) -> DataFrame:
     cleaned = t.exports.filter(~F.col("excluded_from_cleaning")).select("export_name")
     return (
         t.respondents_once()
-        .join(small_side(cleaned), "export_name", "left_semi")
+        .join(cleaned, "export_name", "left_semi")
         .select("sub_id", F.concat("export_name", F.lit("_clean")).alias("source_dataset"))
     )
 
@@ -535,7 +535,7 @@ def translate_column(df: DataFrame, translations: DataFrame, domain: str, source
         F.col("source_text").alias(f"_src_{out}"), F.col("target_text").alias(f"_tgt_{out}")
     )
     joined = df.withColumn(f"_key_{out}", source).join(
-        small_side(d), F.col(f"_key_{out}") == F.col(f"_src_{out}"), "left"
+        d, F.col(f"_key_{out}") == F.col(f"_src_{out}"), "left"
     )
     return joined.withColumn(out, F.coalesce(F.col(f"_tgt_{out}"), F.col(f"_key_{out}"))).drop(
         f"_src_{out}", f"_tgt_{out}", f"_key_{out}"

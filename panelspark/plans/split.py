@@ -30,7 +30,7 @@ from panelspark import config as C
 from panelspark.functions.names import item_number
 from panelspark.functions.text import digits_to_long, free_text_age, is_blank, trim_ws
 from panelspark.operators import answers as A
-from panelspark.operators.lookups import small_side, with_export_info
+from panelspark.operators.lookups import with_export_info
 from panelspark.operators.screens import is_test_respondent, unsubmitted
 from panelspark.plans.answers import _routes, cohort_signals, label_ranks, most_complete
 from panelspark.plans.respondents import _map, null_invalid, remap, respondent_id, sequential_ids, three_valued_or
@@ -302,7 +302,7 @@ def plain_routes(t: Tables, std: DataFrame) -> DataFrame:
         (F.col("export_name") != C.MOST_COMPLETE_EXPORT) | F.coalesce("_best", F.lit(False))
     ).drop("_best")
     paper = t.exports.filter(F.col("file_format") == "xlsx").select("export_name", "id_prefix")
-    numbered = t.respondents.select("sub_id", "export_name").join(small_side(paper), "export_name", "inner").distinct()
+    numbered = t.respondents.select("sub_id", "export_name").join(paper, "export_name", "inner").distinct()
     start = F.coalesce(F.try_element_at(_map(C.SEQUENTIAL_ID_START), F.col("export_name")), F.lit(1))
     seq = sequential_ids(numbered, "export_name", "sub_id", start).select(
         "sub_id", F.concat("id_prefix", F.col("seq").cast("string")).alias("_seq_id")
@@ -361,7 +361,7 @@ def source_answers(t: Tables, cur: DataFrame) -> DataFrame:
     )
     letters = cur.filter(F.col("export_name") == C.LETTER_CODED_EXPORT)
     ranks = label_ranks(letters).withColumn("export_name", F.lit(C.LETTER_CODED_EXPORT))
-    cur = cur.join(small_side(ranks), ["export_name", "item", "value_label"], "left").withColumn(
+    cur = cur.join(ranks, ["export_name", "item", "value_label"], "left").withColumn(
         "value", F.coalesce("value", F.col("code").cast("double"))
     ).drop("code")
     return A.with_canonical_items(cur, t.exports).drop("scale_version")

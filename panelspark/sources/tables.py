@@ -83,6 +83,20 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return os.path.join(output_root(spark), job, uuid.uuid4().hex)
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names in a folder of any store that Spark reads; none if the folder is missing."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    store = where.getFileSystem(spark._jsc.hadoopConfiguration())
+    return [entry.getPath().getName() for entry in store.listStatus(where)] if store.exists(where) else []
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a single file in any store that Spark reads."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    store = where.getFileSystem(spark._jsc.hadoopConfiguration())
+    return store.exists(where) and store.getFileStatus(where).isFile()
+
+
 def with_dataset_name(df: DataFrame) -> DataFrame:
     """Stamp rows read from a folder of ``<name>.parquet`` files with the file stem."""
     return df.withColumn(

@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from panelspark.sources.tables import folder_names, is_file
+
 KEY = ["sub_id", "item"]
 OUTPUT_COLUMNS = ["sub_id", "export_name", "item", "value", "value_label", "answered_at", "n_versions"]
 
@@ -68,7 +70,7 @@ def start_ingest(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     path = source
-    if os.path.isfile(source):
+    if is_file(spark, source):
         # A single file is streamed through a one-name glob over its folder, since the
         # file source lists folders.
         path = os.path.join(os.path.dirname(source), "{" + os.path.basename(source) + "}")
@@ -84,14 +86,12 @@ def start_ingest(
     return writer.start()
 
 
-def _latest_snapshot(target: str) -> int | None:
+def _latest_snapshot(spark: SparkSession, target: str) -> int | None:
     snapshot_dir = os.path.join(target, "snapshot")
-    if not os.path.isdir(snapshot_dir):
-        return None
     done = [
         int(name.split("=", 1)[1])
-        for name in os.listdir(snapshot_dir)
-        if name.startswith("upto=") and os.path.exists(os.path.join(snapshot_dir, name, "_SUCCESS"))
+        for name in folder_names(spark, snapshot_dir)
+        if name.startswith("upto=") and "_SUCCESS" in folder_names(spark, os.path.join(snapshot_dir, name))
     ]
     return max(done) if done else None
 
@@ -103,9 +103,9 @@ def read_current(spark: SparkSession, target: str) -> DataFrame:
     and only the change folders after it; one aggregate by key settles the rest.
     """
     changes_dir = os.path.join(target, "changes")
-    upto = _latest_snapshot(target)
+    upto = _latest_snapshot(spark, target)
     parts = []
-    if os.path.isdir(changes_dir) and any(n.startswith("batch_id=") for n in os.listdir(changes_dir)):
+    if any(n.startswith("batch_id=") for n in folder_names(spark, changes_dir)):
         changes = spark.read.parquet(changes_dir)
         if upto is not None:
             changes = changes.filter(F.col("batch_id") > upto)
@@ -127,15 +127,13 @@ def compact(spark: SparkSession, target: str) -> int | None:
     reads scan one table plus the batches after it. Nothing is deleted; older change
     folders are simply no longer read. Returns ``n``, or None when there is nothing."""
     changes_dir = os.path.join(target, "changes")
-    if not os.path.isdir(changes_dir):
-        return None
-    batches = [int(n.split("=", 1)[1]) for n in os.listdir(changes_dir) if n.startswith("batch_id=")]
+    batches = [int(n.split("=", 1)[1]) for n in folder_names(spark, changes_dir) if n.startswith("batch_id=")]
     if not batches:
         return None
     upto = max(batches)
     # Only batches up to ``upto`` go into the snapshot, even if more arrive meanwhile.
     changes = spark.read.parquet(changes_dir).filter(F.col("batch_id") <= upto)
-    previous = _latest_snapshot(target)
+    previous = _latest_snapshot(spark, target)
     if previous is not None:
         changes = changes.filter(F.col("batch_id") > previous)
         snap = spark.read.parquet(os.path.join(target, "snapshot", f"upto={previous}"))

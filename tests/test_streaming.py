@@ -85,3 +85,10 @@ def test_compaction_keeps_the_current_table(spark):
     assert _as_set(result) == expected
     compact(spark, target)
     assert _as_set(read_current(spark, target)) == expected
+
+
+def test_folders_may_be_uris(spark):
+    base = tempfile.mkdtemp(prefix="panelspark-stream-")
+    _write_files(os.path.join(base, "in"), [_rows()], 0)
+    found = ingest_answers(spark, *(f"file://{base}/{name}" for name in ("in", "out", "checkpoint")))
+    assert found.count() == 4
