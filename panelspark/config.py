@@ -192,3 +192,6 @@ FILL_UNCHECKED_EXPORTS = ("RU_AUTO_1", "IL_AR_AUTO")
 CHECKED_CODE_EXPORTS = ("RU_AUTO_1", "RU_AUTO_2", "IL_AR_AUTO")
 REMAPPED_GENDER_EXPORT = "BR_PILOT"
 FREE_TEXT_AGE_EXPORT = "RS_AUTO"
+
+# Offset under which the pilot's second file stores raw ids.
+PILOT_PROFILE_OFFSET = 11_100_000

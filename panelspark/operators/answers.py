@@ -7,6 +7,8 @@ hot, whereas a dataset may hold a third of all rows.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,8 +19,8 @@ from panelspark.functions.text import answer_number, is_blank
 ANSWER_COLUMNS = ["sub_id", "export_name", "item", "value", "value_label", "answered_at"]
 
 
-def current_answers(answers: DataFrame) -> DataFrame:
-    """One current answer per (sub_id, item).
+def current_answers(answers: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """One current answer per (sub_id, item), and per value of further ``keys``.
 
     Exact repeated rows count once. The latest ``answered_at`` wins, then the larger
     ``value`` (nulls lowest), then the larger ``value_label`` in code-point order (nulls
@@ -28,12 +30,13 @@ def current_answers(answers: DataFrame) -> DataFrame:
     both satisfied by it, so the table is shuffled once. The winner is a ``max`` over a
     struct, which Spark orders field by field with nulls lowest, so no window or sort.
     """
-    rows = answers.select(*ANSWER_COLUMNS).repartition("sub_id").dropDuplicates()
+    rows = answers.select(*keys, *ANSWER_COLUMNS).repartition("sub_id").dropDuplicates()
     best = F.max(F.struct("answered_at", "value", "value_label", "export_name"))
     return (
-        rows.groupBy("sub_id", "item")
+        rows.groupBy(*keys, "sub_id", "item")
         .agg(best.alias("w"), F.count(F.lit(1)).alias("n_versions"))
         .select(
+            *keys,
             "sub_id",
             F.col("w.export_name").alias("export_name"),
             "item",

@@ -308,31 +308,36 @@ def residual_cohort(spark: SparkSession, root: str) -> DataFrame:
     return r.filter(F.size("routes") == 0).select("sub_id", "startlanguage")
 
 
-def most_complete(t: Tables, export: str) -> DataFrame:
-    """One submission per trimmed respondent id of one export: complete first, then
-    most FTOS and LPS items answered, longest duration, latest recording, smallest
+def most_complete(t: Tables, *exports: str) -> DataFrame:
+    """One submission per export and trimmed respondent id, of some exports or all: complete
+    first, then most FTOS and LPS items answered, longest duration, latest recording, smallest
     sub_id. A maximum over a struct per id, so no window or sort spans a dataset."""
-    cur = A.with_canonical_items(_current(t, export), t.exports)
-    scale_item = F.col("canonical_item").rlike(C.FTOS.pattern) | F.col("canonical_item").rlike(C.LPS.pattern)
-    n = cur.filter(scale_item & A.answered()).groupBy("sub_id").agg(F.count(F.lit(1)).alias("n_answered"))
-    r = t.respondents_once(F.col("export_name") == export).join(n, "sub_id", "left")
-    r = r.withColumn("rid", trim_ws("raw_id")).withColumn("n_answered", F.coalesce("n_answered", F.lit(0)).cast("long"))
+    scale_item = F.col("item").rlike(r"^(FTOS_(FTOS)?|LPS_(LPS)?)[0-9]+$")
+    n = _current(t, *exports).filter(scale_item & A.answered()).groupBy("sub_id").agg(F.count("*").alias("n_answered"))
+    r = t.respondents_once(F.col("export_name").isin(*exports) if exports else None).join(n, "sub_id", "left")
     best = F.max(
         F.struct(
             F.coalesce(F.col("status") == "complete", F.lit(False)).alias("c"),
-            "n_answered",
+            F.coalesce("n_answered", F.lit(0)).cast("long").alias("n_answered"),
             "duration_secs",
             "recorded_date",
             (-F.col("sub_id")).alias("neg_sub"),
         )
     )
-    return r.groupBy("rid").agg(best.alias("b")).select(
-        F.col("rid").alias("raw_id"), (-F.col("b.neg_sub")).alias("sub_id"), F.col("b.n_answered").alias("n_answered")
+    kept = r.groupBy("export_name", trim_ws("raw_id").alias("raw_id")).agg(best.alias("b"), F.count("*").alias("n_submissions"))
+    return kept.select(
+        "export_name", "raw_id", (-F.col("b.neg_sub")).alias("sub_id"), F.col("b.n_answered").alias("n_answered"), "n_submissions"
     )
 
 
 def keep_most_complete(spark: SparkSession, root: str, export: str = "SK_AUTO") -> DataFrame:
-    return most_complete(Tables(spark, root), export)
+    """The most complete submission of each respondent of one export."""
+    return most_complete(Tables(spark, root), export).select("raw_id", "sub_id", "n_answered")
+
+
+def keep_most_complete_all(spark: SparkSession, root: str) -> DataFrame:
+    """The most complete submission of each respondent of every export."""
+    return most_complete(Tables(spark, root))
 
 
 # ---------------------------------------------------------------- missing-value coding

@@ -66,7 +66,13 @@ def all_scale_fits(
     complete rows. All scales are fitted together, grouped by (dataset, scale), so the
     number of stages does not grow with the number of scales.
     """
-    rows = stacked_rows(prof, scales)
+    return scale_flags(stacked_rows(prof, scales), max(s.max_item for s in scales), p, ratio, g_threshold)
+
+
+def scale_flags(
+    rows: DataFrame, kmax: int, p: float = 0.001, ratio: float | None = None, g_threshold: float = 2.0
+) -> DataFrame:
+    """The flags of :func:`all_scale_fits` for stacked complete rows of at most ``kmax`` items."""
     elig = (
         rows.groupBy("grp")
         .agg(F.count(F.lit(1)).alias("n_complete"), F.max(F.size("xs")).alias("k"))
@@ -74,7 +80,6 @@ def all_scale_fits(
         .select("grp")
     )
     rows = rows.join(F.broadcast(elig), "grp", "left_semi")
-    kmax = max(s.max_item for s in scales)
     md = mahalanobis_complete(rows, "grp", kmax, p, ratio).select(
         "sub_id", "grp", "dataset", "scale", "d2", "md_flag"
     )

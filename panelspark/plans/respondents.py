@@ -341,6 +341,13 @@ def route_by_language(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- linkage
 
 
+def latest_corrections(corrections: DataFrame, column: str) -> DataFrame:
+    """The latest non-empty correction of a column for each ``prefixed_id``, as ``new_value``."""
+    given = corrections.filter((F.col("column_name") == column) & (F.col("new_value") != ""))
+    latest = given.groupBy("prefixed_id").agg(F.max(F.struct("entered_at", "corr_id", "new_value")).alias("w"))
+    return latest.select("prefixed_id", F.col("w.new_value").alias("new_value"))
+
+
 def override_join(spark: SparkSession, root: str, column: str = "origin") -> DataFrame:
     """Apply manual corrections: per prefixed id, the latest non-empty correction of the
     column (ties to the largest correction id) replaces the row's own value."""
@@ -348,14 +355,7 @@ def override_join(spark: SparkSession, root: str, column: str = "origin") -> Dat
     r = with_export_info(_of(t, C.INTL_EXPORT), t.exports, ["id_prefix"]).withColumn(
         "prefixed_id", F.concat("id_prefix", trim_ws("raw_id"))
     )
-    fixes = (
-        t.corrections.filter(
-            (F.col("column_name") == column) & F.col("new_value").isNotNull() & (F.col("new_value") != "")
-        )
-        .groupBy("prefixed_id")
-        .agg(F.max(F.struct("entered_at", "corr_id", "new_value")).alias("w"))
-        .select("prefixed_id", F.col("w.new_value").alias("new_value"))
-    )
+    fixes = latest_corrections(t.corrections, column)
     return r.join(fixes, "prefixed_id", "left").select(
         "sub_id",
         "prefixed_id",
@@ -364,6 +364,17 @@ def override_join(spark: SparkSession, root: str, column: str = "origin") -> Dat
     )
 
 
+def enrich_left(spark: SparkSession, root: str) -> DataFrame:
+    """The pilot's respondents with what a second file holds about them; null where it holds
+    nothing. That file codes jobs 1 for no and 2 for yes, which become 0 and 1."""
+    t = Tables(spark, root)
+    r = _of(t, C.LETTER_CODED_EXPORT).select("sub_id", (digits_to_long("raw_id") + F.lit(C.PILOT_PROFILE_OFFSET)).alias("profile_id"))
+    jobs = {c: F.when(F.col(c).isin(1, 2), F.col(c) - 1).otherwise(F.col(c)) for c in t.pilot_profiles.columns if c.startswith("job_")}
+    profiles = t.pilot_profiles.withColumns(jobs).withColumnRenamed("profile_id", "found_id")
+    columns = ["sex_code", "religion", "household_adults", *jobs, *[f"lps_pilot_{n}" for n in range(1, 22)]]
+    return r.join(profiles, F.col("profile_id") == F.col("found_id"), "left").select("sub_id", F.col("found_id").alias("profile_id"), *columns)
+
+
 def _key_part(c: Column) -> Column:
     t = F.upper(trim_ws(c))
     return F.when(t != "", t)

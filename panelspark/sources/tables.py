@@ -18,6 +18,10 @@ RAW_TABLES = (
     "exports",
     "codebook",
     "translations",
+    "late_respondents",
+    "late_answers",
+    "pilot_profiles",
+    "screen_rules",
 )
 
 OUTPUT_CONF = "spark.panelspark.output.dir"
@@ -83,6 +87,13 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return os.path.join(output_root(spark), job, uuid.uuid4().hex)
 
 
+def written(df: DataFrame, path: str, *partitions: str) -> DataFrame:
+    """Write ``df`` to a new folder and read it back. Spark then knows its size, so that joins
+    with a small table become broadcasts and those with a large one do not."""
+    df.write.partitionBy(*partitions).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def folder_names(spark: SparkSession, path: str) -> list[str]:
     """Names in a folder of any store that Spark reads; none if the folder is missing."""
     where = spark._jvm.org.apache.hadoop.fs.Path(path)

@@ -17,6 +17,10 @@ TABLES = (
     "exports",
     "codebook",
     "translations",
+    "late_respondents",
+    "late_answers",
+    "pilot_profiles",
+    "screen_rules",
 )
 
 
