@@ -23,7 +23,7 @@ MISSING_LABELS = {BY_DESIGN: "by_design", TECHNICAL_ERROR: "technical_error", NO
 @dataclass(frozen=True)
 class Scale:
     """A Likert scale: its name, a regex over canonical item names whose first group
-    is the item number, and the highest item number that belongs to it."""
+    is the item number, and the highest item number if the scale is fixed to one."""
 
     name: str
     pattern: str
@@ -32,8 +32,8 @@ class Scale:
 
 # Scales screened for careless responding, matched on canonical item names.
 FTOS = Scale("FTOS", r"^FTOS_(?:v1|v2|pilot)_([0-9]+)$", 18)
-LPS = Scale("LPS", r"^LPS_(?:v1|v2|pilot)_([0-9]+)$", 25)
-MLQ = Scale("MLQ", r"^MLQ_([0-9]+)$", 10)
+LPS = Scale("LPS", r"^LPS_(?:v1|v2|pilot)_([0-9]+)$")
+MLQ = Scale("MLQ", r"^MLQ_([0-9]+)$")
 
 # Registered item names kept in the merged table (anchored, case-sensitive).
 REGISTERED_ITEM_PATTERN = (

@@ -109,7 +109,3 @@ def repair_mojibake(c: ColumnOrName) -> Column:
     as_bytes = F.encode(F.translate(c, _CP1256_UPPER, _LATIN1_UPPER), "ISO-8859-1")
     decoded = F.try_validate_utf8(as_bytes.cast("string"))
     return F.when(c.isNull(), None).when(ascii_only, c).when(encodable, decoded)
-
-
-def starts_with_any_case(c: ColumnOrName, prefix: str) -> Column:
-    return F.lower(col(c)).startswith(prefix.lower())

@@ -75,47 +75,3 @@ def held_items(answers: DataFrame, item_col: str = "item") -> DataFrame:
         .filter("h = 1")
         .drop("h")
     )
-
-
-def block_answers(
-    cur: DataFrame,
-    scale: Scale,
-    item_col: str = "canonical_item",
-    number: Column | None = None,
-) -> DataFrame:
-    """Rows of one scale: ``sub_id, export_name, n`` (item number) and ``x`` (the
-    numeric answer, value else the label read as a number)."""
-    n = item_number(item_col, scale.pattern)
-    x = number if number is not None else answer_number("value", "value_label")
-    return (
-        cur.withColumn("n", n)
-        .filter(F.col("n").isNotNull() & (F.col("n") >= 1) & (F.col("n") <= scale.max_item))
-        .select("sub_id", "export_name", "n", x.alias("x"), "value", "value_label")
-    )
-
-
-def block_profiles(block: DataFrame) -> DataFrame:
-    """Per (sub_id, export): the answers to the items the export holds.
-
-    Returns ``k`` (items the export holds), ``n_answered``, ``xs`` (answers ordered by
-    item number, null where unanswered; only held items) and ``x_min``/``x_max``. One
-    aggregate per respondent over at most k rows; the export-level item list is a small
-    table that Spark broadcasts when its measured size allows.
-    """
-    held = block.groupBy("export_name", "n").agg(
-        F.max((F.col("value").isNotNull() | F.col("value_label").isNotNull()).cast("int")).alias("h")
-    ).filter("h = 1").select("export_name", "n")
-    k = held.groupBy("export_name").agg(F.count(F.lit(1)).alias("k"))
-    rows = block.join(held, ["export_name", "n"], "inner")
-    prof = rows.groupBy("sub_id", "export_name").agg(
-        F.count("x").alias("n_answered"),
-        F.array_sort(F.collect_list(F.struct("n", "x"))).alias("pairs"),
-        F.min("x").alias("x_min"),
-        F.max("x").alias("x_max"),
-    )
-    return prof.join(k, "export_name", "inner").withColumn("xs", F.transform("pairs", lambda p: p["x"]))
-
-
-def respondents_with_answers(cur: DataFrame) -> DataFrame:
-    """Distinct (sub_id, export_name) of submissions with any answer row."""
-    return cur.select("sub_id", "export_name").distinct()

@@ -1,6 +1,6 @@
 """Response-quality screens as boolean column expressions over per-respondent profiles.
 
-A profile row (see :func:`panelspark.operators.answers.block_profiles`) carries ``k``,
+A profile row (see :func:`panelspark.operators.profiles.scale_profiles`) carries ``k``,
 ``n_answered``, ``xs`` (answers in item order), ``x_min`` and ``x_max``. Each screen is
 a predicate that is true when the respondent *fails*; the same predicate serves the
 stand-alone screen and the ordered rule engine.
@@ -75,16 +75,6 @@ def unsubmitted(lastpage: str | Column = "lastpage") -> Column:
     return F.coalesce(col(lastpage) == -1, F.lit(True))
 
 
-def answered_any(items: DataFrame, allowed: list[str]) -> DataFrame:
-    """Per sub_id: whether any of ``allowed`` raw items has a value or a non-empty label."""
-    return (
-        items.filter(F.col("item").isin(allowed))
-        .groupBy("sub_id")
-        .agg(F.max((F.col("value").isNotNull() | ~is_blank("value_label")).cast("int")).alias("hit"))
-        .select("sub_id", (F.col("hit") == 1).alias("hit"))
-    )
-
-
 def modal_values(rows: DataFrame, group_cols: list[str], value_col: str) -> DataFrame:
     """Most frequent non-null value per group, ties to the smallest.
 

@@ -415,7 +415,10 @@ def union_by_design(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- goals and manifest
 
 
-def goals_table(t: Tables, cur: DataFrame | None = None) -> DataFrame:
+def goals_table(t: Tables, cur: DataFrame | None = None, people: DataFrame | None = None) -> DataFrame:
+    """The personal goals of ``people`` (``sub_id``, ``export_name``; default all respondents) in the
+    datasets that asked for goals, from the current answers ``cur``."""
+    people = people if people is not None else t.respondents_once().select("sub_id", "export_name")
     cur = cur if cur is not None else _canonical(t)
     goal = F.col("canonical_item").rlike(r"^LPSgoal[0-9]+_(content|age)$")
     exports_with_goals = cur.filter(goal).select("export_name").distinct()
@@ -426,9 +429,7 @@ def goals_table(t: Tables, cur: DataFrame | None = None) -> DataFrame:
         aggs.append(F.max(F.when(F.col("canonical_item") == f"LPSgoal{n}_content", content)).alias(f"goal{n}_content"))
         aggs.append(F.max(F.when(F.col("canonical_item") == f"LPSgoal{n}_age", age)).alias(f"goal{n}_age"))
     per = cur.filter(goal).groupBy("sub_id").agg(*aggs)
-    r = t.respondents_once().select("sub_id", "export_name").join(
-        F.broadcast(exports_with_goals), "export_name", "left_semi"
-    )
+    r = people.join(F.broadcast(exports_with_goals), "export_name", "left_semi")
     cols = [c for n in range(1, C.MAX_GOALS + 1) for c in (f"goal{n}_content", f"goal{n}_age")]
     return r.join(per, "sub_id", "left").select("sub_id", F.col("export_name").alias("source_dataset"), *cols)
 

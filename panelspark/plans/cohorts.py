@@ -268,9 +268,8 @@ def _atypical(state: DataFrame, rule: Row, scales: list[int]) -> DataFrame:
     there = state.filter(_applies(rule) & (F.col("failed") > rule.rule_order))
     rows = there.select("dataset", F.struct(*SUBMISSION).alias("sub_id"), F.explode(F.array_compact(F.array(*rows))).alias("r"))
     rows = reliable_checkpoint(rows.select("dataset", "sub_id", "r.*", F.concat_ws("|", "dataset", "r.scale").alias("grp")))
-    longest = rows.agg(F.max(F.size("xs"))).first()[0] or 2
     by_share = rule.kind == "atypical_ratio"
-    flags = scale_flags(rows, longest, ratio=4.0 if by_share else None)
+    flags = scale_flags(rows, ratio=4.0 if by_share else None)
     flags = flags.groupBy("dataset", "sub_id").agg(F.count_if(F.col("md_flag") | F.col("g_flag")).alias("hits"), F.count("*").alias("usable"))
     enough = (F.col("hits") >= 2) & (F.col("hits") / F.col("usable") > 0.5 if by_share else F.lit(True))
     return flags.filter(enough).select("dataset", "sub_id.*", F.lit(rule.rule_order).alias("atypical"))

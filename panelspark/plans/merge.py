@@ -1,20 +1,9 @@
-"""The merge job: cleaned datasets to one harmonised table plus the goals side table.
+"""The merge job: all cleaned country datasets as one harmonised table, with the goals side table.
 
-Per respondent of the cleaned population:
-
-* ``respondent_id``, ``source_dataset`` (``<dataset>_clean``) and ``source_country``;
-* demographics decoded per dataset before anything is unioned, translated to English
-  with the originals kept, the gender question named by survey stage, citizenship
-  derived by stage, and reason-coded missing values (999 not answered, 990 never
-  asked);
-* every registered scale item, with 999 for unanswered, 991 for the known technical
-  fault and 990 for items the dataset never collected.
-
-Plan: the answers are deduplicated once and checkpointed, hash-partitioned by
-``sub_id``. The coded items are pivoted over the registered-item catalogue (a list
-bounded by the questionnaires) in one aggregate on that partitioning; demographics are
-column expressions plus broadcast lookups of configuration tables; the two meet in one
-join on ``sub_id``.
+The job splits and cleans every export first and merges what passed, so recodes, routes and removals
+reach the merged table. Each row holds the respondent's id and dataset, demographics in English beside
+the original text, and every registered scale item any dataset collected. Missing values are coded
+990 (never asked), 991 (lost to a known fault) or 999 (not answered).
 """
 
 from __future__ import annotations
@@ -26,24 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelspark import config as C
-from panelspark.functions.text import free_text_age
-from panelspark.operators.answers import current_answers, with_canonical_items
-from panelspark.plans.answers import coded_answers, goals_table, item_catalogue, registered
-from panelspark.plans.labels import merged_codebook
-from panelspark.plans.respondents import (
-    categorical_text,
-    citizen_column,
-    decode,
-    plain_text,
-    respondent_id,
-    translate_column,
-    with_labels,
-)
 from panelspark.operators.lookups import with_export_info
-from panelspark.sources.tables import Tables, new_run_dir, reliable_checkpoint
-
-NO_ANSWER_TEXT = str(C.NO_ANSWER)
-BY_DESIGN_TEXT = str(C.BY_DESIGN)
+from panelspark.plans.answers import goals_table
+from panelspark.plans.cohorts import MEMBER, clean_datasets
+from panelspark.plans.labels import merged_codebook
+from panelspark.plans.merged import merge_demographics, merge_items
+from panelspark.plans.respondents import respondent_id
+from panelspark.sources.tables import Tables, new_run_dir
 
 
 @dataclass
@@ -53,78 +31,18 @@ class Merged:
     codebook: DataFrame
 
 
-def cleaned_population(spark: SparkSession, root: str) -> DataFrame:
-    """``(sub_id, dataset)`` of the respondents that pass the five-rule screen."""
-    from panelspark.plans.screening import screened
-
-    flagged, _ = screened(spark, root)
-    return flagged.filter(F.col("failed_rule").isNull()).select("sub_id", "dataset")
-
-
-def demographics(t: Tables, population: DataFrame) -> DataFrame:
-    """One row per respondent of ``population`` with the harmonised demographics."""
-    r = citizen_column(t).join(population.select("sub_id"), "sub_id", "left_semi")
-    r = with_export_info(r, t.exports, ["id_prefix", "id_offset", "submission_year"])
-    r = with_labels(r, t.codebook, "gender_code", "education_code")
-    early = F.col("stage").isin(*C.EARLY_STAGES)
-    gender = categorical_text(F.col("gender_code"), F.col("labels_gender_code"))
-    r = r.withColumn("gender_original", gender).withColumn("origin_original", plain_text(F.col("origin")))
-    r = translate_column(r, t.translations, C.TRANSLATION_DOMAINS["gender"], F.col("gender_original"), "gender_en")
-    r = translate_column(r, t.translations, C.TRANSLATION_DOMAINS["origin"], F.col("origin_original"), "origin_en")
-    age = free_text_age("age_text", "submission_year").cast("double")
-    # Sources whose question was coded differently keep it in a column of their own;
-    # other datasets get 990 there, and those sources get 990 in the common column.
-    renamed = [(e, old, new) for e, m in C.SOURCE_COLUMN_RENAMES.items() for old, new in m.items()]
-    own_education = F.col("export_name").isin(*[e for e, old, _ in renamed if old == "education_code"])
-    source_columns = []
-    for export, old, new in renamed:
-        mine = F.col("export_name") == export
-        if old == "occupation_other":
-            value = F.when(mine, plain_text(F.col(old))).otherwise(F.lit(BY_DESIGN_TEXT))
-        else:
-            value = F.when(mine, F.coalesce(F.col(old), F.lit(float(C.NO_ANSWER)))).otherwise(
-                F.lit(float(C.BY_DESIGN))
-            )
-        source_columns.append(value.alias(new))
-    education_labels = {str(int(k)): v for k, v in C.EDUCATION_LABELS.items()}
-    education_labels.update({str(k): v for k, v in C.MISSING_LABELS.items()})
-    return r.select(
-        "sub_id",
-        respondent_id(F.col("raw_id"), F.col("id_prefix"), F.col("id_offset")).alias("respondent_id"),
-        F.concat("export_name", F.lit("_clean")).alias("source_dataset"),
-        F.substring_index("export_name", "_", 1).alias("source_country"),
-        F.when(early, F.col("gender_en")).otherwise(F.lit(BY_DESIGN_TEXT)).alias("Gender_v1"),
-        F.when(~early, F.col("gender_en")).otherwise(F.lit(BY_DESIGN_TEXT)).alias("Gender_v2"),
-        "gender_original",
-        F.col("origin_en").alias("Origin"),
-        F.col("origin_original").alias("Origin_original"),
-        F.coalesce(F.col("citizen").cast("double"), F.lit(float(C.NO_ANSWER))).alias("Citizen"),
-        F.coalesce(age, F.lit(float(C.NO_ANSWER))).alias("Age"),
-        F.when(own_education, F.lit(float(C.BY_DESIGN)))
-        .otherwise(F.coalesce(F.col("education_code"), F.lit(float(C.NO_ANSWER))))
-        .alias("Education", metadata={"labels": education_labels, "na_values": list(C.MISSING_CODES)}),
-        *source_columns,
-        F.when(F.length("occupation_other") > 0, 1.0).otherwise(0.0).alias("Occupation_other"),
-        decode(F.col("education_code"), F.col("labels_education_code")).alias("Education_text"),
-    )
-
-
-def merge(spark: SparkSession, root: str, population: DataFrame | None = None) -> Merged:
-    t = Tables(spark, root)
-    population = population if population is not None else cleaned_population(spark, root)
-    cur = reliable_checkpoint(with_canonical_items(current_answers(t.answers), t.exports))
-    # Which items a dataset collected is decided on all its rows, before cleaning.
-    coded = coded_answers(t, cur).filter(registered(F.col("canonical_item")))
-    coded = coded.join(population.select("sub_id"), "sub_id", "left_semi")
-    items = item_catalogue(coded, "canonical_item")
-    wide = coded.groupBy("sub_id").pivot("canonical_item", items).agg(F.first("coded"))
-    item_cols = [F.coalesce(F.col(f"`{i}`"), F.lit(float(C.BY_DESIGN))).alias(i) for i in items]
-    demo = demographics(t, population)
-    merged = demo.join(wide, "sub_id", "left").select(*[c for c in demo.columns], *item_cols)
-    goals = goals_table(t, cur).join(population.select("sub_id"), "sub_id", "left_semi")
-    goals = goals.withColumn("source_country", F.substring_index("source_dataset", "_", 1)).withColumn(
-        "source_dataset", F.concat("source_dataset", F.lit("_clean"))
-    )
+def merge(spark: SparkSession, root: str) -> Merged:
+    """Split, clean and merge the tables under ``root``."""
+    t, out = Tables(spark, root), new_run_dir(spark, "merge")
+    cleaned = clean_datasets(t, out)
+    ids = with_export_info(cleaned.members, t.exports, ["id_prefix", "id_offset"])
+    ids = ids.select(*MEMBER, "strategy", "printed", respondent_id(F.col("raw_id"), F.col("id_prefix"), F.col("id_offset")).alias("respondent_id"))
+    merged = merge_demographics(t, cleaned, out).join(ids, MEMBER).join(merge_items(t, cleaned, out), MEMBER)
+    kept = cleaned.flagged.filter("failed_rule is null")
+    # Goals are listed by submission; one that reached two datasets has its goals in both.
+    answers = cleaned.answers.select(F.struct(*MEMBER).alias("sub_id"), F.col("dataset").alias("export_name"), F.col("item").alias("canonical_item"), "value", "value_label")
+    goals = goals_table(t, answers, kept.select(F.struct(*MEMBER).alias("sub_id"), F.col("dataset").alias("export_name")))
+    goals = goals.select("sub_id.*", *[c for c in goals.columns if c not in ("sub_id", "source_dataset")])
     return Merged(merged=merged, goals=goals, codebook=merged_codebook(t.codebook, t.exports))
 
 

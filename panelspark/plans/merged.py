@@ -109,14 +109,51 @@ def merged_numbers(t: Tables, answers: DataFrame) -> DataFrame:
     return scored.unionByName(others).withColumn("item", moved).filter(F.col("item").rlike(C.REGISTERED_ITEM_PATTERN))
 
 
+def _faulty() -> Column:
+    """Whether a technical fault lost the member's answer to the item known for it."""
+    low = F.coalesce(digits_to_long("raw_id") <= C.TECHNICAL_ERROR_MAX_ID, F.lit(False))
+    return F.col("dataset").startswith(C.TECHNICAL_ERROR_PREFIX) & low
+
+
+def own_questions(numbers: DataFrame) -> DataFrame:
+    """Rename items of datasets whose questionnaire shares a name with another one."""
+    item = F.col("item")
+    for dataset, renames in C.SOURCE_ITEM_RENAMES.items():
+        for pattern, new in renames:
+            item = F.when(F.col("dataset") == dataset, F.regexp_replace(item, pattern, new)).otherwise(item)
+    return numbers.withColumn("item", item)
+
+
+def merge_items(t: Tables, cleaned: Cleaned, out: str) -> DataFrame:
+    """The scale answers of each member who passed the screen, one column for each item in the
+    order of scales and item numbers, with coded missing values. One pivot, then column expressions."""
+    numbers = own_questions(merged_numbers(t, cleaned.answers))
+    asked = written(numbers.filter("number is not null").select("dataset", "item").distinct(), os.path.join(out, "merged_items"))
+    number = F.regexp_extract("item", "([0-9]+)$", 1).cast("int")
+    catalogue = asked.select("item", F.regexp_replace("item", "[0-9]+$", "").alias("scale"), number.alias("n")).distinct()
+    items = [r["item"] for r in catalogue.orderBy("scale", "n").collect()]  # as many as the questionnaires have
+    held = asked.groupBy("dataset").agg(F.collect_set("item").alias("held"))
+    kept = cleaned.members.select(*MEMBER, _faulty().alias("faulty"))
+    kept = kept.join(cleaned.flagged.filter("failed_rule is null").select(*MEMBER), MEMBER, "left_semi")
+    wide = numbers.groupBy(*MEMBER).pivot("item", items).agg(F.max("number"))
+    by_design, lost, missing = (F.lit(float(code)) for code in (C.BY_DESIGN, C.TECHNICAL_ERROR, C.NO_ANSWER))
+    labels = {"labels": {str(k): v for k, v in C.MISSING_LABELS.items()}, "na_values": list(C.MISSING_CODES)}
+
+    def coded(item: str) -> Column:
+        value = F.coalesce(F.col(f"`{item}`"), missing)
+        value = F.when(F.col("faulty"), lost).otherwise(value) if item == C.TECHNICAL_ERROR_ITEM else value
+        return F.when(F.coalesce(F.array_contains("held", item), F.lit(False)), value).otherwise(by_design).alias(item, metadata=labels)
+
+    return kept.join(wide, MEMBER, "left").join(held, "dataset", "left").select(*MEMBER, *map(coded, items))
+
+
 def describe_items(t: Tables, cleaned: Cleaned) -> DataFrame:
     """One row per merged scale item: who collected it, its range, and why values are missing.
 
     Answers are counted per dataset and item in one pass; what is missing follows from the number
     of survivors, so no row is made for a value that is not there.
     """
-    faulty = F.col("dataset").startswith(C.TECHNICAL_ERROR_PREFIX) & F.coalesce(digits_to_long("raw_id") <= C.TECHNICAL_ERROR_MAX_ID, F.lit(False))
-    people = cleaned.members.select(*MEMBER, faulty.alias("faulty")).join(cleaned.flagged, MEMBER)
+    people = cleaned.members.select(*MEMBER, _faulty().alias("faulty")).join(cleaned.flagged, MEMBER)
     people = people.select(*MEMBER, "faulty", F.col("failed_rule").isNull().alias("kept"))
     sizes = people.groupBy("dataset").agg(F.count_if("kept").alias("rows"), F.count_if(F.col("kept") & F.col("faulty")).alias("lost"))
     lost_item = F.col("item") == C.TECHNICAL_ERROR_ITEM

@@ -66,13 +66,15 @@ def all_scale_fits(
     complete rows. All scales are fitted together, grouped by (dataset, scale), so the
     number of stages does not grow with the number of scales.
     """
-    return scale_flags(stacked_rows(prof, scales), max(s.max_item for s in scales), p, ratio, g_threshold)
+    return scale_flags(stacked_rows(prof, scales), p, ratio, g_threshold)
 
 
 def scale_flags(
-    rows: DataFrame, kmax: int, p: float = 0.001, ratio: float | None = None, g_threshold: float = 2.0
+    rows: DataFrame, p: float = 0.001, ratio: float | None = None, g_threshold: float = 2.0
 ) -> DataFrame:
-    """The flags of :func:`all_scale_fits` for stacked complete rows of at most ``kmax`` items."""
+    """The flags of :func:`all_scale_fits` for stacked complete rows. The longest row sets the size
+    of the models, so no item is left out."""
+    kmax = rows.agg(F.max(F.size("xs"))).first()[0] or 2
     elig = (
         rows.groupBy("grp")
         .agg(F.count(F.lit(1)).alias("n_complete"), F.max(F.size("xs")).alias("k"))
@@ -89,13 +91,6 @@ def scale_flags(
     return md.join(g, ["sub_id", "grp"], "left").withColumn("g_flag", F.coalesce("g_flag", F.lit(False)))
 
 
-def scale_fit(
-    prof: DataFrame, scale: Scale, p: float = 0.001, ratio: float | None = None, g_threshold: float = 2.0
-) -> DataFrame:
-    """Mahalanobis and Guttman flags of one scale (see :func:`all_scale_fits`)."""
-    return all_scale_fits(prof, [scale], p, ratio, g_threshold)
-
-
 def _respondents(prof: DataFrame) -> DataFrame:
     return prof.select("sub_id", F.col("export_name").alias("dataset"))
 

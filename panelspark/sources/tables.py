@@ -108,14 +108,6 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return store.exists(where) and store.getFileStatus(where).isFile()
 
 
-def with_dataset_name(df: DataFrame) -> DataFrame:
-    """Stamp rows read from a folder of ``<name>.parquet`` files with the file stem."""
-    return df.withColumn(
-        "source_dataset",
-        F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+?)(\.parquet)?/?$", 1),
-    )
-
-
 def reliable_checkpoint(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and cut its lineage, so later
     reads neither repeat its shuffles nor depend on executors that may be lost."""

@@ -4,7 +4,10 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import Row
+from pyspark.sql import functions as F
 
+from panelspark import config as C
+from panelspark.operators.profiles import scale_profiles
 from panelspark.plans.cohorts import rule_counts, screen_members
 
 RULE = "rule_order long, kind string, rule_name string, items array<string>, only_datasets array<string>, except_datasets array<string>, min_seconds double"
@@ -69,3 +72,12 @@ def test_counts_add_up_with_zeros(flagged):
     counts = [r for r in rule_counts(*flagged).orderBy("rule_order").collect() if r.dataset == "A"]
     assert [r.removed for r in counts] == [1, 1, 4, 1, 2, 1, 1, 0]
     assert counts[-1] == Row(dataset="A", initial_n=13, rule_order=8, rule_name="nothing", removed=0, remaining=2)
+
+
+def test_long_scales_keep_all_items(spark):
+    """Items after the 25th or the 10th belong to their scales like any other."""
+    rows = [(1, "E", f"{name}_{n}", float(n % 5)) for name, size in (("LPS_v1", 26), ("MLQ", 11)) for n in range(1, size + 1)]
+    answers = spark.createDataFrame(rows, "sub_id long, export_name string, canonical_item string, value double")
+    answers = answers.withColumn("value_label", F.lit(None).cast("string"))
+    found = scale_profiles(answers, [C.LPS, C.MLQ], F.col("value")).first()
+    assert (found.p_LPS.k, found.p_MLQ.k) == (26, 11)

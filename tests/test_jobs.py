@@ -2,10 +2,12 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from panelspark import config as C
 from panelspark.plans import clean, merge, split
+from panelspark.plans.merged import own_questions
 from panelspark.plans.screening import default_rules
 from panelspark.sources.tables import Tables
 
@@ -40,13 +42,37 @@ def test_clean_summary_adds_up_and_survivors_are_written(spark, data_dir, tmp_pa
     assert kept.filter(~F.col("source_dataset").endswith("_clean")).count() == 0
 
 
-def test_merged_items_hold_no_null(spark, data_dir):
-    root = os.path.join(data_dir, "sf0.001")
-    m = merge.merge(spark, root)
-    df = m.merged
-    items = [c for c in df.columns if c[0].isupper() and "_" in c and c not in ("Gender_v1", "Gender_v2", "Origin_original", "Occupation_other", "Education_text")]
-    assert items
-    nulls = df.select(*[F.sum(F.col(f"`{c}`").isNull().cast("int")).alias(c) for c in items]).collect()[0]
-    assert all(v == 0 for v in nulls.asDict().values())
-    assert df.select("sub_id").distinct().count() == df.count()
-    assert df.filter(F.col("Gender_v1").isNull() | F.col("Gender_v2").isNull()).count() == 0
+@pytest.fixture(scope="module")
+def merged(spark, data_dir):
+    m = merge.merge(spark, os.path.join(data_dir, "sf0.001"))
+    return m, m.merged.toPandas()
+
+
+def test_merged_columns_hold_no_null(merged):
+    _, df = merged
+    assert len(df) and not df.drop(columns="respondent_id").isna().any().any()
+    assert not df.duplicated(["dataset", "late", "sub_id"]).any()
+    items = [c for c in df.columns if c.startswith("FTOS_v1_")]
+    assert items == sorted(items, key=lambda c: int(c.rsplit("_", 1)[1]))
+
+
+def test_merged_answers_follow_the_split(merged):
+    """Letter codes are numbers, the gap in one numbering is closed, and countries are real."""
+    _, df = merged
+    pilot = df[df.dataset == "BR_PILOT"]
+    assert len(pilot) and (pilot.FTOS_pilot_1 < 990).mean() > 0.5
+    gapped = df[df.dataset == "NL_AUTO"]
+    assert len(gapped) and (gapped[["LPS_v2_5", "LPS_v2_10"]] != 990).all(axis=None) and "LPS_v2_11" not in df
+    assert not set(df.source_country) & {"GLOBAL", "INTL"}
+
+
+def test_goals_and_labels(merged):
+    m, df = merged
+    goals = m.goals.toPandas()
+    assert len(goals) and set(goals.dataset) <= set(df.dataset)
+    assert m.merged.schema["FTOS_v1_1"].metadata["na_values"] == [990, 991, 999]
+
+
+def test_other_questionnaire_of_the_same_name(spark):
+    rows = spark.createDataFrame([("ZA_AUTO", "CAAS_1"), ("CN_410532", "CAAS_1")], "dataset string, item string")
+    assert {tuple(r) for r in own_questions(rows).collect()} == {("ZA_AUTO", "CAAS_S_1"), ("CN_410532", "CAAS_1")}
