@@ -12,9 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelspark.config import Scale
-from panelspark.functions.names import canonical_item, item_number
-from panelspark.functions.text import answer_number, is_blank
+from panelspark.functions.names import canonical_item
+from panelspark.functions.text import is_blank
 
 ANSWER_COLUMNS = ["sub_id", "export_name", "item", "value", "value_label", "answered_at"]
 

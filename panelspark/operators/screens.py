@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelspark.functions.text import col, is_blank
+from panelspark.functions.text import col
 
 
 def _f(p: str, name: str) -> Column:

@@ -21,7 +21,7 @@ from panelspark.functions.text import answer_number, digits_to_long, is_blank, n
 from panelspark.functions.validity import invalid_reason, is_scale_item
 from panelspark.operators import answers as A
 from panelspark.operators.profiles import scale_profiles
-from panelspark.operators.screens import empty_block, modal_values, straight_line, zigzag
+from panelspark.operators.screens import modal_values, straight_line, zigzag
 from panelspark.sources.tables import Tables, new_run_dir
 
 # Raw FTOS block items: FTOS_n or FTOS_FTOSn.

@@ -14,7 +14,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelspark import config as C
 from panelspark.operators.lookups import with_export_info
 from panelspark.plans.answers import goals_table
 from panelspark.plans.cohorts import MEMBER, clean_datasets

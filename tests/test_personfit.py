@@ -5,7 +5,6 @@ import itertools
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from panelspark.operators.personfit import chi2_critical, guttman, mahalanobis_complete, mahalanobis_partial, standardize
 
