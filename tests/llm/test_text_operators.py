@@ -70,6 +70,39 @@ def test_near_copies(docs):
     assert got == {5: 3, 3: 3, 9: 3, 4: 4, 7: 7, 8: 7, 1: 1, 2: 2, 6: 6}
 
 
+def edited(base, places):
+    """``base`` with another word at each place; places five or more apart change five shingles each."""
+    return [f"edit{k}" if k in places else w for k, w in enumerate(base)]
+
+
+def brute_force_classes(texts, similarity=0.8):
+    sets = {i: Counter(zip(*(t[k:] for k in range(5)), strict=False)) for i, t in texts.items()}
+    least = {i: i for i in texts}
+    for a in texts:
+        for b in texts:
+            if least[a] != least[b] and (sets[a] & sets[b]).total() >= similarity * (sets[a] | sets[b]).total():
+                low, high = sorted((least[a], least[b]))
+                least = {i: low if c == high else c for i, c in least.items()}
+    return least
+
+
+def test_near_copies_of_a_family_match_brute_force(docs):
+    draw, base = random.Random(3), words(200, 1)
+    texts = {i: edited(base, draw.sample(range(5, 195, 6), draw.randint(1, 9))) for i in range(150)}
+    got = {r.doc_id: r.class_id for r in near_copy_classes(docs(*((i, " ".join(t)) for i, t in texts.items()))).collect()}
+    assert got == brute_force_classes(texts)
+
+
+def test_near_copies_meet_the_members_of_a_class_and_not_only_its_hub(docs):
+    draw, hub = random.Random(5), words(200, 1)
+    texts = {0: hub}
+    for k in range(1, 81):  # the member is 0.90 similar to the hub, the outer text 0.82 to the member and 0.73 to the hub
+        places = draw.sample(range(5, 195, 6), 6)
+        texts |= {k: edited(hub, places[:2]), 100 + k: edited(hub, places)}
+    got = {r.doc_id: r.class_id for r in near_copy_classes(docs(*((i, " ".join(t)) for i, t in texts.items()))).collect()}
+    assert got == dict.fromkeys(texts, 0)
+
+
 def test_signatures_estimate_weighted_similarity():
     draw = np.random.default_rng(1)
     a, b = draw.integers(1, 6, 400), draw.integers(1, 6, 400)
