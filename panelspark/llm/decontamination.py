@@ -71,7 +71,7 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, similarity: floa
         .withColumn("slot", slot)
         .join(F.broadcast(places.select(slot.alias("slot")).distinct()), "slot", "left_semi")
     )
-    spans = hits.join(places, "shingle").select("doc_id", (F.col("at") - F.col("shift")).alias("start"), "n_words").filter("start >= 0")
+    spans = hits.join(places, "shingle").select("doc_id", F.greatest(F.col("at") - F.col("shift"), F.lit(0)).alias("start"), "n_words")
     spans = spans.groupBy("doc_id").agg(F.collect_set(F.struct("start", "n_words")).alias("spans"))
     windows = (
         texts.join(spans, "doc_id")

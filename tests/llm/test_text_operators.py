@@ -124,6 +124,14 @@ def test_benchmark_items(spark, docs):
     assert (got[1, 1].start, got[1, 1].similarity) == (2, 1.0) and 0.8 <= got[2, 4].similarity < 1
 
 
+def test_benchmark_items_cut_at_the_front_of_a_document(spark, docs):
+    item = words(50, 1)
+    benchmark = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    rows = [(k, " ".join(item[k:] + words(40, 10 + k))) for k in range(1, 5)]
+    got = {r.doc_id: r for r in find_benchmark_items(docs(*rows), benchmark).collect()}
+    assert set(got) == {1, 2, 3, 4} and all(r.start == 0 and r.similarity >= 0.8 for r in got.values())
+
+
 def test_word_codes_equal_the_tokenizer(tokenizer):
     from tokenizers import Tokenizer
 
