@@ -6,10 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SHINGLE = 5
-#: Bits of the six blocks of a 64-bit fingerprint. Fingerprints that differ in at most ``RADIUS``
-#: bits differ in at most one bit in some block, as 6 blocks with two each would make 12.
-BLOCKS = (11, 11, 11, 11, 10, 10)
-RADIUS = 2 * len(BLOCKS) - 1
 #: Positions of the first filter: a table of at most so many numbers, whatever the benchmark holds.
 SLOTS = 1 << 20
 
@@ -25,21 +21,6 @@ def _shingles(words: str) -> Column:
     return F.when(F.size(words) >= SHINGLE, each).otherwise(F.array().cast("array<long>"))
 
 
-def _fingerprint(words: str) -> Column:
-    """SimHash: bit b is set if more than half of the word hashes have it, repeats counted."""
-    return F.expr(
-        f"""aggregate(sequence(0, 63), 0L, (bits, b) -> bits | if(
-            2 * aggregate(transform({words}, w -> xxhash64(w)), 0, (n, h) -> n + getbit(h, b)) > size({words}),
-            shiftleft(1L, b), 0L))"""
-    )
-
-
-def _blocks(mark: str) -> Column:
-    """The fingerprint's blocks, each with its number in the low bits."""
-    low = [sum(BLOCKS[:k]) for k in range(len(BLOCKS))]
-    return F.array(*(F.shiftleft(F.shiftrightunsigned(mark, at).bitwiseAND((1 << size) - 1), 3) + k for k, (at, size) in enumerate(zip(low, BLOCKS, strict=True))))
-
-
 def _weights(shingles: str) -> Column:
     """Shingles with their repeats told apart, so that set sizes are sums of weights."""
     return F.expr(f"transform(array_sort({shingles}), (h, i) -> xxhash64(h, i - array_position(array_sort({shingles}), h)))")
@@ -50,9 +31,8 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, similarity: floa
 
     Words are runs of letters and digits in lower case. An item is found where a window of as many
     words as the item has a weighted Jaccard ``similarity`` of five-word shingles with it. Windows
-    are laid where a shingle is one of the benchmark's, as windows without one have similarity 0.
-    Each gets a SimHash; equal blocks, up to one bit, find all items whose SimHash is within the
-    radius; the exact similarity then decides.
+    are laid where a document and an item share a shingle, as others have similarity 0, and from
+    the first word where the item would start before it. Each is compared exactly with that item.
 
     Returns ``doc_id``, ``item_id``, ``start`` (the first word, from 0), ``n_words`` and
     ``similarity``, one row for each document and item with the best window. Texts and items that
@@ -62,7 +42,7 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, similarity: floa
         benchmark.filter("item_id is not null and text is not null").select("item_id", _words("text").alias("item"))
         .withColumn("item_shingles", _shingles("item")).filter(F.size("item_shingles") > 0)
     )
-    places = items.select(F.size("item").alias("n_words"), F.posexplode("item_shingles").alias("shift", "shingle")).distinct()
+    places = items.select("item_id", F.size("item").alias("n_words"), F.posexplode("item_shingles").alias("shift", "shingle")).distinct()
     texts = docs.filter("doc_id is not null and text is not null").select("doc_id", _words("text").alias("words"))
     slot = F.shiftrightunsigned("shingle", 44)
     assert SLOTS == 1 << (64 - 44)
@@ -71,26 +51,18 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, similarity: floa
         .withColumn("slot", slot)
         .join(F.broadcast(places.select(slot.alias("slot")).distinct()), "slot", "left_semi")
     )
-    spans = hits.join(places, "shingle").select("doc_id", F.greatest(F.col("at") - F.col("shift"), F.lit(0)).alias("start"), "n_words")
-    spans = spans.groupBy("doc_id").agg(F.collect_set(F.struct("start", "n_words")).alias("spans"))
+    start = F.greatest(F.col("at") - F.col("shift"), F.lit(0))
+    spans = hits.join(places, "shingle").groupBy("doc_id").agg(F.collect_set(F.struct(start.alias("start"), "n_words", "item_id")).alias("spans"))
     windows = (
         texts.join(spans, "doc_id")
         .select("doc_id", "words", F.explode("spans").alias("span"))
         .select("doc_id", "span.*", F.array_join(F.slice("words", F.col("span.start") + 1, F.col("span.n_words")), " ").alias("window"))
     )
     # equal windows, however many documents hold them, are compared once
-    marked = windows.select("window").distinct().withColumn("window_words", F.split("window", " ")).withColumn("mark", _fingerprint("window_words"))
-    near = F.concat(F.array("block"), F.expr("transform(sequence(3, if(block % 8 < 4, 13, 12)), b -> block ^ shiftleft(1L, b))"))
-    keys = (
-        items.withColumn("item_mark", _fingerprint("item"))
-        .select("item_id", "item_shingles", "item_mark", F.explode(_blocks("item_mark")).alias("block"))
-        .withColumn("block", F.explode(near))
-    )
     found = (
-        marked.withColumn("block", F.explode(_blocks("mark")))
-        .join(keys, "block")
-        .filter(F.bit_count(F.col("mark").bitwiseXOR(F.col("item_mark"))) <= RADIUS)
-        .dropDuplicates(["window", "item_id"])
+        windows.select("window", "item_id").distinct()
+        .join(items.select("item_id", "item_shingles"), "item_id")
+        .withColumn("window_words", F.split("window", " "))
         .withColumn("a", _weights("item_shingles"))
         .withColumn("window_shingles", _shingles("window_words"))
         .withColumn("b", _weights("window_shingles"))
@@ -99,4 +71,4 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, similarity: floa
         .select("window", "item_id", "similarity")
     )
     best = F.max_by(F.struct("start", "n_words", "similarity"), F.struct("similarity", -F.col("start")))
-    return windows.join(found, "window").groupBy("doc_id", "item_id").agg(best.alias("best")).select("doc_id", "item_id", "best.*")
+    return windows.join(found, ["window", "item_id"]).groupBy("doc_id", "item_id").agg(best.alias("best")).select("doc_id", "item_id", "best.*")

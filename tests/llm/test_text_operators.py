@@ -132,6 +132,14 @@ def test_benchmark_items_cut_at_the_front_of_a_document(spark, docs):
     assert set(got) == {1, 2, 3, 4} and all(r.start == 0 and r.similarity >= 0.8 for r in got.values())
 
 
+def test_edited_benchmark_items_are_all_found(spark, docs):
+    items = {i: words(49, 100 + i) for i in range(200)}
+    benchmark = spark.createDataFrame([(i, " ".join(t)) for i, t in items.items()], "item_id long, text string")
+    rows = [(i, " ".join(words(9, 400 + i) + t[:-5] + words(20, 700 + i))) for i, t in items.items()]  # 40 of 50 shingles are common
+    got = find_benchmark_items(docs(*rows), benchmark).collect()
+    assert sorted((r.doc_id, r.item_id, r.start) for r in got) == [(i, i, 9) for i in items]
+
+
 def test_word_codes_equal_the_tokenizer(tokenizer):
     from tokenizers import Tokenizer
 
