@@ -25,8 +25,9 @@ def shard_documents(docs: DataFrame, shards: int = 8, rounds: int = 4) -> DataFr
 
     Balanced label propagation: documents start in a shard drawn from their id. In each round a
     group of equal texts moves to the shard that holds most of it, as far as that shard's quota
-    of linked documents allows; groups that find no room try another shard in the next round. A
-    group larger than a quarter of a shard counts as several. At the end, documents beyond a
+    of linked documents allows; groups that find no room try another shard in the next round.
+    Groups larger than a quarter of a shard are placed before, the largest first, and only split
+    where no shard has room for all of one. At the end, documents beyond a
     shard's share, unlinked ones first, fill the shards that are short.
 
     Returns ``doc_id``, ``size`` (UTF-8 bytes of the text plus 1), ``text_crc32``, ``shard`` and
@@ -46,16 +47,20 @@ def shard_documents(docs: DataFrame, shards: int = 8, rounds: int = 4) -> DataFr
     total = rows.count()
     share = total // shards
     copies = rows.groupBy("text_1", "text_2").agg(F.count("*").alias("copies")).filter("copies > 1")
-    parts = F.ceil(F.col("copies") / max(1, share // 4))
-    linked = rows.join(copies, ["text_1", "text_2"]).withColumn("part", F.pmod(F.xxhash64(F.lit(2), "doc_id"), parts))
+    large = copies.filter(F.col("copies") > max(1, share // 4)).collect()  # fewer than five for each shard
+    cuts, homes, room = _place_large(large, share, shards)
+    copies = copies.join(docs.sparkSession.createDataFrame(cuts, "text_1 long, text_2 long, cuts array<long>"), ["text_1", "text_2"], "left")
+    part = F.size(F.filter(F.coalesce("cuts", F.array().cast("array<long>")), lambda cut: cut <= F.pmod(F.xxhash64(F.lit(2), "doc_id"), "copies")))
+    linked = rows.join(copies.filter("cuts is null"), ["text_1", "text_2"]).withColumn("part", F.lit(0))
     held = reliable_checkpoint(linked.groupBy(*GROUP, "shard").agg(F.count("*").alias("held")))
     home = None
     for _ in range(rounds):
         moved = held if home is None else held.drop("shard").join(home, GROUP).groupBy(*GROUP, "shard").agg(F.sum("held").alias("held"))
-        home, settled = _propagate(held, moved, share, shards)
+        home, settled = _propagate(held, moved, room, shards)
         if settled:
             break
-    placed = rows.join(copies, ["text_1", "text_2"], "left").withColumn("part", F.coalesce(F.pmod(F.xxhash64(F.lit(2), "doc_id"), parts), F.lit(0)))
+    home = home.union(docs.sparkSession.createDataFrame(homes, "text_1 long, text_2 long, part int, shard int"))
+    placed = rows.join(copies, ["text_1", "text_2"], "left").withColumn("part", part)
     placed = placed.join(home.withColumnRenamed("shard", "home"), GROUP, "left").withColumn("shard", F.coalesce("home", "shard"))
     placed = reliable_checkpoint(placed.select("doc_id", "size", "text_crc32", "shard", "text_1", F.col("home").isNotNull().alias("linked")))
     half = BUCKETS // 2
@@ -68,10 +73,27 @@ def rows_of(placed: DataFrame) -> list:
     return placed.groupBy("shard").count().collect()  # a row for each shard
 
 
-def _propagate(held: DataFrame, now: DataFrame, share: int, shards: int) -> tuple[DataFrame, bool]:
+def _place_large(groups: list, share: int, shards: int) -> tuple[list, list, list[int]]:
+    """Where each large group is cut, the shard of each of its parts, and the room left in each shard."""
+    cuts, homes, room = [], [], [share] * shards
+    for text_1, text_2, copies in sorted(groups, key=lambda g: (-g[2], g[0], g[1])):
+        ends, done = [], 0
+        while done < copies:
+            fits = [s for s in range(shards) if room[s] >= copies - done]
+            shard = min(fits, key=room.__getitem__) if fits else max(range(shards), key=room.__getitem__)
+            taken = min(copies - done, room[shard]) or copies - done  # the last few rows when all are full
+            homes.append((text_1, text_2, len(ends), shard))
+            room[shard] = max(0, room[shard] - taken)
+            done += taken
+            ends.append(done)
+        cuts.append((text_1, text_2, ends[:-1]))
+    return cuts, homes, room
+
+
+def _propagate(held: DataFrame, now: DataFrame, room: list[int], shards: int) -> tuple[DataFrame, bool]:
     """One round: the shard of each group, and whether no group wants to move any more."""
     load = {r.shard: r.load for r in now.groupBy("shard").agg(F.sum("held").alias("load")).collect()}
-    free = [share - load.get(s, 0) for s in range(shards)]
+    free = [room[s] - load.get(s, 0) for s in range(shards)]
     order = F.struct(_by_shard([int(f > 0) for f in free]), "held", F.xxhash64(*GROUP, "shard"))
     wish = now.groupBy(*GROUP).agg(F.max_by("shard", order).alias("shard"), F.max_by("held", order).alias("there"), F.sum("held").alias("all"), F.max_by("shard", "held").alias("old"))
     wanted = {r.shard: r.wanted for r in wish.groupBy("shard").agg(F.sum(F.col("all") - F.col("there")).alias("wanted")).collect()}

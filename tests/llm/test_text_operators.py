@@ -189,6 +189,15 @@ def test_shards_are_even_and_keep_copies_together(docs):
     assert sum(len({r.shard for r in got if r.doc_id in range(4 * k, 4 * k + 4)}) for k in range(20)) <= 22
 
 
+def test_large_groups_of_copies_stay_whole_where_a_shard_has_room(docs):
+    sizes = {"a": 200, "b": 100, "c": 90, "d": 60}  # a shard takes 125 rows
+    texts = [t for t, n in sizes.items() for _ in range(n)]
+    got = shard_documents(docs(*enumerate(texts + [f"text {i}" for i in range(550)]))).collect()
+    assert set(Counter(r.shard for r in got).values()) == {125}
+    spread = {t: len({r.shard for r in got if r.text_crc32 == zlib.crc32(t.encode())}) for t in sizes}
+    assert spread["b"] == spread["c"] == spread["d"] == 1 and spread["a"] <= 3
+
+
 def test_labellers_are_weighed():
     votes = np.array([[1, 1, -1], [0, 0, -1], [1, 0, -1], [0, 0, 1]])
     bad = estimate_labels(votes, np.array([50, 900, 5, 2]))
