@@ -93,6 +93,14 @@ def test_near_copies_of_a_family_match_brute_force(docs):
     assert got == brute_force_classes(texts)
 
 
+def test_near_copies_do_not_depend_on_blocks(docs, monkeypatch):
+    monkeypatch.setattr("panelspark.llm.near_copies.BLOCK_TEXTS", 24)
+    draw, base = random.Random(4), words(200, 2)
+    texts = {i: edited(base, draw.sample(range(5, 195, 6), draw.randint(3, 9))) for i in range(60)}
+    got = {r.doc_id: r.class_id for r in near_copy_classes(docs(*((i, " ".join(t)) for i, t in texts.items()))).collect()}
+    assert got == brute_force_classes(texts)
+
+
 def test_near_copies_meet_the_members_of_a_class_and_not_only_its_hub(docs):
     draw, hub = random.Random(5), words(200, 1)
     texts = {0: hub}
