@@ -7,17 +7,30 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelspark.llm import decontamination, packing, quality, repeated_lines, repeated_passages, shards, url_rules, vector_search
+from panelspark.llm import (
+    centroids,
+    decontamination,
+    packing,
+    quality,
+    repeated_lines,
+    repeated_passages,
+    shards,
+    token_counts,
+    url_rules,
+    vector_search,
+)
 from panelspark.llm import main_text as extraction
 from panelspark.llm import near_copies as near_duplicates
-from panelspark.sources.tables import read_table
+from panelspark.sources.tables import output_root, read_table
 
 TOKENIZER = "word_bpe_49k.json"
+#: The vocabulary that token limits refer to.
+LIMIT_TOKENIZER = "byte_bpe_50k.json"
 
 
-def tokenizer_file() -> str:
-    """The vocabulary to count tokens with, from the folder named by ``TOKENIZER_DIR``."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+def tokenizer_file(name: str = TOKENIZER) -> str:
+    """A tokenizer's file, from the folder named by ``TOKENIZER_DIR``."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def benchmark_matches(spark: SparkSession, root: str) -> DataFrame:
@@ -78,3 +91,15 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
 def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """The main text of each page."""
     return extraction.extract_main_text(read_table(spark, root, "pages")).select("page_id", "url", "text", "n_chars")
+
+
+def document_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """The number of tokens of each document. Counts are kept beside the output of other jobs, so
+    that the next run encodes only new texts."""
+    store = os.path.join(output_root(spark), "token_counts")
+    return token_counts.count_tokens(read_table(spark, root, "documents"), tokenizer_file(LIMIT_TOKENIZER), store)
+
+
+def vector_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """The vectors in 16 clusters."""
+    return centroids.cluster_vectors(read_table(spark, root, "embeddings"))
