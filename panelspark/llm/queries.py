@@ -21,7 +21,7 @@ from panelspark.llm import (
 )
 from panelspark.llm import main_text as extraction
 from panelspark.llm import near_copies as near_duplicates
-from panelspark.sources.tables import output_root, read_table
+from panelspark.sources.tables import new_run_dir, read_table
 
 TOKENIZER = "word_bpe_49k.json"
 #: The vocabulary that token limits refer to.
@@ -94,9 +94,9 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def document_tokens(spark: SparkSession, root: str) -> DataFrame:
-    """The number of tokens of each document. Counts are kept beside the output of other jobs, so
-    that the next run encodes only new texts."""
-    store = os.path.join(output_root(spark), "token_counts")
+    """The number of tokens of each document. The store of counts is a new one, so that each distinct
+    text of the table is encoded; jobs that run again and again pass one store to all runs."""
+    store = new_run_dir(spark, "token_counts")
     return token_counts.count_tokens(read_table(spark, root, "documents"), tokenizer_file(LIMIT_TOKENIZER), store)
 
 

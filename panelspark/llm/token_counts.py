@@ -7,6 +7,7 @@ import json
 import os
 import re
 from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from panelspark.sources.tables import folder_names, new_run_dir, written
 
 #: Words of which a worker remembers the number of tokens before it starts afresh.
-REMEMBERED = 500_000
+REMEMBERED = 300_000
 #: Longer words, as in texts without spaces, are not remembered.
 LONG = 64
 #: Characters of a text that are split into words at once.
@@ -24,14 +25,13 @@ SLICE = 1 << 20
 WORD = re.compile(r"(?= \S)")
 
 
-def tokenizer_version(path: str) -> str:
+def tokenizer_version(name: str, data: bytes) -> str:
     """A digest of a tokenizer's file and of the library that reads it: what counts depend on."""
     import sentencepiece
     import tokenizers
 
-    library = sentencepiece if path.endswith(".model") else tokenizers
-    with open(path, "rb") as file:
-        return hashlib.sha256(f"{library.__name__} {library.__version__}\n".encode() + file.read()).hexdigest()
+    library = sentencepiece if name.endswith(".model") else tokenizers
+    return hashlib.sha256(f"{library.__name__} {library.__version__}\n".encode() + data).hexdigest()
 
 
 def _splits_at_spaces(settings: dict) -> bool:
@@ -51,59 +51,51 @@ def slices(text: str) -> Iterator[str]:
         at = end
 
 
-def token_counter(path: str) -> Callable[[list[str]], list[int]]:
-    """A function that counts the tokens of texts with the tokenizer at ``path``: a ``.model`` file of
-    sentencepiece, else a ``.json`` file of tokenizers.
+def _library(name: str, data: bytes) -> Callable[[list[str]], list[int]]:
+    if name.endswith(".model"):
+        from sentencepiece import SentencePieceProcessor
+
+        pieces = SentencePieceProcessor(model_proto=data)
+        return lambda texts: [len(ids) for ids in pieces.encode(texts, num_threads=1)]
+    from tokenizers import Tokenizer
+
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on every core already
+    whole = Tokenizer.from_str(data.decode())
+    whole.no_truncation()
+    whole.no_padding()
+    return lambda texts: [len(ids) for ids in whole.encode_batch_fast(texts, add_special_tokens=False)]
+
+
+@lru_cache(maxsize=1)
+def token_counter(name: str, data: bytes) -> Callable[[list[str]], list[int]]:
+    """A function that counts the tokens of texts, from the name and content of a tokenizer's file: a
+    ``.model`` of sentencepiece, else a ``.json`` of tokenizers.
 
     Begin and end tokens are not added, and nothing is cut or padded. Where the tokenizer allows it,
-    the counts of words are remembered, which is faster, and long texts are read in slices.
+    the counts of words are remembered, which is faster, and long texts are read in slices. A
+    Python worker keeps the function, with the words, from one task to the next.
     """
-    with open(path, "rb") as file:
-        data = file.read()
-
-    def load() -> Callable[[list[str]], list[int]]:
-        if path.endswith(".model"):
-            from sentencepiece import SentencePieceProcessor
-
-            pieces = SentencePieceProcessor(model_proto=data)
-            return lambda texts: [len(ids) for ids in pieces.encode(texts, num_threads=1)]
-        from tokenizers import Tokenizer
-
-        whole = Tokenizer.from_str(data.decode())
-        whole.no_truncation()
-        whole.no_padding()
-        return lambda texts: [len(ids) for ids in whole.encode_batch_fast(texts, add_special_tokens=False)]
-
-    by_word = not path.endswith(".model") and _splits_at_spaces(json.loads(data))
-    encode, known = None, {}
-
-    def count(texts: list[str]) -> list[int]:
-        nonlocal encode
-        encode = encode or load()
-        if not by_word:
-            return encode(texts)
-        sums = []
-        for text in texts:
-            sums.append(0)
-            for part in slices(text):
-                words = WORD.split(part)
-                new = [word for word in set(words) if word not in known]
-                known.update(zip(new, encode(new), strict=True))
-                sums[-1] += sum(map(known.__getitem__, words))
-                if len(known) > REMEMBERED:
-                    known.clear()
-                for word in new:
-                    if len(word) > LONG:
-                        known.pop(word, None)
-        return sums
-
-    return count
-
-
-def _encode(path: str):
-    count = token_counter(path)
+    encode, known = _library(name, data), {}
+    if name.endswith(".model") or not _splits_at_spaces(json.loads(data)):
+        return encode
+
+    def count_part(words: list[str]) -> int:
+        new = [word for word in set(words) if word not in known]
+        known.update(zip(new, encode(new), strict=True))
+        total = sum(map(known.__getitem__, words))
+        for word in new:
+            if len(word) > LONG:
+                del known[word]
+        if len(known) > REMEMBERED:
+            known.clear()
+        return total
+
+    return lambda texts: [sum(count_part(WORD.split(part)) for part in slices(text)) for text in texts]
+
 
+def _encode(name: str, data: bytes):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        count = token_counter(name, data)
         for batch in batches:
             for row in range(0, batch.num_rows, 256):
                 part = batch.slice(row, 256)
@@ -133,7 +125,10 @@ def count_tokens(docs: DataFrame, tokenizer: str, store: str, limit: int = 1024,
     too. A null text counts as an empty one, which has no tokens. An empty table gives no rows.
     Other columns are not returned. Texts of any length are read whole.
     """
-    spark, version = docs.sparkSession, tokenizer_version(tokenizer)
+    spark, name = docs.sparkSession, os.path.basename(tokenizer)
+    with open(tokenizer, "rb") as file:
+        data = file.read()  # sent to the tasks, so that all use this version
+    version = tokenizer_version(name, data)
     out = new_run_dir(spark, "token_count_runs")
     text = F.coalesce("text", F.lit(""))
     digest = F.unhex(F.sha2(normal_form(text), 256)).alias("digest")
@@ -144,7 +139,7 @@ def count_tokens(docs: DataFrame, tokenizer: str, store: str, limit: int = 1024,
     if not missing.isEmpty():
         # Spark drops the stored texts before it shuffles if it can broadcast the missing digests.
         texts = docs.select(digest, normal_form(text).alias("text")).dropDuplicates(["digest"]).join(missing, "digest", "left_semi")
-        counts = texts.select("digest", "text").mapInArrow(_encode(tokenizer), "digest binary, n_tokens long")
+        counts = texts.select("digest", "text").mapInArrow(_encode(name, data), "digest binary, n_tokens long")
         counts.write.mode("append").parquet(os.path.join(store, f"tokenizer={version}"))
 
     # Two runs at once may have stored the same text.

@@ -11,6 +11,11 @@ from panelspark.llm.token_counts import count_tokens
 TEXTS = [None, "", " ", "a", "It's 12 o'clock,  or\n\n later ", "\ta   b 　c  d", "x<|endoftext|> y <|endoftext|>z", "你好 世界。", "naïve été", "  two   spaces  ", "\x1c a\x85 b", "</s> <s> <unk>"]
 
 
+def content(path: str) -> tuple[str, bytes]:
+    with open(path, "rb") as file:
+        return os.path.basename(path), file.read()
+
+
 def library_count(path: str, text: str) -> int:
     if path.endswith(".model"):
         from sentencepiece import SentencePieceProcessor
@@ -25,7 +30,7 @@ def library_count(path: str, text: str) -> int:
 def test_counts_equal_the_library(spark, docs, tmp_path, monkeypatch, name):
     monkeypatch.setattr(token_counts, "SLICE", 7)
     path = os.path.join(os.environ["TOKENIZER_DIR"], name)
-    count = token_counts.token_counter(path)
+    count = token_counts.token_counter(*content(path))
     assert count([t or "" for t in TEXTS]) == [library_count(path, t or "") for t in TEXTS]
     long = "One sentence after another.  " * 3000
     rows = [*enumerate(TEXTS), (None, "a"), (3, "a"), (99, long)]
@@ -37,7 +42,7 @@ def test_counts_equal_the_library(spark, docs, tmp_path, monkeypatch, name):
 
 def test_only_new_texts_are_encoded(spark, docs, tokenizer, tmp_path):
     store = str(tmp_path / "store")
-    folder = os.path.join(store, "tokenizer=" + token_counts.tokenizer_version(tokenizer))
+    folder = os.path.join(store, "tokenizer=" + token_counts.tokenizer_version(*content(tokenizer)))
     first = count_tokens(docs((1, "one"), (2, "one"), (3, "two words")), tokenizer, store).collect()
     assert sorted(map(tuple, first)) == [(1, 3, 1, False), (2, 3, 1, False), (3, 9, 2, False)]
     assert spark.read.parquet(folder).count() == 2
