@@ -3,22 +3,29 @@
 Fit small, score in place. Each model is fitted from additive moments (counts, sums,
 cross-products, step pass counts) computed by aggregates with map-side combining, so a
 dataset holding a third of all rows never sends its raw rows to one task. The fitted
-models have one row per dataset and scale (or missingness pattern); the only Python
-is the k x k inversion, run with ``applyInPandas`` over that small moments table.
-Scoring is a column expression on each respondent row against the broadcast model.
+models have one row per dataset and scale (or pattern of answered items). Respondents are
+scored in Arrow batches: the rows of one model in a batch take one matrix product.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, StructType
+
+from panelspark.sources.tables import new_run_dir, written
+
+#: Respondents with one pattern of answered items that one task scores at most.
+CHUNK = 100_000
 
 
 # ---------------------------------------------------------------- chi-square cut-offs
@@ -90,9 +97,21 @@ def _pairs(kmax: int) -> list[tuple[int, int]]:
     return [(i, j) for i in range(1, kmax + 1) for j in range(i, kmax + 1)]
 
 
+def answer_matrix(xs: pa.ListArray, kmax: int) -> np.ndarray:
+    """The first ``kmax`` answers of each row; NaN where there is none."""
+    offsets = np.asarray(xs.offsets)
+    lengths = np.diff(offsets)
+    rows = np.repeat(np.arange(len(lengths)), lengths)
+    cols = np.arange(offsets[-1] - offsets[0]) - np.repeat(offsets[:-1] - offsets[0], lengths)
+    keep = cols < kmax
+    x = np.full((len(lengths), kmax), np.nan)
+    x[rows[keep], cols[keep]] = xs.flatten().to_numpy(zero_copy_only=False)[keep]
+    return x
+
+
 def _partial_moments(keys: list[str], kmax: int):
-    """Per Arrow batch: the count, sums and upper-triangle cross-products of ``xs`` for
-    each key, as matrix products (missing positions count as 0, so they drop out of
+    """Per Arrow batch: the count, greatest length, sums and upper-triangle cross-products of ``xs``
+    for each key, as matrix products (missing positions count as 0, so they drop out of
     every sum). Only the running totals are kept; one row per key is emitted at the end
     of the partition."""
     iu = np.triu_indices(kmax)
@@ -102,156 +121,159 @@ def _partial_moments(keys: list[str], kmax: int):
         for batch in batches:
             if batch.num_rows == 0:
                 continue
-            xs = batch.column("xs")
-            offsets = np.asarray(xs.offsets)
-            lengths = np.diff(offsets)
-            values = pc.fill_null(xs.flatten(), 0.0).to_numpy(zero_copy_only=False)
-            rows = np.repeat(np.arange(len(lengths)), lengths)
-            cols = np.arange(offsets[-1] - offsets[0]) - np.repeat(offsets[:-1] - offsets[0], lengths)
-            keep = cols < kmax
-            x = np.zeros((len(lengths), kmax))
-            x[rows[keep], cols[keep]] = values[keep]
-            table = pa.Table.from_batches([batch]).select(keys)
-            groups = table.group_by(keys).aggregate([]).to_pylist()
-            for g in groups:
-                sel = np.ones(batch.num_rows, dtype=bool)
-                for k in keys:
-                    sel &= pc.fill_null(pc.equal(table.column(k), pa.scalar(g[k], table.schema.field(k).type)), False).to_numpy(zero_copy_only=False)
-                xg = x[sel]
-                key = tuple(g[k] for k in keys)
-                t = totals.setdefault(key, [0, np.zeros(kmax), np.zeros((kmax, kmax))])
+            x = np.nan_to_num(answer_matrix(batch.column("xs"), kmax))
+            lengths = pc.list_value_length(batch.column("xs")).to_numpy(zero_copy_only=False)
+            table = pa.Table.from_batches([batch]).select(keys).append_column("_row", pa.array(np.arange(len(x))))
+            for g in table.group_by(keys).aggregate([("_row", "list")]).to_pylist():
+                own = np.array(g["_row_list"])
+                xg = x[own]
+                t = totals.setdefault(tuple(g[k] for k in keys), [0, 0, np.zeros(kmax), np.zeros((kmax, kmax))])
                 t[0] += len(xg)
-                t[1] += xg.sum(axis=0)
-                t[2] += xg.T @ xg
+                t[1] = max(t[1], int(lengths[own].max()))
+                t[2] += xg.sum(axis=0)
+                t[3] += xg.T @ xg
         if totals:
-            out = {k: [key[i] for key in totals] for i, k in enumerate(keys)}
+            out = {k: pa.array([key[i] for key in totals], table.schema.field(k).type) for i, k in enumerate(keys)}
             out["n"] = [t[0] for t in totals.values()]
-            out["s"] = [t[1].tolist() for t in totals.values()]
-            out["c"] = [t[2][iu].tolist() for t in totals.values()]
+            out["k"] = pa.array([t[1] for t in totals.values()], pa.int32())
+            out["s"] = [t[2].tolist() for t in totals.values()]
+            out["c"] = [t[3][iu].tolist() for t in totals.values()]
             yield pa.RecordBatch.from_pydict(out)
 
     return run
 
 
 def moments_by_key(rows: DataFrame, keys: list[str], kmax: int) -> DataFrame:
-    """Count, sums and cross-products of ``xs`` per key, for positions 1..kmax.
+    """Count ``n``, greatest length ``k``, sums ``s`` and cross-products ``c`` of ``xs`` per key, for
+    positions 1..kmax.
 
     Each partition reduces its rows to one row per key with NumPy matrix products over
     Arrow batches, so only (keys x partitions) small rows are shuffled and summed; a key
     holding a third of all rows costs no more than any other.
     """
     key_fields = ", ".join(f"`{k}` {rows.schema[k].dataType.simpleString()}" for k in keys)
-    schema = f"{key_fields}, n long, s array<double>, c array<double>"
-    partial = rows.select(*keys, "xs").mapInArrow(_partial_moments(keys, kmax), schema)
-    n_pairs = kmax * (kmax + 1) // 2
-    return partial.groupBy(*keys).agg(
+    schema = f"{key_fields}, n long, k int, s array<double>, c array<double>"
+    return merge_moments(rows.select(*keys, "xs").mapInArrow(_partial_moments(keys, kmax), schema), keys, kmax)
+
+
+def merge_moments(moments: DataFrame, keys: list[str], kmax: int) -> DataFrame:
+    """Add up moments of different rows, such as those of two deliveries, per key."""
+    return moments.groupBy(*keys).agg(
         F.sum("n").alias("n"),
-        F.array(*[F.sum(F.element_at("s", i + 1)) for i in range(kmax)]).alias("s"),
-        F.array(*[F.sum(F.element_at("c", i + 1)) for i in range(n_pairs)]).alias("c"),
+        F.max("k").alias("k"),
+        F.array(*[F.sum(F.get("s", F.lit(i))) for i in range(kmax)]).alias("s"),
+        F.array(*[F.sum(F.get("c", F.lit(i))) for i in range(len(_pairs(kmax)))]).alias("c"),
     )
 
 
-def _invert_group(kmax: int, rank_tol: float = 1e-9):
-    pairs = _pairs(kmax)
-
-    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        out = []
-        for row in pdf.itertuples(index=False):
-            d = row._asdict()
-            n = float(d["n"])
-            pos = [i for i in range(kmax) if (int(d["mask"]) >> i) & 1]
-            k = len(pos)
-            ok = n > k and n >= 2 and k >= 1
-            mean = inv = None
-            if ok:
-                s = np.asarray(d["s"], dtype=float)
-                c = np.zeros((kmax, kmax))
-                for v, (i, j) in zip(d["c"], pairs):
-                    c[i - 1, j - 1] = c[j - 1, i - 1] = v
-                idx = np.asarray(pos)
-                m = s[idx] / n
-                cov = (c[np.ix_(idx, idx)] - n * np.outer(m, m)) / (n - 1)
-                scale = max(float(np.max(np.abs(cov))), 1e-300)
-                if np.linalg.matrix_rank(cov / scale, tol=rank_tol) < k:
-                    ok = False
-                else:
-                    try:
-                        inv = np.linalg.inv(cov)
-                        mean = m
-                    except np.linalg.LinAlgError:
-                        ok = False
-            rec = {key: d[key] for key in d if key not in ("n", "s", "c")}
-            rec["k"] = k
-            rec["ok"] = bool(ok)
-            rec["mean"] = [float(v) for v in mean] if ok else None
-            rec["inv"] = [float(v) for v in inv.reshape(-1)] if ok else None
-            out.append(rec)
-        return pd.DataFrame(out)
-
-    return fit
+def _fit(n: int, positions: list[int], s: np.ndarray, c: np.ndarray, kmax: int, rank_tol: float = 1e-9) -> tuple[list, list] | None:
+    """The mean and the inverse covariance of some positions, from their moments."""
+    k = len(positions)
+    if n <= k or n < 2 or not k:
+        return None
+    square = np.zeros((kmax, kmax))
+    square[np.triu_indices(kmax)] = c
+    square += np.triu(square, 1).T
+    mean = s[positions] / n
+    cov = (square[np.ix_(positions, positions)] - n * np.outer(mean, mean)) / (n - 1)
+    scale = max(float(np.abs(cov).max()), 1e-300)
+    if np.linalg.matrix_rank(cov / scale, tol=rank_tol) < k:
+        return None
+    return mean.tolist(), np.linalg.inv(cov).ravel().tolist()
 
 
 def fit_models(moments: DataFrame, keys: list[str], kmax: int) -> DataFrame:
     """Mean and inverse covariance per key (one small row each), fitted with NumPy on
-    executors. ``mask`` selects the positions (bit i = position i + 1). A singular
-    covariance or too few rows gives ``ok`` false: no pseudo-inverse is used."""
+    executors. If there is a column ``mask``, it selects the positions (bit i = position i + 1),
+    else the first k are used. A singular covariance or too few rows gives a null ``mean``: no
+    pseudo-inverse is used."""
+
+    def run(tables: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for table in tables:
+            out = table[[*keys, "n"]].copy()
+            masks = table["mask"] if "mask" in table else [(1 << int(k)) - 1 for k in table["k"]]
+            picked = [[i for i in range(kmax) if (int(m) >> i) & 1] for m in masks]
+            fits = [_fit(*row, kmax) or (None, None) for row in zip(table["n"], picked, table["s"], table["c"], strict=True)]
+            out["k"] = [len(p) for p in picked]
+            out["mean"], out["inv"] = [f[0] for f in fits], [f[1] for f in fits]
+            yield out
+
     key_fields = ", ".join(f"`{k}` {moments.schema[k].dataType.simpleString()}" for k in keys)
-    schema = f"{key_fields}, k int, ok boolean, mean array<double>, inv array<double>"
-    return moments.groupBy(*keys).applyInPandas(_invert_group(kmax), schema)
-
-
-def quadratic_form(xs: Column, mean: Column, inv: Column, k: Column) -> Column:
-    """(x - mean)' inv (x - mean) for the first k positions of ``xs``."""
-    d = F.zip_with(F.slice(xs, 1, k), mean, lambda a, b: a - b)
-    idx = F.sequence(F.lit(0), k * k - 1)
-    return F.aggregate(
-        idx,
-        F.lit(0.0),
-        lambda acc, t: acc
-        + F.element_at(d, (t / k).cast("int") + 1) * F.element_at(inv, t + 1) * F.element_at(d, (t % k).cast("int") + 1),
-    )
+    return moments.mapInPandas(run, f"{key_fields}, n long, k int, mean array<double>, inv array<double>")
 
 
-def _bit(b: Column) -> Column:
-    """2 to the power b, as a bigint bit mask."""
-    return F.pow(F.lit(2), b).cast("long")
+def answered_mask(xs: Column) -> Column:
+    """Bit i set when position i + 1 of ``xs`` is answered."""
+    bits = F.transform(xs, lambda x, i: F.when(x.isNotNull(), F.pow(F.lit(2), i).cast("long")).otherwise(0))
+    return F.aggregate(bits, F.lit(0).cast("long"), lambda total, bit: total + bit)
 
 
-def select_positions(xs: Column, mask: Column, kmax: int) -> Column:
-    """The values of ``xs`` at the positions set in ``mask``, in order."""
-    pos = F.filter(F.sequence(F.lit(0), F.lit(kmax - 1)), lambda b: mask.bitwiseAND(_bit(b)) != 0)
-    return F.transform(pos, lambda b: F.try_element_at(xs, b + 1))
+# ---------------------------------------------------------------- Mahalanobis
 
 
-def answered_mask(xs: Column) -> Column:
-    """Bit i set when position i + 1 of ``xs`` is answered."""
-    return F.aggregate(
-        F.sequence(F.lit(0), F.greatest(F.size(xs) - 1, F.lit(0))),
-        F.lit(0).cast("long"),
-        lambda acc, i: acc
-        + F.when(F.try_element_at(xs, i + 1).isNotNull(), _bit(i)).otherwise(0),
-    )
+def square_distances(x: np.ndarray, mean: list[float], inverse: list[float]) -> np.ndarray:
+    """(x - mean)' inverse (x - mean) for each row of ``x``."""
+    d = x - np.array(mean)
+    return ((d @ np.array(inverse).reshape(d.shape[1], -1)) * d).sum(axis=1)
 
 
-def subsets_of(mask: Column, kmax: int) -> Column:
-    """Every subset of the bits of ``mask`` (2^popcount entries)."""
-    bits = F.filter(F.sequence(F.lit(0), F.lit(kmax - 1)), lambda b: mask.bitwiseAND(_bit(b)) != 0)
-    count = _bit(F.size(bits))
-    return F.transform(
-        F.sequence(F.lit(0).cast("long"), count - 1),
-        lambda s: F.aggregate(
-            F.sequence(F.lit(0), F.greatest(F.size(bits) - 1, F.lit(0))),
-            F.lit(0).cast("long"),
-            lambda acc, i: acc
-            + F.when(
-                (F.size(bits) > 0) & (s.bitwiseAND(_bit(i)) != 0),
-                _bit(F.element_at(bits, i + 1)),
-            ).otherwise(0),
-        ),
-    )
+@dataclass
+class Steps:
+    """The steps of one group's items: answers count from ``low`` on, up to ``top`` levels above it, and
+    ``ranks`` holds for each position and level the sum of the ranks of the steps passed."""
 
+    low: float
+    top: int
+    ranks: np.ndarray
 
-# ---------------------------------------------------------------- Mahalanobis
+    def errors(self, x: np.ndarray) -> np.ndarray:
+        """Guttman errors of complete rows."""
+        levels = np.minimum(np.rint(x - self.low).astype(np.int64), self.top)
+        passed, known = levels.sum(axis=1), len(self.ranks)  # nobody passes a step of the items after these
+        return self.ranks[np.arange(known), levels[:, :known]].sum(axis=1) - passed * (passed + 1) // 2
+
+
+def score_rows(rows: DataFrame, group: str, kmax: int, models: dict[str, Row], steps: dict[str, Steps] | None = None) -> DataFrame:
+    """Add ``k``, ``d2`` and ``g`` to complete rows of the groups in ``models``.
+
+    ``d2`` is the squared distance from the group's mean, null without a fitted model; ``g`` counts
+    Guttman errors, null without ``steps``. Both are a few rows for each dataset and scale and
+    travel with the tasks, so respondents are neither shuffled nor joined.
+    """
+    steps = steps or {}
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x, names = answer_matrix(batch.column("xs"), kmax), batch.column(group).dictionary_encode()
+            codes = pc.fill_null(names.indices, -1).to_numpy(zero_copy_only=False)
+            k, d2, g = np.full(len(x), -1, np.int32), np.full(len(x), np.nan), np.full(len(x), -1, np.int64)
+            for code, name in enumerate(names.dictionary.to_pylist()):
+                if name in models:
+                    own, model = codes == code, models[name]
+                    k[own] = model["k"]
+                    if model["mean"] is not None:
+                        d2[own] = square_distances(x[own, : model["k"]], model["mean"], model["inv"])
+                    if name in steps:
+                        g[own] = steps[name].errors(x[own, : model["k"]])
+            there = pa.array(k >= 0)
+            scores = [pa.array(k), pa.array(d2, mask=np.isnan(d2)), pa.array(g, mask=g < 0)]
+            yield pa.record_batch([*batch.columns, *scores], names=[*batch.schema.names, "k", "d2", "g"]).filter(there)
+
+    new = [StructField("k", IntegerType()), StructField("d2", DoubleType()), StructField("g", LongType())]
+    return rows.mapInArrow(run, StructType([*rows.schema.fields, *new]))
+
+
+def group_models(rows: DataFrame, group: str, kmax: int) -> dict[str, Row]:
+    """The model of each group (a dataset, or a scale of one) over its complete rows."""
+    return {m[group]: m for m in fit_models(moments_by_key(rows, [group], kmax), [group], kmax).collect()}
+
+
+def distance_flag(kmax: int, p: float, ratio: float | None = None) -> Column:
+    """Whether ``d2`` is beyond the critical value for ``k`` items and, if given, ``ratio`` per item."""
+    flag = F.col("d2") > F.try_element_at(critical_map(kmax, p), F.col("k"))
+    if ratio is not None:
+        flag = flag & (F.col("d2") / F.col("k") > ratio)
+    return F.coalesce(flag, F.lit(False))
 
 
 def mahalanobis_complete(
@@ -259,112 +281,123 @@ def mahalanobis_complete(
 ) -> DataFrame:
     """Score complete rows (``xs`` of length ``k``) against their group's mean and
     sample covariance. Adds ``d2`` (null when the fit fails) and ``md_flag``."""
-    moments = moments_by_key(rows, [group], kmax)
-    moments = moments.join(
-        rows.groupBy(group).agg(F.max(F.size("xs")).alias("kk")), group
-    ).withColumn("mask", (_bit(F.col("kk")) - 1)).drop("kk")
-    models = fit_models(moments, [group, "mask"], kmax).drop("mask")
-    scored = rows.join(F.broadcast(models), group, "left")
-    raw = F.when(F.col("ok"), quadratic_form(F.col("xs"), F.col("mean"), F.col("inv"), F.col("k")))
-    d2 = F.bround(raw, round_to) if round_to is not None else raw
-    scored = scored.withColumn("d2", d2)
-    crit = F.try_element_at(critical_map(kmax, p), F.col("k"))
-    flag = F.col("d2") > crit
-    if ratio is not None:
-        flag = flag & (F.col("d2") / F.col("k") > ratio)
-    return scored.withColumn("md_flag", F.coalesce(flag, F.lit(False))).drop("mean", "inv", "ok")
+    scored = score_rows(rows, group, kmax, group_models(rows, group, kmax)).drop("g")
+    if round_to is not None:
+        scored = scored.withColumn("d2", F.bround("d2", round_to))
+    return scored.withColumn("md_flag", distance_flag(kmax, p, ratio))
+
+
+def _sum_supersets(bits: int, part: str, wanted: str):
+    """Per value of ``part``, ``bits`` bits of a pattern, the sum of ``m`` over the rows whose part holds
+    at least the same bits; for the ``wanted`` values. One addition for each bit, all values at once."""
+
+    def run(table: pa.Table) -> pa.Table:
+        values = table["m"].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(len(table), -1)
+        sums = np.zeros((1 << bits, values.shape[1]))
+        np.add.at(sums, table[part].to_numpy(), values)
+        every = np.arange(1 << bits)
+        for i in range(bits):
+            without = every[(every >> i) & 1 == 0]
+            sums[without] += sums[without | (1 << i)]
+        asked = np.array(table[wanted][0].as_py(), np.int64)
+        asked = asked[sums[asked, 0] > 0]
+        first = table.slice(0, 1).take(pa.array(np.zeros(len(asked), np.int64)))
+        first = first.set_column(first.schema.get_field_index(part), part, pa.array(asked))
+        return first.set_column(first.schema.get_field_index("m"), "m", pa.array(list(sums[asked]), pa.list_(pa.float64())))
+
+    return run
+
+
+def superset_moments(patterns: DataFrame, keys: list[str], wanted: DataFrame, kmax: int) -> DataFrame:
+    """The moments of all rows that answered at least the items of each ``wanted`` pattern.
+
+    ``patterns`` has the moments of each ``mask`` that occurs. Masks are cut into two halves; sums over
+    supersets are taken within the first half for each second half, then the other way round. A
+    group so holds at most 2**(kmax/2) rows, and a pattern never meets its many subsets.
+    """
+    bits = (kmax + 1) // 2
+    halves = {"low": F.col("mask").bitwiseAND((1 << bits) - 1), "high": F.shiftright("mask", bits)}
+    asked = wanted.groupBy(*keys).agg(*[F.collect_set(c).alias(f"{name}s") for name, c in halves.items()])
+    sums = patterns.select(*keys, *[c.alias(name) for name, c in halves.items()], F.concat(F.array(F.col("n").cast("double")), "s", "c").alias("m"))
+    sums = sums.join(asked, keys)
+    for part, other in (("low", "high"), ("high", "low")):
+        sums = sums.groupBy(*keys, other).applyInArrow(_sum_supersets(bits, part, f"{part}s"), sums.schema)
+    mask = (F.shiftleft("high", bits) + F.col("low")).alias("mask")
+    sums = sums.select(*keys, mask, F.element_at("m", 1).cast("long").alias("n"), F.slice("m", 2, kmax).alias("s"), F.slice("m", kmax + 2, len(_pairs(kmax))).alias("c"))
+    return sums.join(wanted, [*keys, "mask"], "left_semi")
+
+
+def _score_pattern(kmax: int):
+    """Score rows that answered the same items with the model of these items."""
+
+    def run(rows: pa.Table, models: pa.Table) -> pa.Table:
+        d2 = np.full(len(rows), np.nan)
+        if len(rows) and len(models) and models["mean"][0].is_valid:
+            answered = [i for i in range(kmax) if (rows["mask"][0].as_py() >> i) & 1]
+            x = answer_matrix(rows["xs"].combine_chunks(), kmax)[:, answered]
+            d2 = square_distances(x, models["mean"][0].as_py(), models["inv"][0].as_py())
+        return rows.append_column("d2", pa.array(d2, pa.float64(), mask=np.isnan(d2)))
+
+    return run
 
 
 def mahalanobis_partial(rows: DataFrame, group: str, kmax: int, p: float, min_share: float = 0.5) -> DataFrame:
-    """Score rows answering at least ``min_share`` of the items on the items each
-    answered.
-
-    For a row answering the set M, the comparison rows are all rows answering every item
-    of M. Their moments are the sums, over missing-sets Z inside the complement of M, of
-    the moments of rows whose missing set is exactly Z. Because M covers at least half
-    the items, the complement has at most k/2 items, so each target pattern expands to
-    at most 2^(k/2) lookups: an equi-join on (group, missing-set), never a pairing of
-    rows or of patterns. One model is fitted per (group, M).
+    """Score rows answering at least ``min_share`` of the items on the items each answered.
+
+    For a row answering the set M, the comparison rows are all rows answering every item of M. One
+    model is fitted per group and M, from the summed moments of the patterns that hold M. Rows are
+    grouped by pattern for scoring; a pattern of many rows is split between tasks.
     """
+    keys = [group, "kk", "mask"]
     rows = rows.withColumn("kk", F.size("xs")).withColumn("mask", answered_mask(F.col("xs")))
-    rows = rows.withColumn("full", _bit(F.col("kk")) - 1)
-    rows = rows.withColumn("zmask", F.col("full") - F.col("mask"))
-    by_z = moments_by_key(rows, [group, "zmask"], kmax)
-    eligible = F.bit_count(F.col("mask")) >= F.col("kk") * F.lit(min_share)
-    targets = rows.filter(eligible & (F.col("kk") > 0)).select(group, "mask", "full").distinct()
-    expanded = targets.select(
-        group, "mask", F.explode(subsets_of(F.col("full") - F.col("mask"), kmax)).alias("zmask")
-    )
-    joined = expanded.join(by_z, [group, "zmask"], "inner")
-    n_pairs = len(_pairs(kmax))
-    summed = joined.groupBy(group, "mask").agg(
-        F.sum("n").alias("n"),
-        *[F.sum(F.element_at("s", i + 1)).alias(f"ss{i}") for i in range(kmax)],
-        *[F.sum(F.element_at("c", i + 1)).alias(f"cc{i}") for i in range(n_pairs)],
-    ).select(
-        group,
-        "mask",
-        "n",
-        F.array(*[F.col(f"ss{i}") for i in range(kmax)]).alias("s"),
-        F.array(*[F.col(f"cc{i}") for i in range(n_pairs)]).alias("c"),
-    )
-    models = fit_models(summed, [group, "mask"], kmax)
-    scored = rows.filter(eligible & (F.col("kk") > 0)).join(models, [group, "mask"], "left")
-    sub = select_positions(F.col("xs"), F.col("mask"), kmax)
-    d2 = F.when(F.col("ok"), quadratic_form(sub, F.col("mean"), F.col("inv"), F.col("k")))
-    crit = F.try_element_at(critical_map(kmax, p), F.col("k"))
-    return (
-        scored.withColumn("d2", d2)
-        .withColumn("md_flag", F.coalesce(F.col("d2") > crit, F.lit(False)))
-        .withColumn("n_items", F.bit_count(F.col("mask")).cast("int"))
-        .drop("mean", "inv", "ok", "full", "zmask")
-    )
+    patterns = moments_by_key(rows, keys, kmax).withColumn("pieces", F.ceil(F.col("n") / CHUNK))
+    patterns = written(patterns, new_run_dir(rows.sparkSession, "answer_patterns"))
+    enough = (F.bit_count("mask") >= F.col("kk") * F.lit(min_share)) & (F.col("kk") > 0)
+    wanted = patterns.filter(enough).select(*keys, "pieces")
+    models = fit_models(superset_moments(patterns, keys[:2], wanted, kmax), keys, kmax).join(wanted, keys)
+    models = models.select(*keys, "mean", "inv", F.explode(F.sequence(F.lit(0).cast("long"), F.col("pieces") - 1)).alias("piece"))
+    asked = rows.join(wanted, keys).withColumn("piece", F.pmod(F.xxhash64(*rows.columns), "pieces"))
+    schema = StructType([*asked.schema.fields, StructField("d2", DoubleType())])
+    scored = asked.groupBy(*keys, "piece").cogroup(models.groupBy(*keys, "piece")).applyInArrow(_score_pattern(kmax), schema)
+    scored = scored.withColumn("k", F.bit_count("mask").cast("int")).withColumn("md_flag", distance_flag(kmax, p))
+    return scored.withColumn("n_items", F.col("k")).drop("piece", "pieces")
 
 
 # ---------------------------------------------------------------- Guttman errors
 
 
-def guttman(rows: DataFrame, group: str) -> DataFrame:
-    """Polytomous Guttman errors of complete rows (``xs`` with item numbers ``ns``).
+def group_steps(rows: DataFrame, group: str) -> dict[str, Steps]:
+    """The steps of each group's items, over its complete rows (``xs`` with item numbers ``ns``).
 
     Answers are rebased on the group minimum over all complete rows and rounded; item j
     has steps "level >= c", c = 1..Ncat-1. Steps are ranked by how many rows pass them
-    (most first, ties by item number then c). With s steps passed, G is the sum of the
-    passed steps' ranks minus s(s+1)/2. Groups with Ncat < 2 give no rows.
+    (most first, ties by item number then c). Groups with Ncat < 2 have none. What is collected
+    has a row for each group, item and level.
     """
-    stats = rows.groupBy(group).agg(
-        F.min(F.array_min("xs")).alias("g_min"), F.max(F.array_max("xs")).alias("g_max")
-    )
-    stats = stats.withColumn("ncat", F.floor(F.col("g_max") - F.col("g_min") + 1).cast("int")).filter(
-        F.col("ncat") >= 2
-    )
+    stats = rows.groupBy(group).agg(F.min(F.array_min("xs")).alias("low"), F.max(F.array_max("xs")).alias("high"))
+    answers = rows.select(group, F.posexplode(F.arrays_zip("ns", "xs")).alias("pos", "z"))
+    answers = answers.groupBy(group, "pos", F.col("z.ns").alias("item"), F.col("z.xs").alias("x")).agg(F.count("*").alias("n"))
     # A level above the last step (a fractional maximum) passes every step.
-    based = rows.join(F.broadcast(stats), group, "inner").withColumn(
-        "levels", F.transform("xs", lambda x: F.least(F.bround(x - F.col("g_min")).cast("int"), F.col("ncat") - 1))
-    )
-    long = based.select(group, F.posexplode(F.arrays_zip("ns", "levels")).alias("pos", "z")).select(
-        group, "pos", F.col("z.ns").alias("item"), F.col("z.levels").alias("lv")
-    )
-    level_counts = long.groupBy(group, "pos", "item", "lv").agg(F.count(F.lit(1)).alias("cnt"))
-    steps = level_counts.filter(F.col("lv") >= 1).select(
-        group, "pos", "item", "cnt", F.explode(F.sequence(F.lit(1), F.col("lv"))).alias("c")
-    ).groupBy(group, "pos", "item", "c").agg(F.sum("cnt").alias("passed"))
-    rank = F.row_number().over(Window.partitionBy(group).orderBy(F.desc("passed"), "item", "c"))
-    cum = F.sum("rank").over(Window.partitionBy(group, "pos").orderBy("c").rowsBetween(Window.unboundedPreceding, 0))
-    ranked = steps.withColumn("rank", rank).withColumn("cum", cum)
-    lookup = ranked.groupBy(group).agg(
-        F.map_from_entries(F.collect_list(F.struct((F.col("pos") * 100000 + F.col("c")).alias("key"), "cum"))).alias("cum_map")
-    )
-    scored = based.join(F.broadcast(lookup), group, "left")
-    idx = F.sequence(F.lit(0), F.size("levels") - 1)
-    total = F.aggregate(
-        idx,
-        F.lit(0).cast("long"),
-        lambda acc, i: acc
-        + F.coalesce(
-            F.try_element_at(F.col("cum_map"), (i * 100000 + F.element_at(F.col("levels"), i + 1)).cast("int")),
-            F.lit(0),
-        ).cast("long"),
-    )
-    s = F.aggregate(F.col("levels"), F.lit(0).cast("long"), lambda acc, v: acc + v.cast("long"))
-    return scored.withColumn("g", (total - s * (s + 1) / 2).cast("long")).drop("cum_map", "g_min", "g_max", "ncat")
+    top = F.floor(F.col("high") - F.col("low")).cast("int")
+    answers = answers.join(stats, group).withColumn("top", top).filter("top >= 1")
+    answers = answers.withColumn("level", F.least(F.bround(F.col("x") - F.col("low")).cast("int"), "top"))
+    passed = answers.filter("level >= 1").withColumn("c", F.explode(F.sequence(F.lit(1), "level")))
+    passed = passed.groupBy(group, "low", "top", "pos", "item", "c").agg(F.sum("n").alias("n"))
+    rank = F.row_number().over(Window.partitionBy(group).orderBy(F.desc("n"), "item", "c"))
+    found: dict[str, Steps] = {}
+    for r in passed.withColumn("rank", rank).orderBy(group, "pos", "c").collect():
+        steps = found.setdefault(r[group], Steps(r.low, r.top, np.zeros((0, r.top + 1), np.int64)))
+        if r.pos >= len(steps.ranks):
+            steps.ranks = np.vstack([steps.ranks, np.zeros((r.pos + 1 - len(steps.ranks), r.top + 1), np.int64)])
+        steps.ranks[r.pos, r.c :] += r["rank"]
+    return found
+
+
+def guttman(rows: DataFrame, group: str) -> DataFrame:
+    """Polytomous Guttman errors ``g`` of complete rows: the pairs of steps where the one that more
+    rows pass is failed and the other passed (see :func:`group_steps`). With s steps passed, G is
+    the sum of their ranks minus s(s+1)/2. Groups whose answers are all equal give no rows."""
+    steps = group_steps(rows, group)
+    sizes = rows.filter(F.col(group).isin(*steps)).groupBy(group).agg(F.max(F.size("xs")).alias("k")).collect()
+    models = {r[group]: Row(k=r.k, mean=None) for r in sizes}
+    return score_rows(rows, group, max([r.k for r in sizes], default=1), models, steps).drop("d2", "k")

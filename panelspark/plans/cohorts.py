@@ -11,6 +11,7 @@ import os
 import time
 import warnings
 from dataclasses import dataclass
+from itertools import groupby
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
@@ -176,12 +177,6 @@ def member_answers(t: Tables, members: DataFrame) -> DataFrame:
     return members.select(*MEMBER).join(current, SUBMISSION).withColumn("x", answer_number("value", "value_label"))
 
 
-def _applies(rule: Row) -> Column:
-    """Whether a rule covers the row's dataset."""
-    only = F.lit(True) if rule.only_datasets is None else F.col("dataset").isin(*rule.only_datasets)
-    return only & ~F.col("dataset").isin(*(rule.except_datasets or []))
-
-
 def scale_items(answers: DataFrame, patterns: list[str]) -> DataFrame:
     """Per dataset, the items that some member answered, with the number of each pattern they match."""
     hits = [F.when(F.col("item").rlike(f"^(?:{p})$"), F.lit(i)) for i, p in enumerate(patterns)]
@@ -190,28 +185,18 @@ def scale_items(answers: DataFrame, patterns: list[str]) -> DataFrame:
 
 
 def scale_answers(answers: DataFrame, items: DataFrame) -> DataFrame:
-    """Per member, a map from scale to its answers: how many were ``given``, their numbers ``xs`` in
-    item order with the item numbers ``ns``, and the greatest stored value as ``control``."""
+    """One record for each member and scale that it was asked: how many answers were ``given``, their
+    numbers ``xs`` in item order with the item numbers ``ns``, the greatest stored value as ``control``,
+    and the ``size`` of the scale in the dataset."""
     n = F.regexp_extract("item", "([0-9]+)$", 1).try_cast("int")
+    sizes = items.groupBy("dataset", "scale").agg(F.count("*").cast("int").alias("size"))
     rows = answers.join(items, ["dataset", "item"]).repartition("sub_id")
     scales = rows.groupBy(*MEMBER, "scale").agg(
         F.count_if(A.answered()).alias("given"),
         F.array_sort(F.collect_list(F.when(F.col("x").isNotNull(), F.struct(n.alias("n"), "item", "x")))).alias("of"),
         F.max("value").alias("control"),
     )
-    answer = F.struct("given", F.col("of.x").alias("xs"), F.col("of.n").alias("ns"), "control")
-    return scales.groupBy(*MEMBER).agg(F.map_from_entries(F.collect_list(F.struct("scale", answer))).alias("scales"))
-
-
-def _scale(k: int) -> tuple[Column, Column, Column]:
-    """A member's answers to scale ``k``, their numbers, and the scale's size in the dataset."""
-    answer = F.try_element_at("scales", F.lit(k))
-    return answer, answer["xs"], F.coalesce(F.try_element_at("sizes", F.lit(k)), F.lit(0))
-
-
-def _complete(k: int) -> Column:
-    _, xs, size = _scale(k)
-    return (size >= 2) & (F.size(xs) == size)
+    return scales.join(sizes, ["dataset", "scale"]).select(*MEMBER, "scale", "size", "given", F.col("of.x").alias("xs"), F.col("of.n").alias("ns"), "control")
 
 
 def _alternates(xs: Column) -> Column:
@@ -221,33 +206,65 @@ def _alternates(xs: Column) -> Column:
     return (F.abs(first - second) == 1) & F.forall(turns, lambda ok: ok)
 
 
-def _fails_alone(rule: Row, scales: list[int]) -> Column:
-    """Whether a member fails a rule that looks at nobody else."""
-    if rule.kind == "speed":
-        return F.coalesce(F.col("seconds") < rule.min_seconds, F.lit(True))
-    if rule.kind == "roster":
-        return ~F.col("on_roster")
-    fails = F.lit(False)
-    for k in scales:
-        answer, xs, size = _scale(k)
-        if rule.kind == "missing":
-            fails |= (size > 0) & (F.coalesce(answer["given"], F.lit(0)) == 0)
-        elif rule.kind == "constant":
-            fails |= _complete(k) & (F.array_min(xs) == F.array_max(xs))
-        elif rule.kind == "zigzag":
-            fails |= _complete(k) & _alternates(xs)
-    return fails
-
-
-def usual_controls(orders: list[int]):
+#: Per dataset, the rules about whole members. ``blocks`` and ``checks`` name the scales they look at.
+DATASET_RULES = (
+    "dataset string, speeds array<struct<rule:long, seconds:double>>, blocks array<struct<rule:long, scale:int>>, "
+    "checks array<array<int>>, roster array<long>"
+)
+#: Per dataset and scale, the first rule that drops equal answers and the first that drops zigzags.
+SCALE_RULES = "dataset string, scale int, constant long, zigzag long"
+
+
+def rules_by_dataset(spark: SparkSession, rules: list[Row], scales: dict[int, list[int]], asked: dict[str, list[int]]) -> tuple[DataFrame, DataFrame]:
+    """The configured rules as rows: what each dataset, and each scale that it ``asked``, is held
+    against. There are as many rows as datasets and scales, whatever the number of rules."""
+    whole, single = [], []
+    for dataset, own in asked.items():
+        there = [r for r in rules if covers(r, dataset)]
+        orders = {kind: [r.rule_order for r in there if r.kind == kind] for kind in ("constant", "zigzag", "missing", "roster")}
+        speeds = [(r.rule_order, r.min_seconds) for r in there if r.kind == "speed"]
+        blocks = [(o, k) for o in orders["missing"] for k in scales[o] if k in own]
+        checks = [scales[r.rule_order] if r in there else [] for r in rules if r.kind == "attention"]
+        whole.append((dataset, speeds, blocks, checks, orders["roster"]))
+        single += [(dataset, k, *[min((o for o in orders[kind] if k in scales[o]), default=None) for kind in ("constant", "zigzag")]) for k in own]
+    return spark.createDataFrame(whole, DATASET_RULES), spark.createDataFrame(single, SCALE_RULES)
+
+
+def covers(rule: Row, dataset: str) -> bool:
+    """Whether a rule applies to a dataset."""
+    return (rule.only_datasets is None or dataset in rule.only_datasets) and dataset not in (rule.except_datasets or [])
+
+
+def _failed_alone(people: DataFrame, records: DataFrame, whole: DataFrame, single: DataFrame, passed: int) -> DataFrame:
+    """Per member, ``failed``: the first rule failed among those that look at nobody else, or ``passed``;
+    and its ``controls``, the answers to the attention checks in order."""
+    xs, of = F.col("xs"), F.broadcast  # the rules have a row for each dataset and scale
+    complete = (F.col("size") >= 2) & (F.size(xs) == F.col("size"))
+    constant = F.when(complete & (F.array_min(xs) == F.array_max(xs)), F.col("constant"))
+    per = records.join(of(single), ["dataset", "scale"], "left").groupBy(*MEMBER).agg(
+        F.min(F.least(constant, F.when(complete & _alternates(xs), F.col("zigzag")))).alias("pattern"),
+        F.collect_set(F.when(F.col("given") > 0, F.col("scale"))).alias("filled"),
+        F.map_from_entries(F.collect_list(F.struct("scale", "control"))).alias("control"),
+    )
+    state = people.join(per, MEMBER, "left").join(of(whole), "dataset")
+    filled = F.coalesce("filled", F.array().cast("array<int>"))
+    fast = F.filter("speeds", lambda r: F.coalesce(F.col("seconds") < r["seconds"], F.lit(True)))
+    empty = F.filter("blocks", lambda r: ~F.array_contains(filled, r["scale"]))
+    found = [F.col("pattern"), F.array_min(fast["rule"]), F.array_min(empty["rule"]), F.when(~F.col("on_roster"), F.array_min("roster"))]
+    controls = F.transform("checks", lambda scales: F.array_max(F.transform(scales, lambda k: F.try_element_at("control", k))))
+    return state.select(*MEMBER, F.least(F.lit(passed), *found).cast("long").alias("failed"), controls.alias("controls"))
+
+
+def usual_controls(checks: list[tuple[int, int]]):
     """The most frequent answer to each attention check, from a dataset's counts of answer patterns.
 
-    Checks run in order: who fails one is not counted for the next. Ties go to the smallest answer.
+    ``checks`` holds the place of each check among the controls, and its rule. They run in order: who
+    fails one is not counted for the next. Ties go to the smallest answer.
     """
 
     def find(counts: pd.DataFrame) -> pd.DataFrame:
         dataset, usual = counts["dataset"].iloc[0], []
-        for k, order in enumerate(orders):
+        for k, order in checks:
             answer = counts["controls"].map(lambda c, k=k: c[k]).astype(float)
             there = counts[(counts["failed"] > order) & answer.notna()]
             sums = there["n"].groupby(answer[there.index]).sum()
@@ -259,15 +276,23 @@ def usual_controls(orders: list[int]):
     return find
 
 
-def _atypical(state: DataFrame, rule: Row, scales: list[int]) -> DataFrame:
+def _failed_checks(state: DataFrame, checks: list[tuple[int, int]], path: str) -> DataFrame:
+    """Update ``failed`` by attention checks that follow each other."""
+    counts = state.groupBy("dataset", "failed", "controls").agg(F.count("*").alias("n"))
+    usual = counts.groupBy("dataset").applyInPandas(usual_controls(checks), "dataset string, usual array<double>")
+    state = state.join(written(usual, path), "dataset", "left")
+    listed = F.array(*[F.struct(F.lit(k).alias("at"), F.lit(order).alias("rule")) for k, order in checks])
+    wrong = F.filter(listed, lambda c, i: F.get("controls", c["at"]) != F.get("usual", i))
+    return state.withColumn("failed", F.least("failed", F.array_min(wrong["rule"]))).drop("usual")
+
+
+def _atypical(state: DataFrame, records: DataFrame, rule: Row, scales: list[int]) -> DataFrame:
     """Members still there whose answer patterns are atypical on several scales."""
-    rows = [
-        F.when(_complete(k), F.struct(F.lit(str(k)).alias("scale"), _scale(k)[1].alias("xs"), _scale(k)[0]["ns"].alias("ns")))
-        for k in scales
-    ]
-    there = state.filter(_applies(rule) & (F.col("failed") > rule.rule_order))
-    rows = there.select("dataset", F.struct(*SUBMISSION).alias("sub_id"), F.explode(F.array_compact(F.array(*rows))).alias("r"))
-    rows = reliable_checkpoint(rows.select("dataset", "sub_id", "r.*", F.concat_ws("|", "dataset", "r.scale").alias("grp")))
+    only = F.lit(True) if rule.only_datasets is None else F.col("dataset").isin(*rule.only_datasets)
+    there = state.filter(only & ~F.col("dataset").isin(*(rule.except_datasets or [])) & (F.col("failed") > rule.rule_order))
+    rows = records.filter(F.col("scale").isin(*scales) & (F.col("size") >= 2) & (F.size("xs") == F.col("size")))
+    rows = rows.join(there.select(*MEMBER), MEMBER).select("dataset", F.struct(*SUBMISSION).alias("sub_id"), F.col("scale").cast("string").alias("scale"), "xs", "ns")
+    rows = reliable_checkpoint(rows.withColumn("grp", F.concat_ws("|", "dataset", "scale")))
     by_share = rule.kind == "atypical_ratio"
     flags = scale_flags(rows, ratio=4.0 if by_share else None)
     flags = flags.groupBy("dataset", "sub_id").agg(F.count_if(F.col("md_flag") | F.col("g_flag")).alias("hits"), F.count("*").alias("usable"))
@@ -278,40 +303,37 @@ def _atypical(state: DataFrame, rule: Row, scales: list[int]) -> DataFrame:
 def screen_members(t: Tables, members: DataFrame, answers: DataFrame, rules: list[Row], out: str) -> DataFrame:
     """``failed_rule``, the first rule that each member of a dataset fails, or null.
 
-    Most rules look at one member alone and are settled in one pass. The attention checks compare
-    members with the usual answer among those still there, found on a table of answer counts; the
-    votes on atypical patterns are fitted on those still there too. ``out`` takes the small tables.
+    Most rules look at one member alone and are settled in one pass, in which rules are rows and not
+    expressions, so that the plan does not grow with them. The others are fitted on the members who
+    are still there, in rule order: attention checks, which follow each other, on one small table of
+    answer counts, and each vote on atypical patterns by itself. ``out`` takes what is read again.
     """
     patterns = sorted({p for r in rules for p in r["items"] or []})
     scales = {r.rule_order: [patterns.index(p) for p in r["items"] or []] for r in rules}
     items = written(scale_items(answers, patterns), os.path.join(out, "scale_items"))
-    sizes = items.groupBy("dataset", "scale").agg(F.count("*").cast("int").alias("size"))
-    sizes = sizes.groupBy("dataset").agg(F.map_from_entries(F.collect_list(F.struct("scale", "size"))).alias("sizes"))
+    records = written(scale_answers(answers, items), os.path.join(out, "scale_answers"))
+    asked = {r.dataset: [] for r in members.select("dataset").distinct().collect()}  # datasets are few
+    for r in items.select("dataset", "scale").distinct().collect():
+        asked.setdefault(r.dataset, []).append(r.scale)
+    whole, single = rules_by_dataset(t.spark, rules, scales, asked)
 
     m = with_export_info(members, t.exports, ["submission_year"])
     age = free_text_age("age_text", "submission_year").cast("string")
     m = m.select(*MEMBER, duration_seconds("startdate", "submitdate").alias("seconds"), linkage_key(*map(F.col, ("id_code_1", "id_code_2", "id_code_3")), age).alias("match_key"))
     found = m.filter("match_key is not null").join(roster_keys(t.roster), "match_key", "left_semi")
-    state = m.drop("match_key").join(found.select(*MEMBER, F.lit(True).alias("on_roster")), MEMBER, "left").fillna(False, ["on_roster"])
-    state = state.join(scale_answers(answers, items), MEMBER, "left").join(sizes, "dataset", "left")
-
+    people = m.drop("match_key").join(found.select(*MEMBER, F.lit(True).alias("on_roster")), MEMBER, "left").fillna(False, ["on_roster"])
     passed = 1 + max([r.rule_order for r in rules], default=0)
-    checks = [r for r in rules if r.kind == "attention"]
-    alone = [F.when(_applies(r) & _fails_alone(r, scales[r.rule_order]), F.lit(r.rule_order)) for r in rules]
-    controls = [F.when(_applies(r), F.greatest(F.lit(None), F.lit(None), *[_scale(k)[0]["control"] for k in scales[r.rule_order]])) for r in checks]
-    state = reliable_checkpoint(
-        state.select(*MEMBER, "scales", "sizes", F.array_min(F.array(*alone, F.lit(passed))).alias("failed"), F.array(*controls).cast("array<double>").alias("controls"))
-    )
-    if checks:
-        orders = [r.rule_order for r in checks]
-        counts = state.groupBy("dataset", "failed", "controls").agg(F.count("*").alias("n"))
-        usual = counts.groupBy("dataset").applyInPandas(usual_controls(orders), "dataset string, usual array<double>")
-        state = state.join(written(usual, os.path.join(out, "usual_controls")), "dataset", "left")
-        failed = [F.when(F.get("controls", F.lit(k)) != F.get("usual", F.lit(k)), F.lit(o)) for k, o in enumerate(orders)]
-        state = state.withColumn("failed", F.array_min(F.array("failed", *failed)))
-    for rule in rules:
-        if rule.kind in ("atypical_count", "atypical_ratio") and rule["items"]:
-            state = state.join(_atypical(state, rule, scales[rule.rule_order]), MEMBER, "left")
+    state = reliable_checkpoint(_failed_alone(people, records, whole, single, passed))
+
+    places = {r.rule_order: k for k, r in enumerate(r for r in rules if r.kind == "attention")}
+    fitted = [r for r in sorted(rules, key=lambda r: r.rule_order) if r.kind in ("attention", "atypical_count", "atypical_ratio")]
+    for checks, run in groupby(fitted, key=lambda r: r.kind == "attention"):
+        run = list(run)
+        if checks:
+            state = _failed_checks(state, [(places[r.rule_order], r.rule_order) for r in run], os.path.join(out, f"usual_controls-{run[0].rule_order}"))
+            continue
+        for rule in run:
+            state = state.join(_atypical(state, records, rule, scales[rule.rule_order]), MEMBER, "left")
             state = reliable_checkpoint(state.withColumn("failed", F.least("failed", "atypical")).drop("atypical"))
     return state.select(*MEMBER, F.when(F.col("failed") < passed, F.col("failed")).cast("long").alias("failed_rule"))
 

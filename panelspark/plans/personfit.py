@@ -18,7 +18,16 @@ from panelspark import config as C
 from panelspark.config import Scale
 from panelspark.functions.text import answer_number
 from panelspark.operators import answers as A
-from panelspark.operators.personfit import guttman, mahalanobis_complete, mahalanobis_partial, standardize
+from panelspark.operators.personfit import (
+    distance_flag,
+    group_models,
+    group_steps,
+    guttman,
+    mahalanobis_complete,
+    mahalanobis_partial,
+    score_rows,
+    standardize,
+)
 from panelspark.operators.profiles import scale_profiles
 from panelspark.operators.screens import complete
 from panelspark.sources.tables import Tables, reliable_checkpoint
@@ -73,22 +82,14 @@ def scale_flags(
     rows: DataFrame, p: float = 0.001, ratio: float | None = None, g_threshold: float = 2.0
 ) -> DataFrame:
     """The flags of :func:`all_scale_fits` for stacked complete rows. The longest row sets the size
-    of the models, so no item is left out."""
+    of the models, so no item is left out. Both statistics are scored in one pass over the rows."""
     kmax = rows.agg(F.max(F.size("xs"))).first()[0] or 2
-    elig = (
-        rows.groupBy("grp")
-        .agg(F.count(F.lit(1)).alias("n_complete"), F.max(F.size("xs")).alias("k"))
-        .filter((F.col("n_complete") >= 2) & (F.col("k") >= 2))
-        .select("grp")
+    models = {name: m for name, m in group_models(rows, "grp", kmax).items() if m["n"] >= 2 and m["k"] >= 2}
+    scored = score_rows(rows, "grp", kmax, models, group_steps(rows, "grp"))
+    scored = standardize(scored.withColumn("d2", F.bround("d2", 3)), "grp", "g", g_threshold)
+    return scored.select(
+        "sub_id", "grp", "dataset", "scale", "d2", distance_flag(kmax, p, ratio).alias("md_flag"), "g", "z", F.col("flagged").alias("g_flag")
     )
-    rows = rows.join(F.broadcast(elig), "grp", "left_semi")
-    md = mahalanobis_complete(rows, "grp", kmax, p, ratio).select(
-        "sub_id", "grp", "dataset", "scale", "d2", "md_flag"
-    )
-    g = standardize(guttman(rows, "grp"), "grp", "g", g_threshold).select(
-        "sub_id", "grp", "g", "z", F.col("flagged").alias("g_flag")
-    )
-    return md.join(g, ["sub_id", "grp"], "left").withColumn("g_flag", F.coalesce("g_flag", F.lit(False)))
 
 
 def _respondents(prof: DataFrame) -> DataFrame:
@@ -118,29 +119,24 @@ def share_vote(flags, applicable, threshold: float):
 
 
 def mahalanobis_scores(spark: SparkSession, root: str, p: float = 0.001) -> DataFrame:
-    t = Tables(spark, root)
-    prof = profiles(t, [C.FTOS], persist=False)
-    rows = complete_rows(prof, C.FTOS)
+    prof = profiles(Tables(spark, root), [C.FTOS], persist=False)
+    rows = reliable_checkpoint(complete_rows(prof, C.FTOS))  # read once to fit and once to score
     return mahalanobis_complete(rows, "dataset", C.FTOS.max_item, p).select(
         "sub_id", "dataset", "d2", F.col("md_flag").alias("flagged")
     )
 
 
 def mahalanobis_partial_scores(spark: SparkSession, root: str, p: float = 0.001) -> DataFrame:
-    t = Tables(spark, root)
-    prof = profiles(t, [C.FTOS], persist=False)
-    rows = prof.filter(F.col("p_FTOS.k") > 0).select(
-        "sub_id", F.col("export_name").alias("dataset"), F.col("p_FTOS.xs").alias("xs")
-    )
+    prof = profiles(Tables(spark, root), [C.FTOS], persist=False).filter(F.col("p_FTOS.k") > 0)
+    rows = reliable_checkpoint(prof.select("sub_id", F.col("export_name").alias("dataset"), F.col("p_FTOS.xs").alias("xs")))
     return mahalanobis_partial(rows, "dataset", C.FTOS.max_item, p).select(
         "sub_id", "dataset", "n_items", "d2", F.col("md_flag").alias("flagged")
     )
 
 
 def guttman_scores(spark: SparkSession, root: str, threshold: float = 2.0) -> DataFrame:
-    t = Tables(spark, root)
-    prof = profiles(t, [C.FTOS], persist=False)
-    g = guttman(complete_rows(prof, C.FTOS), "dataset")
+    prof = profiles(Tables(spark, root), [C.FTOS], persist=False)
+    g = guttman(reliable_checkpoint(complete_rows(prof, C.FTOS)), "dataset")
     return standardize(g, "dataset", "g", threshold).select("sub_id", "dataset", "g", "z", "flagged")
 
 

@@ -54,6 +54,7 @@ def flagged(spark, tmp_path_factory):
     members = spark.createDataFrame(people, columns)
     members = members.selectExpr("*", "timestamp_seconds(start) AS startdate", "timestamp_seconds(seconds) AS submitdate")
     tables = SimpleNamespace(
+        spark=spark,
         exports=spark.createDataFrame([("E", 2024)], "export_name string, submission_year int"),
         roster=spark.createDataFrame([("K", "B", "C", "30.0")], "id_code_1 string, id_code_2 string, id_code_3 string, age string"),
     )
@@ -81,3 +82,30 @@ def test_long_scales_keep_all_items(spark):
     answers = answers.withColumn("value_label", F.lit(None).cast("string"))
     found = scale_profiles(answers, [C.LPS, C.MLQ], F.col("value")).first()
     assert (found.p_LPS.k, found.p_MLQ.k) == (26, 11)
+
+
+def test_vote_before_a_check(spark, tmp_path):
+    """A vote on atypical patterns that comes first takes its members out of the check's usual answer."""
+    rules = [
+        (1, "atypical_count", "vote", ["S_[0-9]+", "U_[0-9]+"], None, None, None),
+        (2, "attention", "check", ["S_x"], None, None, None),
+        (3, "atypical_count", "no such scale", ["V_[0-9]+"], None, None, None),
+    ]
+    answers, people = [], range(40)
+    for i in people:  # the last four answer against the trend of all others
+        against = i >= 36
+        given = [1, 2, 6, 7] if against else [7 - i % 2, 6 - i % 3 // 2, 2 - i % 5 // 4, 1 + i % 7 // 6]
+        given = {f"{scale}_{n}": x for scale in "SU" for n, x in enumerate(given, 1)}
+        # Without the vote 5 and 7 would tie, and the smaller answer would count as the usual one.
+        given["S_x"] = 5 if against or i < 16 else 7
+        answers += [("A", False, i, "E", item, float(x), None, float(x)) for item, x in given.items()]
+    members = spark.createDataFrame([("A", False, i, "E", "30", "a", "b", "c") for i in people], "dataset string, late boolean, sub_id long, export_name string, age_text string, id_code_1 string, id_code_2 string, id_code_3 string")
+    members = members.selectExpr("*", "timestamp_seconds(0) AS startdate", "timestamp_seconds(900) AS submitdate")
+    tables = SimpleNamespace(
+        spark=spark,
+        exports=spark.createDataFrame([("E", 2024)], "export_name string, submission_year int"),
+        roster=spark.createDataFrame([], "id_code_1 string, id_code_2 string, id_code_3 string, age string"),
+    )
+    answers = spark.createDataFrame(answers, "dataset string, late boolean, sub_id long, export_name string, item string, value double, value_label string, x double")
+    got = screen_members(tables, members, answers, spark.createDataFrame(rules, RULE).collect(), str(tmp_path / "out"))
+    assert {r.sub_id: r.failed_rule for r in got.collect()} == {i: 1 if i >= 36 else 2 if i < 16 else None for i in people}

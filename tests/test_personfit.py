@@ -6,7 +6,12 @@ import itertools
 import numpy as np
 import pytest
 
+from pyspark.sql import functions as F
+
+from panelspark.config import Scale
+from panelspark.operators import personfit
 from panelspark.operators.personfit import chi2_critical, guttman, mahalanobis_complete, mahalanobis_partial, standardize
+from panelspark.plans import personfit as plans
 
 ROWS = [(2, 1, 0), (2, 2, 1), (1, 1, 0), (2, 0, 0), (1, 0, 0), (0, 1, 2), (2, 2, 0)]
 G = [0, 0, 0, 1, 0, 7, 0]
@@ -86,3 +91,75 @@ def test_partial_rows_use_rows_answering_their_items(spark):
     sub = full[1:]
     d = sub[0] - sub.mean(axis=0)
     assert got[1]["d2"] == pytest.approx(float(d @ np.linalg.inv(np.cov(sub, rowvar=False)) @ d), rel=1e-9)
+
+
+def test_partial_scores_equal_brute_force(spark, monkeypatch):
+    """Many patterns of gaps, two datasets, and patterns split between tasks."""
+    monkeypatch.setattr(personfit, "CHUNK", 7)
+    rng = np.random.default_rng(11)
+    x = rng.integers(1, 8, size=(160, 5)).astype(float)
+    x[rng.random(x.shape) < 0.2] = np.nan
+    data = [(i, "AB"[i % 2], [None if np.isnan(v) else float(v) for v in row]) for i, row in enumerate(x)]
+    rows = spark.createDataFrame(data, "sub_id long, dataset string, xs array<double>")
+    got = {r.sub_id: r for r in mahalanobis_partial(rows, "dataset", 6, 0.001).collect()}
+    there = ~np.isnan(x)
+    for i in range(len(x)):
+        own = there[i]
+        if own.sum() < 2.5:
+            assert i not in got
+            continue
+        others = x[i % 2 :: 2][there[i % 2 :: 2][:, own].all(axis=1)][:, own]
+        expected = None
+        if len(others) > own.sum():
+            d = x[i, own] - others.mean(axis=0)
+            expected = pytest.approx(float(d @ np.linalg.solve(np.atleast_2d(np.cov(others, rowvar=False)), d)), rel=1e-8)
+        assert got[i].d2 == expected and got[i].n_items == own.sum()
+
+
+def test_moments_of_two_deliveries_add_up(spark):
+    rows = _frame(spark, ROWS)
+    parts = [personfit.moments_by_key(rows.filter(c), ["dataset"], 3) for c in ("sub_id < 3", "sub_id >= 3")]
+    merged = personfit.merge_moments(parts[0].union(parts[1]), ["dataset"], 3)
+    assert merged.collect() == personfit.moments_by_key(rows, ["dataset"], 3).collect()
+
+
+@pytest.fixture(scope="module")
+def votes(spark):
+    """Answers made up for three scales; the last respondent answers all of them against the trend."""
+    rng = np.random.default_rng(4)
+    scales = [Scale(name, f"^{name}_([0-9]+)$", 4) for name in ("FTOS", "LPS", "MLQ")]
+    people = []
+    for i in range(80):
+        easy = [[6, 5, 3, 2], [2, 3, 5, 6]][i == 79]
+        answers = [[float(np.clip(v + rng.integers(-1, 2), 1, 7)) for v in easy] for _ in scales]
+        people.append((i, "D", *[(4, [1, 2, 3, 4], xs, 4) if i or s else (4, [1, 2, 3, 4], [None] * 4, 0) for s, xs in enumerate(answers)]))
+    profile = "struct<k:int,ns:array<int>,xs:array<double>,n_answered:int>"
+    return spark.createDataFrame(people, "sub_id long, export_name string, " + ", ".join(f"p_{s.name} {profile}" for s in scales)), scales
+
+
+def test_votes_across_scales(votes, monkeypatch):
+    prof, scales = votes
+    monkeypatch.setattr(plans, "profiles", lambda *_: prof)
+    monkeypatch.setattr(plans, "Tables", lambda *_: None)
+    flags = plans.all_scale_fits(prof, scales).toPandas()
+    assert len(flags) == 239  # one respondent skipped one scale
+    for job, flag, dropped in (
+        (plans.filter_mahalanobis, flags.md_flag, lambda hits, n: hits / n > 0.5),
+        (plans.filter_guttman, flags.g_flag, lambda hits, n: hits / n > 0.5),
+        (plans.filter_atypical_count, flags.md_flag | flags.g_flag, lambda hits, n: hits >= 2),
+    ):
+        hits = flag.groupby(flags.sub_id).agg(["sum", "count"])
+        got = job(None, None).toPandas().set_index("sub_id").sort_index()
+        assert (got.dropped == dropped(hits["sum"], hits["count"])).all()
+    assert got.dropped[79] and got.dropped.sum() < 10
+    strict = plans.all_scale_fits(prof, scales, ratio=4.0).toPandas()
+    hits = (strict.md_flag | strict.g_flag).groupby(strict.sub_id).agg(["sum", "count"])
+    got = plans.filter_atypical_ratio(None, None).toPandas().set_index("sub_id").sort_index()
+    assert (got.dropped == (hits["sum"] / hits["count"] > 0.5) & (hits["sum"] >= 2)).all() and (got.usable == hits["count"]).all()
+
+
+def test_steps_that_nobody_passes(spark):
+    """The last item is always answered lowest, so it has no steps."""
+    levels = np.array([[0, 2, 0], [1, 0, 0], [2, 1, 0], [2, 2, 0]])
+    g = guttman(_frame(spark, levels.tolist()).withColumn("sub_id", F.struct("sub_id")), "dataset")
+    assert [r["g"] for r in g.orderBy("sub_id").collect()] == _brute_force_guttman(levels)
