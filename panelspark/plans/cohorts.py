@@ -355,11 +355,12 @@ def rule_counts(flagged: DataFrame, rules: list[Row]) -> DataFrame:
 @dataclass
 class Cleaned:
     """The members of the country datasets with their respondent columns, their current answers,
-    and ``flagged``, the first rule that each member failed."""
+    ``flagged``, the first rule that each member failed, and the ``summary`` of the run by dataset."""
 
     members: DataFrame
     answers: DataFrame
     flagged: DataFrame
+    summary: DataFrame
 
 
 def clean_datasets(t: Tables, out: str) -> Cleaned:
@@ -388,13 +389,14 @@ def clean_datasets(t: Tables, out: str) -> Cleaned:
     )
     share = 100 * (F.col("initial_n") - F.col("final_n")) / F.col("initial_n")
     summary = summary.withColumn("percentage_removed", share).withColumn("run_ts", F.timestamp_micros(F.lit(time.time_ns() // 1000)))
+    summary = written(summary, os.path.join(out, "summary"))
     summary.write.mode("append").parquet(os.path.join(output_root(t.spark), "cohort_summary"))
 
     named = {d for r in rules for d in [*(r.only_datasets or []), *(r.except_datasets or [])]}
     there = {r.dataset for r in counts.filter(F.col("dataset").isin(*named)).select("dataset").distinct().collect()}
     for name in sorted(named - there):
         warnings.warn(f"a screening rule names the dataset {name!r}, which is not there", stacklevel=2)
-    return Cleaned(members, answers, flagged)
+    return Cleaned(members, answers, flagged, summary)
 
 
 def clean_by_cohort(spark: SparkSession, root: str) -> DataFrame:

@@ -1,43 +1,29 @@
 """The split job: raw exports to per-country respondent datasets.
 
-Every export is standardised the same way (ids namespaced, test and unsubmitted rows
-dropped); plain exports become one dataset each, the batches of one survey are appended
-into one, and the two multi-country exports are routed into country cohorts:
-
-* the first by five cohort signals and start language, where one respondent can land in
-  two cohorts and respondents nobody claims form a residual cohort; known duplicate
-  people are dropped and manual corrections applied;
-* the second by start language (with per-language id ceilings), except English and
-  Hindi respondents, who are moved between the Indian and English cohorts by what they
-  answered.
-
-Routing is one table ``(sub_id, export_name, dataset, country, respondent_id)`` built
-from column expressions and semi/anti joins, so the answers are joined to it once, on
-``sub_id``.
+``split_exports`` routes every submission of both deliveries to its country datasets (see
+:mod:`panelspark.plans.cohorts`) and writes them under their country, each without the columns that
+nobody filled, with the answers beside them. ``standardize_source`` and ``sink_by_country`` do the same
+for exports that hold one country and need no routing.
 """
 
 from __future__ import annotations
 
 import os
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from panelspark import config as C
-from panelspark.functions.names import item_number
-from panelspark.functions.text import digits_to_long, free_text_age, is_blank, trim_ws
+from panelspark.functions.text import digits_to_long, is_blank, trim_ws
 from panelspark.operators import answers as A
 from panelspark.operators.lookups import with_export_info
 from panelspark.operators.screens import is_test_respondent, unsubmitted
-from panelspark.plans.answers import _routes, cohort_signals, label_ranks, most_complete
-from panelspark.plans.respondents import _map, null_invalid, remap, respondent_id, sequential_ids, three_valued_or
-from panelspark.sources.tables import Tables, new_run_dir
+from panelspark.plans.cohorts import SUBMISSION, member_answers, split_submissions
+from panelspark.plans.respondents import respondent_id
+from panelspark.sources.tables import Tables, new_run_dir, written
 
-ROUTE_COLUMNS = ["sub_id", "export_name", "dataset", "country", "respondent_id"]
-EXPORT_INFO = ["id_prefix", "id_offset", "filter_unsubmitted", "country_token", "submission_year"]
+EXPORT_INFO = ["id_prefix", "id_offset", "filter_unsubmitted", "country_token"]
 
 
 # ---------------------------------------------------------------- standardising
@@ -64,77 +50,43 @@ def column_manifest(df: DataFrame, dataset_col: str = "dataset", skip: Sequence[
     )
 
 
-def write_by_country(df: DataFrame, out_dir: str, keep_cols: Sequence[str] = ("country", "dataset")) -> DataFrame:
-    """Write ``df`` under ``out_dir/rows/country=<c>/dataset=<d>`` with each dataset's
-    all-null columns dropped, and the column manifest under ``out_dir/manifest``.
+def write_by_country(df: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Write ``df`` under ``out_dir/rows/country=<c>/dataset=<d>`` with each dataset's all-null columns
+    dropped; returns the rows and the column manifest, which is written too.
 
-    The input is computed once into ``out_dir/staged``, partitioned by dataset; the
-    manifest is one aggregate whose size is datasets x columns. Each dataset is then
-    written from its own staged partition (partition pruning, not a scan of everything)
-    with its own column list; the writes are independent jobs submitted concurrently.
-    Returns the staged table.
+    The input is computed once into ``out_dir/staged``, and the manifest is one aggregate over it.
+    Datasets with the same columns are written together, so the number of jobs depends on how many
+    different sets of columns there are and not on the number of datasets.
     """
-    spark = df.sparkSession
-    staged_dir = os.path.join(out_dir, "staged")
-    df.write.partitionBy("dataset").mode("overwrite").parquet(staged_dir)
-    # The schema is given so that dataset names read back as text, whatever they look like.
-    schema = StructType([f for f in df.schema.fields if f.name != "dataset"] + [df.schema["dataset"]])
-    staged = spark.read.schema(schema).parquet(staged_dir)
-    manifest = column_manifest(staged, "dataset", skip=[c for c in keep_cols if c != "dataset"])
-    manifest.write.mode("overwrite").parquet(os.path.join(out_dir, "manifest"))
-    filled = (
-        spark.read.parquet(os.path.join(out_dir, "manifest"))
-        .filter(F.col("n_values") > 0)
-        .groupBy("dataset")
-        .agg(F.collect_list("column_name").alias("cols"))
-        .collect()
-    )
-    order = [c for c in staged.columns if c not in keep_cols]
-    countries = {
-        r["dataset"]: r["country"] for r in staged.select("dataset", "country").distinct().collect()
-    }
-
-    def write_one(row) -> None:
-        ds = row["dataset"]
-        cols = [c for c in order if c in set(row["cols"])]
-        target = os.path.join(out_dir, "rows", f"country={countries[ds]}", f"dataset={ds}")
-        staged.filter(F.col("dataset") == ds).select(*[F.col(f"`{c}`") for c in cols]).write.mode(
-            "overwrite"
-        ).parquet(target)
-
-    with ThreadPoolExecutor(max_workers=8) as pool:
-        list(pool.map(write_one, filled))
-    return staged
+    staged = written(df.hint("rebalance", "dataset"), os.path.join(out_dir, "staged"), "dataset")
+    manifest = written(column_manifest(staged, skip=["country"]), os.path.join(out_dir, "manifest"))
+    filled = manifest.filter("n_values > 0").groupBy("dataset").agg(F.sort_array(F.collect_list("column_name")).alias("names"))
+    for alike in filled.groupBy("names").agg(F.collect_list("dataset").alias("datasets")).collect():
+        columns = [c for c in df.columns if c in alike.names or c in ("country", "dataset")]
+        rows = staged.filter(F.col("dataset").isin(*alike.datasets)).select(*columns)
+        rows.write.mode("append").partitionBy("country", "dataset").parquet(os.path.join(out_dir, "rows"))
+    return staged, manifest
 
 
 def standardize_source(spark: SparkSession, root: str, export: str = "IT_518863") -> DataFrame:
     """Standardise one plain export and write it under its country; returns the ids."""
-    t = Tables(spark, root)
-    r = standardized(t).filter(F.col("export_name") == export).withColumn("dataset", F.col("export_name"))
-    r = r.withColumn("country", F.col("country_token")).drop(*EXPORT_INFO)
-    out = new_run_dir(spark, "standardize_source")
-    write_by_country(r, out)
-    rows = spark.read.option("mergeSchema", "true").parquet(os.path.join(out, "rows"))
+    r = standardized(Tables(spark, root)).filter(F.col("export_name") == export)
+    r = r.withColumn("dataset", F.col("export_name")).withColumn("country", F.col("country_token")).drop(*EXPORT_INFO)
+    rows, _ = write_by_country(r, new_run_dir(spark, "standardize_source"))
     return rows.select("sub_id", "dataset", "country", "respondent_id")
 
 
 def sink_by_country(spark: SparkSession, root: str) -> DataFrame:
-    """Write every export that has a country under it, pruning all-null columns; returns
-    per dataset the rows written and the respondent columns that hold a value."""
+    """Write the standardised rows of every export that has a country under it, pruning all-null
+    columns; returns for each such export the rows and respondent columns written, also if none are."""
     t = Tables(spark, root)
-    countries = t.exports.filter(F.col("country_token").isNotNull()).select("export_name", "country_token")
-    r = t.respondents.join(F.broadcast(countries), "export_name", "inner")
-    r = r.withColumn("dataset", F.col("export_name")).withColumnRenamed("country_token", "country")
-    out = new_run_dir(spark, "sink_by_country")
-    staged = write_by_country(r.dropDuplicates(["sub_id"]).drop("export_name"), out)
-    manifest = column_manifest(
-        r.drop("country"), "dataset", skip=["sub_id", "export_name"]
-    ).filter(F.col("n_values") > 0)
-    n_cols = manifest.groupBy("dataset").agg(F.count(F.lit(1)).alias("n_columns"))
-    n_rows = staged.groupBy("dataset", "country").agg(F.countDistinct("sub_id").alias("n_rows"))
-    return n_rows.join(n_cols, "dataset", "left").select(
-        "country", "dataset", F.col("n_rows").cast("long"), F.coalesce("n_columns", F.lit(0)).cast("long").alias("n_columns")
-    )
+    own = [c for c in t.respondents.columns if c != "export_name"]
+    r = standardized(t).filter("country_token is not null").select(*own, F.col("country_token").alias("country"), F.col("export_name").alias("dataset"))
+    rows, manifest = write_by_country(r, new_run_dir(spark, "sink_by_country"))
+    rows = rows.groupBy("dataset").agg(F.count("*").alias("n_rows"))
+    columns = manifest.filter("n_values > 0 and column_name != 'sub_id'").groupBy("dataset").agg(F.count("*").alias("n_columns"))
+    listed = t.exports.filter("country_token is not null").select(F.col("country_token").alias("country"), F.col("export_name").alias("dataset"))
+    return listed.join(rows, "dataset", "left").join(columns, "dataset", "left").fillna(0).select("country", "dataset", "n_rows", "n_columns")
 
 
 # ---------------------------------------------------------------- routing
@@ -210,175 +162,16 @@ def reassign_by_evidence(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _cohort_route(df: DataFrame, cohort: Column, survey: str) -> DataFrame:
-    dataset = F.concat(cohort, F.lit("_" + survey))
-    return df.withColumn("dataset", dataset).withColumn("country", F.substring_index(cohort, "_", 1)).withColumn(
-        "respondent_id", F.concat(dataset, F.lit("_"), trim_ws("raw_id"))
-    )
-
-
-def intl_routes(t: Tables, std: DataFrame) -> DataFrame:
-    """Cohorts of the first multi-country export (the English cohort has no output)."""
-    survey = C.MULTI_COUNTRY_SURVEY[C.INTL_EXPORT]
-    sig = _routes(cohort_signals(t))
-    cohorts = F.when(F.size("routes") > 0, F.col("routes")).otherwise(F.array(F.lit(C.RESIDUAL_COHORT)))
-    fanned = sig.select("sub_id", F.explode(cohorts).alias("cohort")).filter(F.col("cohort") != "EN")
-    listed = t.listed_duplicates.select((F.col("listed_id") - C.LISTED_ID_OFFSET).alias("_n")).distinct()
-    base = (
-        std.filter(F.col("export_name") == C.INTL_EXPORT)
-        .withColumn("_n", digits_to_long("raw_id"))
-        .join(listed, "_n", "left_anti")
-        .drop("_n")
-        .drop("respondent_id")
-    )
-    wrong = (
-        A.current_answers(t.answers.filter(F.col("export_name") == C.INTL_EXPORT))
-        .filter(F.col("item").isin(*C.CN_FORBIDDEN_ITEMS) & A.answered())
-        .select("sub_id")
-        .distinct()
-        .withColumn("cohort", F.lit("CN"))
-    )
-    routed = base.join(fanned, "sub_id", "inner").join(wrong, ["sub_id", "cohort"], "left_anti")
-    return _cohort_route(routed, F.col("cohort"), survey).drop("cohort")
-
-
-def global_routes(t: Tables, std: DataFrame) -> DataFrame:
-    """Country datasets of the second multi-country export."""
-    survey = C.MULTI_COUNTRY_SURVEY[C.GLOBAL_EXPORT]
-    g = std.filter(F.col("export_name") == C.GLOBAL_EXPORT).drop("respondent_id")
-    lang = F.col("startlanguage")
-    evidence = evidence_routes(g.filter(lang.isin(*C.EVIDENCE_LANGUAGES)), ftos_answered(t, C.GLOBAL_EXPORT))
-    evidence = evidence.drop("overwritten")
-    by_lang = g.filter(lang.isNotNull() & ~lang.isin(*C.EVIDENCE_LANGUAGES))
-    ceiling = F.try_element_at(_map(C.GLOBAL_ID_CEILINGS), lang)
-    by_lang = by_lang.filter(ceiling.isNull() | F.coalesce(digits_to_long("raw_id") < ceiling, F.lit(False)))
-    by_lang = by_lang.withColumn(
-        "cohort", F.coalesce(F.try_element_at(_map(C.LANGUAGE_COUNTRY), lang), F.upper(lang))
-    )
-    both = evidence.unionByName(by_lang)
-    return _cohort_route(both, F.col("cohort"), survey).drop("cohort")
-
-
-def source_recipes(df: DataFrame) -> DataFrame:
-    """Per-source recodes as one projection: unticked boxes filled in, invalid gender
-    and education codes nulled, a yes/no box recoded, two numbered boxes folded into one
-    flag, typed-in ages cleaned. Each applies only to the rows of its exports."""
-    e = F.col("export_name")
-    fill = e.isin(*C.FILL_UNCHECKED_EXPORTS)
-    checked = e.isin(*C.CHECKED_CODE_EXPORTS)
-    return df.select(
-        *[c for c in df.columns if c not in ("occupation_worker", "occupation_student", "occupation_other",
-                                             "gender_code", "education_code")],
-        F.when(fill, F.coalesce("occupation_worker", F.lit(0.0))).otherwise(F.col("occupation_worker")).alias(
-            "occupation_worker"
-        ),
-        F.when(fill, F.coalesce("occupation_student", F.lit(0.0))).otherwise(F.col("occupation_student")).alias(
-            "occupation_student"
-        ),
-        F.when(fill, F.coalesce("occupation_other", F.lit(""))).otherwise(F.col("occupation_other")).alias(
-            "occupation_other"
-        ),
-        F.when(checked, null_invalid(F.col("gender_code"), allow=[1, 2, 3]))
-        .when(e == C.REMAPPED_GENDER_EXPORT, remap(F.col("gender_code"), {1.0: 0.0, 2.0: 1.0}))
-        .otherwise(F.col("gender_code"))
-        .alias("gender_code"),
-        F.when(checked, null_invalid(F.col("education_code"), deny=[999])).otherwise(F.col("education_code")).alias(
-            "education_code"
-        ),
-        F.when(e == C.CHECKBOX_EXPORT, three_valued_or(F.col("occupation_box_1"), F.col("occupation_box_2"))).alias(
-            "occupation_flag"
-        ),
-        F.when(e == C.FREE_TEXT_AGE_EXPORT, free_text_age("age_text", "submission_year")).alias("age"),
-    )
-
-
-def plain_routes(t: Tables, std: DataFrame) -> DataFrame:
-    """Exports that hold one country: one dataset each, the batches of one survey
-    appended into one. Repeated ids of the export that has them keep their most
-    complete submission; paper forms typed in by hand are numbered in file order."""
-    plain = std.filter(F.col("country_token").isNotNull())
-    keep = most_complete(t, C.MOST_COMPLETE_EXPORT).select("sub_id").withColumn("_best", F.lit(True))
-    plain = plain.join(keep, "sub_id", "left").filter(
-        (F.col("export_name") != C.MOST_COMPLETE_EXPORT) | F.coalesce("_best", F.lit(False))
-    ).drop("_best")
-    paper = t.exports.filter(F.col("file_format") == "xlsx").select("export_name", "id_prefix")
-    numbered = t.respondents.select("sub_id", "export_name").join(paper, "export_name", "inner").distinct()
-    start = F.coalesce(F.try_element_at(_map(C.SEQUENTIAL_ID_START), F.col("export_name")), F.lit(1))
-    seq = sequential_ids(numbered, "export_name", "sub_id", start).select(
-        "sub_id", F.concat("id_prefix", F.col("seq").cast("string")).alias("_seq_id")
-    )
-    plain = plain.join(seq, "sub_id", "left").withColumn(
-        "respondent_id", F.coalesce("_seq_id", "respondent_id")
-    ).drop("_seq_id")
-    dataset = F.when(F.col("export_name").isin(*C.BATCH_EXPORTS), F.lit(C.BATCH_DATASET)).otherwise(
-        F.col("export_name")
-    )
-    return plain.withColumn("dataset", dataset).withColumn("country", F.col("country_token"))
-
-
-def apply_corrections(df: DataFrame, corrections: DataFrame, key: Column) -> DataFrame:
-    """Replace respondent fields by the latest non-empty manual correction for the row's
-    key (ties to the larger correction id). Corrections are folded into one map per key
-    and joined once, whatever the number of corrected columns."""
-    latest = (
-        corrections.filter(~is_blank("new_value"))
-        .groupBy("prefixed_id", "column_name")
-        .agg(F.max(F.struct("entered_at", "corr_id", "new_value")).alias("w"))
-        .groupBy("prefixed_id")
-        .agg(F.map_from_entries(F.collect_list(F.struct("column_name", "w.new_value"))).alias("_fix"))
-    )
-    out = df.withColumn("_key", key).join(latest, F.col("_key") == F.col("prefixed_id"), "left")
-    skip = {"sub_id", "export_name", "raw_id", "_key", "prefixed_id", "_fix"}
-    for f in df.schema.fields:
-        if f.name in skip:
-            continue
-        fix = F.try_element_at(F.col("_fix"), F.lit(f.name))
-        out = out.withColumn(f.name, F.coalesce(fix.try_cast(f.dataType), F.col(f.name)))
-    return out.drop("_key", "prefixed_id", "_fix")
-
-
-def dataset_routes(t: Tables) -> DataFrame:
-    """Every standardised respondent row with its output dataset, country and id; a
-    respondent of the first multi-country export may appear in two datasets."""
-    std = source_recipes(standardized(t))
-    intl = intl_routes(t, std)
-    intl = apply_corrections(intl, t.corrections, F.concat(F.col("id_prefix"), trim_ws("raw_id")))
-    parts = [plain_routes(t, std), intl, global_routes(t, std)]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.drop(*EXPORT_INFO)
-
-
-def source_answers(t: Tables, cur: DataFrame) -> DataFrame:
-    """Deduplicated answers with the per-source fixes, then canonical question names:
-    the export whose numbering skips an item has later items shifted down at once, and
-    the letter-coded export has its codes replaced by their rank per question."""
-    n = item_number("item", "^" + C.GAPPED_PREFIX + "([0-9]+)$")
-    gapped = (F.col("export_name") == C.GAPPED_EXPORT) & (n > C.GAP_AT)
-    cur = cur.withColumn(
-        "item", F.when(gapped, F.concat(F.lit(C.GAPPED_PREFIX), (n - 1).cast("string"))).otherwise(F.col("item"))
-    )
-    letters = cur.filter(F.col("export_name") == C.LETTER_CODED_EXPORT)
-    ranks = label_ranks(letters).withColumn("export_name", F.lit(C.LETTER_CODED_EXPORT))
-    cur = cur.join(ranks, ["export_name", "item", "value_label"], "left").withColumn(
-        "value", F.coalesce("value", F.col("code").cast("double"))
-    ).drop("code")
-    return A.with_canonical_items(cur, t.exports).drop("scale_version")
-
-
 def split_exports(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Split every export into country datasets and write them: respondent rows under
-    ``respondents/rows/country=/dataset=`` with all-null columns pruned and a column
-    manifest, and the deduplicated answers with canonical question names under
-    ``answers/`` partitioned the same way. Returns the routing table."""
-    t = Tables(spark, root)
-    out_dir = out_dir or new_run_dir(spark, "split_exports")
-    routes = dataset_routes(t)
-    staged = write_by_country(routes, os.path.join(out_dir, "respondents"))
-    keys = staged.select("sub_id", "dataset", "country")
-    cur = source_answers(t, A.current_answers(t.answers))
-    cur.join(keys, "sub_id", "inner").withColumnRenamed("canonical_item", "question").write.partitionBy(
-        "country", "dataset"
-    ).mode("overwrite").parquet(os.path.join(out_dir, "answers"))
-    return staged.select(*ROUTE_COLUMNS)
+    """Split every export into country datasets and write them by country: respondents under
+    ``respondents/rows``, without columns that nobody filled, and their current answers with canonical
+    names under ``answers``. Submissions that reach no dataset are under ``unrouted``, with the reason.
+    Returns the datasets that each submission reaches, with its respondent id there."""
+    t, out = Tables(spark, root), out_dir or new_run_dir(spark, "split_exports")
+    members = split_submissions(t, out).filter("dataset is not null").drop("reason")
+    members = with_export_info(members, t.exports, ["id_prefix", "id_offset"])
+    members = members.withColumn("respondent_id", respondent_id(F.col("raw_id"), F.col("id_prefix"), F.col("id_offset")))
+    rows, _ = write_by_country(members.drop("id_prefix", "id_offset"), os.path.join(out, "respondents"))
+    answers = member_answers(t, rows).withColumn("country", F.split_part("dataset", F.lit("_"), F.lit(1)))
+    answers.hint("rebalance", "dataset").write.partitionBy("country", "dataset").parquet(os.path.join(out, "answers"))
+    return rows.select(*SUBMISSION, "export_name", "dataset", "country", "respondent_id")

@@ -1,7 +1,8 @@
--- Per export with a country: rows written and respondent columns holding a value.
+-- Per export with a country: rows written and respondent columns holding a value in one of them.
 WITH r AS (
-    SELECT r.*, e.country_token FROM respondents r JOIN exports e USING (export_name)
-    WHERE e.country_token IS NOT NULL
+    SELECT r.* FROM respondents r JOIN exports e USING (export_name)
+    WHERE coalesce(lower(r.ref) <> 'test', true) AND coalesce(lower(r.name) <> 'test', true)
+          AND (NOT e.filter_unsubmitted OR r.lastpage <> -1)
 ),
 filled AS (
     SELECT export_name, name
@@ -22,7 +23,7 @@ filled AS (
           ON COLUMNS(* EXCLUDE (export_name)) INTO NAME name VALUE n)
     WHERE n > 0
 )
-SELECT any_value(country_token) AS country, export_name AS dataset,
-       CAST(count(DISTINCT sub_id) AS BIGINT) AS n_rows,
-       CAST((SELECT count(*) FROM filled f WHERE f.export_name = r.export_name) AS BIGINT) AS n_columns
-FROM r GROUP BY export_name
+SELECT country_token AS country, export_name AS dataset,
+       (SELECT count(DISTINCT sub_id) FROM r WHERE r.export_name = e.export_name) AS n_rows,
+       (SELECT count(*) FROM filled f WHERE f.export_name = e.export_name) AS n_columns
+FROM exports e WHERE country_token IS NOT NULL

@@ -6,32 +6,69 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelspark import config as C
-from panelspark.plans import clean, merge, split
+from panelspark.plans import clean, merge, screening, split
 from panelspark.plans.merged import own_questions
 from panelspark.plans.screening import default_rules
-from panelspark.sources.tables import Tables
+from panelspark.sources.tables import output_root
 
 
-def test_split_routes_every_standardised_respondent(spark, data_dir, tmp_path):
-    root = os.path.join(data_dir, "sf0.001")
-    routes = split.split_exports(spark, root, str(tmp_path / "split"))
-    t = Tables(spark, root)
-    std = split.standardized(t)
-    plain = std.filter(F.col("country_token").isNotNull()).select("sub_id")
-    assert routes.join(plain, "sub_id", "left_semi").count() == plain.count()
-    assert routes.filter(F.col("dataset").isNull() | F.col("respondent_id").isNull()).count() == 0
-    # No respondent lands twice in one dataset.
-    assert routes.groupBy("dataset", "sub_id").count().filter("count > 1").count() == 0
-    rows = spark.read.option("mergeSchema", "true").parquet(str(tmp_path / "split" / "respondents" / "rows"))
-    assert rows.count() == routes.count()
-    answers = spark.read.parquet(str(tmp_path / "split" / "answers"))
-    assert answers.select("country", "dataset").distinct().count() > 1
+@pytest.fixture(scope="module")
+def small(spark, tmp_path_factory):
+    """Exports and respondents made up for the tests, in the columns of the given tables."""
+    folder = str(tmp_path_factory.mktemp("tables"))
+    given = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    for name in ("answers", "roster", "corrections", "codebook", "translations", "late_respondents", "late_answers", "screen_rules"):
+        spark.read.parquet(os.path.join(given, f"{name}.parquet")).limit(0 if "late" in name else 1).write.parquet(os.path.join(folder, f"{name}.parquet"))
+    exports = spark.read.parquet(os.path.join(given, "exports.parquet"))
+    exports = exports.filter(F.col("export_name").isin("IT_518863", "NL_AUTO", "ZA_AUTO", C.INTL_EXPORT))
+    exports.write.parquet(os.path.join(folder, "exports.parquet"))
+    people = [
+        (1, "IT_518863", "7", "it", None, 3.0, "a"),
+        (2, "IT_518863", "8", "it", "Test", 3.0, None),
+        (3, "IT_518863", "9", "it", None, -1.0, None),
+        (4, "ZA_AUTO", "9", "en", None, -1.0, None),
+        (5, C.INTL_EXPORT, "10", "es", None, 3.0, None),  # listed as a duplicate, outside the residual cohort
+        (6, C.INTL_EXPORT, "10", "pt-BR", None, 3.0, None),  # the same in the residual cohort
+        (6, C.INTL_EXPORT, "10", "pt-BR", None, 3.0, None),
+        (7, C.INTL_EXPORT, "11", "pt-BR", None, 3.0, None),
+    ]
+    people = spark.createDataFrame(people, "sub_id long, export_name string, raw_id string, startlanguage string, ref string, lastpage double, caste string")
+    columns = spark.read.parquet(os.path.join(given, "respondents.parquet")).schema
+    people = people.select(*[F.col(f.name) if f.name in people.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in columns])
+    people.write.parquet(os.path.join(folder, "respondents.parquet"))
+    listed = spark.createDataFrame([(C.LISTED_ID_OFFSET + 10, C.INTL_EXPORT, None)], "listed_id long, export_name string, reason string")
+    listed.write.parquet(os.path.join(folder, "listed_duplicates.parquet"))
+    return folder
+
+
+def test_split_exports(spark, small, tmp_path):
+    got = {(r.sub_id, r.dataset, r.respondent_id) for r in split.split_exports(spark, small, str(tmp_path)).collect()}
+    assert got == {(1, "IT_518863", "IT2_7"), (4, "ZA_AUTO", "ZA_9"), (5, "ES_410532", "INTL_10"), (7, "BRPT_410532", "INTL_11")}
+    written = spark.read.parquet(str(tmp_path / "respondents" / "rows" / "country=IT" / "dataset=IT_518863"))
+    assert "caste" in written.columns and "origin" not in written.columns
+    assert {r.sub_id: r.reason for r in spark.read.parquet(str(tmp_path / "unrouted")).collect()} == {2: "test", 3: "unsubmitted", 6: "listed_duplicate"}
+
+
+def test_sink_counts_what_is_written(spark, small):
+    got = {r.dataset: (r.country, r.n_rows, r.n_columns) for r in split.sink_by_country(spark, small).collect()}
+    assert got == {"IT_518863": ("IT", 1, 4), "NL_AUTO": ("NL", 0, 0), "ZA_AUTO": ("ZA", 1, 3)}
+
+
+def test_exports_without_respondents_are_counted(spark, small):
+    got = {r.name: r for r in clean.clean_summary(spark, small).collect()}
+    assert set(got) == {"IT_518863", "NL_AUTO", "ZA_AUTO", C.INTL_EXPORT}
+    assert got["NL_AUTO"].initial_n == got["NL_AUTO"].final_n == 0 and got["NL_AUTO"].percentage_removed is None
+    assert (got["IT_518863"].initial_n, got["IT_518863"].step_1_removed, got["IT_518863"].percentage_removed) == (3, 3, 100)
+    audit = [r.removed for r in screening.attrition_audit(spark, small).filter("dataset = 'NL_AUTO'").collect()]
+    assert audit == [0] * 5
+    clean.clean_summary(spark, small)
+    runs = spark.read.parquet(os.path.join(output_root(spark), "export_summary")).filter("name = 'NL_AUTO'")
+    assert runs.select("run_ts").distinct().count() >= 2
 
 
 def test_clean_summary_adds_up_and_survivors_are_written(spark, data_dir, tmp_path):
-    root = os.path.join(data_dir, "sf0.001")
     rules = default_rules()
-    result = clean.run_clean(spark, root, rules, str(tmp_path / "clean"), scales=(C.FTOS,))
+    result = clean.run_clean(spark, os.path.join(data_dir, "sf0.001"), rules, str(tmp_path / "clean"))
     rows = result.summary.collect()
     assert rows
     for r in rows:
