@@ -12,32 +12,62 @@ from pyspark.sql import functions as F
 
 #: Elements whose text is never part of an article.
 OUTSIDE = {"head", "script", "style", "noscript", "template", "svg", "iframe", "object", "nav", "footer", "aside", "form", "button", "select", "textarea", "dialog", "menu"}
-#: Words in a class, id or role that mark such parts of a page.
+#: Of these, a page may be wrapped in one as a whole.
+WRAPPERS = {"form"}
+#: Names in a class, id or role that mark such parts of a page.
 MARKS = {
-    "ad", "ads", "advert", "adverts", "advertisement", "advertising", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "consent", "cookie", "cookies",
-    "disqus", "footer", "menu", "menubar", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "notices", "popup", "promo", "related", "share", "sharing",
-    "sidebar", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget",
+    "ad", "ads", "advert", "adverts", "advertisement", "advertising", "banner", "breadcrumb", "breadcrumbs", "consent", "cookie", "cookies", "footer", "menu", "menubar",
+    "modal", "nav", "navbar", "navigation", "newsletter", "notice", "notices", "popup", "promo", "share", "sharing", "sidebar", "social", "sponsor", "sponsored",
+    "subscribe", "toolbar", "widget",
+}
+#: The same for parts that hold articles of their own.
+OTHERS = {"comment", "comments", "disqus", "related"}
+#: Words that may stand beside these in a longer name, such as "site-footer".
+PLAIN = {
+    "area", "articles", "bar", "block", "body", "bottom", "box", "buttons", "container", "global", "inner", "item", "items", "left", "link", "links", "list", "main",
+    "outer", "page", "panel", "posts", "primary", "reader", "right", "secondary", "section", "signup", "site", "text", "thread", "top", "user", "wrap", "wrapper",
 }
 REGIONS = {"article", "main"}
 BLOCKS = {
     "address", "article", "aside", "blockquote", "body", "caption", "dd", "details", "div", "dl", "dt", "fieldset", "figcaption", "figure", "footer", "form", "h1", "h2", "h3",
     "h4", "h5", "h6", "header", "hr", "html", "legend", "li", "main", "nav", "ol", "p", "pre", "section", "summary", "table", "tbody", "tfoot", "thead", "tr", "ul",
 }
+#: Blocks that hold text and not other blocks, as a rule.
+TEXTS = {"address", "blockquote", "caption", "dd", "dt", "figcaption", "h1", "h2", "h3", "h4", "h5", "h6", "hr", "legend", "li", "p", "pre", "summary", "tr"}
 SPACED = {"br", "td", "th"}
 VOID = {"hr", "br", "img", "input", "meta", "link", "area", "base", "col", "embed", "source", "track", "wbr"}
+#: Elements that end an open one of the same kind, unless one of these lies between them.
+LISTED = {"li": {"ul", "ol", "menu"}, "dt": {"dl"}, "dd": {"dl"}, "tr": {"table"}}
+#: How much more a block counts in an ``article`` or ``main`` element.
+BONUS = 2.0
 #: Weights of a Gaussian over a block and its two neighbours on either side.
 SMOOTH = np.exp(-0.5 * np.arange(-2, 3) ** 2)
 
 
+def _marked(attrs: list[tuple[str, str | None]]) -> set[str]:
+    """The marks in the names of an element. A name counts as a whole: each of its words must be known,
+    so that neither "with-sidebar" nor "share-price" is one."""
+    found = set()
+    for name in " ".join(value or "" for key, value in attrs if key in ("class", "id", "role")).lower().split():
+        words = set(re.split(r"[-_0-9]+", name)) - {""}
+        if words <= MARKS | OTHERS | PLAIN:
+            found |= words & (MARKS | OTHERS)
+    return found
+
+
 class _Blocks(HTMLParser):
-    """Collects blocks of text with their number of tags and the region they lie in."""
+    """Collects blocks of text with their number of tags and the place they lie in: the outermost
+    ``article`` or ``main`` element (a positive number) or the innermost other one (a negative)."""
+
+    #: Whether text counts: inside, outside unless an article starts, or outside for good.
+    INSIDE, OUTSIDE, NEVER = 0, 1, 2
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.blocks: list[tuple[str, int, int]] = []
-        self.open: list[tuple[str, bool, int]] = []  # tag, whether outside the article, region
+        self.open: list[tuple[str, int, int]] = []  # tag, whether its text counts, place
         self.parts: list[str] = []
-        self.tags = self.regions = 0
+        self.tags = self.places = 0
 
     def end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
@@ -45,21 +75,35 @@ class _Blocks(HTMLParser):
             self.blocks.append((text, self.tags, self.open[-1][2] if self.open else 0))
         self.parts, self.tags = [], 0
 
+    def end_implied(self, tag: str) -> None:
+        """End an open paragraph before a block, and an open list item before the next one."""
+        for k in range(len(self.open) - 1, -1, -1):
+            name = self.open[k][0]
+            if name == "p" or name == tag and tag in LISTED:
+                del self.open[k:]
+            elif name in LISTED.get(tag, BLOCKS):
+                return
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS:
             self.end_block()
+            self.end_implied(tag)
         elif tag in SPACED:
             self.parts.append(" ")
         self.tags += 1
-        outside, region = self.open[-1][1:] if self.open else (False, 0)
-        named = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role"))
-        marked = tag not in ("html", "body") and not MARKS.isdisjoint(re.split(r"[^a-z]+", named.lower()))
-        if tag in REGIONS and not region:
-            self.regions += 1
-            region = self.regions
-        outside = outside or tag in OUTSIDE or marked or tag == "header" and not region
-        if tag not in VOID and (tag in BLOCKS or tag in OUTSIDE or marked):
-            self.open.append((tag, outside, region))
+        counts, place = self.open[-1][1:] if self.open else (self.INSIDE, 0)
+        marks = _marked(attrs) if tag not in ("html", "body") else set()
+        if marks & OTHERS or tag in OUTSIDE - WRAPPERS:
+            counts = self.NEVER
+        elif marks or tag in WRAPPERS or tag == "header" and place <= 0:
+            counts = max(counts, self.OUTSIDE)
+        elif tag in REGIONS and counts == self.OUTSIDE and place <= 0:
+            counts = self.INSIDE
+        if place <= 0 and tag in BLOCKS and tag not in TEXTS:
+            self.places += 1
+            place = self.places if tag in REGIONS else -self.places
+        if tag not in VOID and (tag in BLOCKS or tag in OUTSIDE or marks):
+            self.open.append((tag, counts, place))
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS:
@@ -80,9 +124,11 @@ def main_text(html: str) -> str:
     """The article of a page: its blocks in order, with an empty line between them.
 
     Menus, adverts and the like are left out by their elements and names. Of the other blocks, the
-    ratio of text to tags is smoothed over neighbours; blocks above half of the mean ratio form
-    clusters. An ``article`` or ``main`` element that holds such a block is taken whole, however
-    short its other blocks are. Elsewhere the text runs from the first such block to the last.
+    ratio of text to tags is smoothed over neighbours, and blocks above half of the mean ratio form
+    clusters. Text in an ``article`` or ``main`` element counts twice. If most of the clusters' text lies
+    in such elements, these are taken whole, however short their other blocks are. Otherwise the
+    text runs from the first cluster to the last, with the blocks around them, such as a headline,
+    that lie in the same element.
     """
     parser = _Blocks()
     parser.feed(html)
@@ -90,15 +136,24 @@ def main_text(html: str) -> str:
     parser.end_block()
     if not parser.blocks:
         return ""
-    texts, tags, regions = zip(*parser.blocks, strict=True)
-    ratio = np.array([len(t) / (1 + n) for t, n in zip(texts, tags, strict=True)])
+    texts, tags, places = zip(*parser.blocks, strict=True)
+    size, places = np.array([len(t) for t in texts]), np.array(places)
+    ratio = size / (1 + np.array(tags)) * np.where(places > 0, BONUS, 1)
     smooth = np.convolve(ratio, SMOOTH)[2:-2] / np.convolve(np.ones(len(ratio)), SMOOTH)[2:-2]
     chosen = smooth >= min(smooth.max(), smooth.mean() / 2)
-    held = {r for r, c in zip(regions, chosen, strict=True) if c and r} or {r for r in regions if r}
-    if held:
-        return "\n\n".join(t for t, r in zip(texts, regions, strict=True) if r in held)
-    first, *_, last = [*np.flatnonzero(chosen), np.flatnonzero(chosen)[-1]]
-    return "\n\n".join(texts[first : last + 1])
+    inside = chosen & (places > 0)
+    if BONUS * size[inside].sum() >= size[chosen & ~inside].sum():
+        taken = np.isin(places, places[inside])
+    else:
+        ends = np.flatnonzero(chosen & ~inside)
+        held = set(places[ends].tolist())
+        first, last = ends[0], ends[-1]
+        while first > 0 and places[first - 1] in held:
+            first -= 1
+        while last + 1 < len(places) and places[last + 1] in held:
+            last += 1
+        taken = (np.arange(len(places)) >= first) & (np.arange(len(places)) <= last)
+    return "\n\n".join(t for t, keep in zip(texts, taken, strict=True) if keep)
 
 
 def text_of_pages(html: Column) -> Column:

@@ -91,9 +91,9 @@ def judge_urls(pages: DataFrame, listed: DataFrame, otherwise: str = "allow") ->
 
     names = [c for c in pages.columns if c not in ("host", "path", "rule", "verdict")]
     host, path = url_parts(F.col("url"))
-    pages = pages.select(*names, host.alias("host"), path.alias("path"))
+    pages = pages.select(F.struct(*names).alias("page"), host.alias("host"), path.alias("path"))  # one column, so that no name can clash
     possible = pages.filter("host != ''").select("host", "path").distinct().mapInArrow(run, "host string, path string, key string")
     best = F.max_by(F.struct(F.col("key").alias("rule"), F.col("listed_verdict").alias("verdict")), F.struct(F.char_length("key"), "key"))
     found = possible.join(rules, "key").groupBy("host", "path").agg(best.alias("found"))
     out = pages.join(found, ["host", "path"], "left")
-    return out.select(*names, "host", "path", F.col("found.rule").alias("rule"), F.coalesce("found.verdict", F.lit(otherwise)).alias("verdict"))
+    return out.select("page.*", "host", "path", F.col("found.rule").alias("rule"), F.coalesce("found.verdict", F.lit(otherwise)).alias("verdict"))

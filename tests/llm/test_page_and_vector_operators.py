@@ -1,5 +1,7 @@
 """Page and vector operators; all pages, hosts and vectors are made up."""
 
+import html
+
 import numpy as np
 
 from panelspark.llm.main_text import extract_main_text, main_text
@@ -17,6 +19,51 @@ def test_main_text():
     assert main_text("<div><p>No article element, yet a text.</p></div>") == "No article element, yet a text."
 
 
+def test_names_count_as_a_whole():
+    article = "<h1>A headline</h1><p>The first paragraph of an article, as long as such paragraphs are.</p><p>The end.</p>"
+    text = "A headline\n\nThe first paragraph of an article, as long as such paragraphs are.\n\nThe end."
+    assert main_text(f'<div class="content with-sidebar">{article}</div>') == text
+    assert main_text(f'<div class="page-wrapper"><div class="site-nav">Home News</div>{article}<div id="site_footer">Imprint</div></div>') == text
+    assert main_text(f'<article>{article}<p class="share-price">Shares fell.</p></article>') == text + "\n\nShares fell."
+    assert main_text(f'<p class="notice">We use cookies<p>{article}') == text
+    assert main_text(f'<ul><li class="ad">Buy<li>{article}</ul>') == text
+
+
+def test_wrappers_keep_the_article():
+    page = '<form><div class="modal"><p>Close</p><article><p>The article.</p></article></div><div class="comments"><article><p>Nice!</p></article></div></form>'
+    assert main_text(page) == "The article."
+
+
+def test_text_outside_a_small_region():
+    """A ``main`` element with little text does not hide a long text beside it."""
+    text = "\n\n".join(f"Paragraph {k} has many words, and all of them belong to the text of the page." for k in range(9))
+    paragraphs = "".join(f"<p>{t}</p>" for t in text.split("\n\n"))
+    assert main_text(f"<main><p>Loading</p></main><div>{paragraphs}</div>") == text
+
+
+def test_articles_among_everything_else():
+    """Pages put together at random from an article and what surrounds one."""
+    draw = np.random.default_rng(8)
+    words = "sun river stone bread winter garden letter window paper road &amp; caf&eacute; 5&lt;7".split()
+    extras = ["<nav><ul><li><a href=/>Home</a><li><a href=/n>News</a></ul></nav>", '<div class="ad">Buy this thing now, it is the very best of all things.</div>',
+              "<aside><p>Most read today</p></aside>", '<div id="cookie-notice"><p>We use cookies.</div>', "<footer>&copy; All of us</footer>", "<script>var p = '<p>x</p>';</script>",
+              "<form><input name=q><button>Search</button></form>", '<section class="comments"><p>I liked this article, and I read it twice.</p></section>', "<header><h2>The Paper</h2></header>"]
+    for _ in range(60):
+        blocks = [" ".join(draw.choice(words, draw.integers(1, 60))) for _ in range(draw.integers(1, 12))]
+        article = "".join(f"<p>\n {b.replace(' ', '  ', 1)}" + draw.choice(["</p>", ""]) for b in blocks)
+        before, after = ("".join(draw.choice(extras, draw.integers(0, 5))) for _ in range(2))
+        element = draw.choice(["article", "main", "div"])
+        page = f"<html><head><title>T</title></head><body>{before}<{element}>{article}</{element}>{after}</body></html>"
+        assert main_text(page) == html.unescape("\n\n".join(blocks)), page
+
+
+def test_pages_of_any_length_and_empty_tables(spark):
+    long = "word " * 300_000
+    pages = spark.createDataFrame([(1, f"<p>{long}</p>", "t")], "page_id long, html string, text string")
+    assert [tuple(r) for r in extract_main_text(pages).collect()] == [(1, long.strip(), len(long) - 1)]
+    assert extract_main_text(pages.limit(0)).columns == ["page_id", "text", "n_chars"] and extract_main_text(pages.limit(0)).count() == 0
+
+
 def test_pages_keep_their_rows(spark):
     pages = spark.createDataFrame([(1, "u", "<p>x&#33;</p>", 5), (2, None, None, 6)], "page_id long, url string, html string, n_chars long")
     assert sorted(map(tuple, extract_main_text(pages).collect())) == [(1, "u", "x!", 2), (2, None, "", 0)]
@@ -35,9 +82,9 @@ def test_url_rules(spark):
         None: ("", "", None, "allow"),
         "": ("", "", None, "allow"),
     }
-    pages = spark.createDataFrame([(u, "old") for u in [*expected, "https://other.net/en/"]], "url string, rule string")
+    pages = spark.createDataFrame([(u, "old", 1) for u in [*expected, "https://other.net/en/"]], "url string, rule string, found int")
     got = judge_urls(pages, listed).collect()
-    assert len(got) == 10 and all(tuple(r[1:]) == expected[r.url] for r in got)
+    assert len(got) == 10 and all(tuple(r[2:]) == expected[r.url] and r.found == 1 for r in got)
     assert judge_urls(pages.limit(0), listed.limit(0)).count() == 0
 
 
