@@ -55,6 +55,20 @@ ANSWER_TOP_BY_PREFIX = (
     ("LoTeDGI", 5),
 )
 DEFAULT_ANSWER_TOP = 7
+# The same for items under their merged names.
+MERGED_ANSWER_TOP_BY_PREFIX = (
+    ("DASS", 4),
+    ("CAAS", 5),
+    ("BRS", 5),
+    ("GRIT", 5),
+    ("IPIP", 5),
+    ("IT_", 5),
+    ("DMF", 5),
+    ("ES_", 5),
+    ("Psy_", 5),
+)
+# Exports whose value labels were read with the wrong character set.
+GARBLED_LABEL_EXPORTS = ("IL_AR_AUTO",)
 # Exports whose FTOS block is answered on a five-point scale.
 FIVE_POINT_FTOS_EXPORTS = ("BR_PILOT",)
 

@@ -10,6 +10,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelspark.config import GARBLED_LABEL_EXPORTS
+from panelspark.functions.text import number_as_text, repair_mojibake
+
+
 def lookup(df: DataFrame, small: DataFrame, on: str | Sequence[str] | Column, how: str = "left") -> DataFrame:
     return df.join(small, on, how)
 
@@ -19,6 +23,12 @@ def with_export_info(df: DataFrame, exports: DataFrame, cols: Sequence[str]) ->
     return lookup(df, exports.select("export_name", *cols), "export_name", "left")
 
 
+def readable_labels(codebook: DataFrame) -> DataFrame:
+    """The codebook with the labels of garbled exports repaired, where that gives text."""
+    garbled = F.col("export_name").isin(*GARBLED_LABEL_EXPORTS)
+    return codebook.withColumn("label", F.when(garbled, F.coalesce(repair_mojibake("label"), "label")).otherwise(F.col("label")))
+
+
 def label_map(codebook: DataFrame, column_name: str) -> DataFrame:
     """Per export, a map from code to label text for one column. Where several labels
     share a code, the first in codebook row order wins."""
@@ -33,8 +43,6 @@ def label_map(codebook: DataFrame, column_name: str) -> DataFrame:
 
 def decode(code: Column, labels: Column) -> Column:
     """Code to label text; an unlabelled code prints as its number; null stays null."""
-    from panelspark.functions.text import number_as_text
-
     return F.when(code.isNull(), None).otherwise(
         F.coalesce(F.try_element_at(labels, code), number_as_text(code))
     )

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from panelspark import config as C
 from panelspark.functions.names import canonical_item
 from panelspark.functions.text import digits_to_long, free_text_age, parse_decimal, trim_ws
-from panelspark.operators.lookups import decode, with_export_info
+from panelspark.operators.lookups import decode, readable_labels, with_export_info
 from panelspark.plans import answers as answer_plans
 from panelspark.plans.cohorts import MEMBER, Cleaned, clean_datasets
 from panelspark.plans.respondents import (
@@ -36,7 +36,7 @@ def _demographics(t: Tables, members: DataFrame) -> tuple[DataFrame, dict[str, t
     """The members with what the columns need, and for each column its value, the source column
     that decides whether a dataset collected it, and the datasets that have it."""
     r = with_export_info(members, t.exports, ["stage", "country_token", "submission_year", "id_prefix"])
-    r = with_labels(r, t.codebook, "gender_code", "nationality_code")
+    r = with_labels(r, readable_labels(t.codebook), "gender_code", "nationality_code")
     fixes = latest_corrections(t.corrections, "origin").withColumn("export_name", F.lit(C.INTL_EXPORT))
     r = r.withColumn("prefixed_id", F.concat("id_prefix", trim_ws("raw_id"))).join(fixes, ["export_name", "prefixed_id"], "left")
     dataset, early = F.col("dataset"), F.col("stage").isin(*C.EARLY_STAGES)
@@ -94,6 +94,13 @@ def merged_demographics(spark: SparkSession, root: str) -> DataFrame:
     return merge_demographics(t, clean_datasets(t, out), out)
 
 
+def merged_item_name() -> Column:
+    """An item's name in the merged table: the gap in one dataset's numbering is closed."""
+    n = F.regexp_extract("item", r"^LPS_\w+_([0-9]+)$", 1).try_cast("int")
+    shifted = F.concat(F.regexp_extract("item", r"^(LPS_\w+_)[0-9]+$", 1), (n - 1).cast("string"))
+    return F.when((F.col("dataset") == C.GAPPED_EXPORT) & (n > C.GAP_AT), shifted).otherwise(F.col("item"))
+
+
 def merged_numbers(t: Tables, answers: DataFrame) -> DataFrame:
     """Registered scale answers under their merged names, with ``number``. Letter codes become ranks,
     and the gap in one dataset's numbering is closed."""
@@ -103,10 +110,7 @@ def merged_numbers(t: Tables, answers: DataFrame) -> DataFrame:
     scored = scored.select(*MEMBER, "item", F.col("code").cast("double").alias("number"))
     others = answers.filter(F.col("dataset") != C.LETTER_CODED_EXPORT)
     others = others.select(*MEMBER, "item", F.coalesce("value", parse_decimal("value_label")).alias("number"))
-    n = F.regexp_extract("item", r"^LPS_\w+_([0-9]+)$", 1).try_cast("int")
-    shifted = F.concat(F.regexp_extract("item", r"^(LPS_\w+_)[0-9]+$", 1), (n - 1).cast("string"))
-    moved = F.when((F.col("dataset") == C.GAPPED_EXPORT) & (n > C.GAP_AT), shifted).otherwise(F.col("item"))
-    return scored.unionByName(others).withColumn("item", moved).filter(F.col("item").rlike(C.REGISTERED_ITEM_PATTERN))
+    return scored.unionByName(others).withColumn("item", merged_item_name()).filter(F.col("item").rlike(C.REGISTERED_ITEM_PATTERN))
 
 
 def _faulty() -> Column:
