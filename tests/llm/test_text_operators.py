@@ -148,6 +148,34 @@ def test_edited_benchmark_items_are_all_found(spark, docs):
     assert sorted((r.doc_id, r.item_id, r.start) for r in got) == [(i, i, 9) for i in items]
 
 
+def test_stock_phrases_in_items_and_documents(spark, docs):
+    """All items open with one phrase, which all documents hold several times; equal to brute force."""
+    phrase, draw = words(20, 1), random.Random(9)
+    items = {i: phrase + words(draw.randint(0, 50), 500 + i) for i in range(40)}
+    texts = {}
+    for i in range(40):
+        item = list(items[i])
+        for _ in range(draw.randint(0, 4)):  # edited words
+            item[draw.randrange(len(item))] = "edited"
+        texts[i] = phrase + words(draw.randint(0, 9), 900 + i) + phrase + item + phrase
+
+    def shingles(part):
+        return Counter(tuple(part[k : k + 5]) for k in range(len(part) - 4))
+
+    expected = set()
+    for d, text in texts.items():
+        for i, item in items.items():
+            own = shingles(item)
+            for k in range(len(text)):
+                window = shingles(text[k : k + len(item)])
+                if (own & window).total() >= 0.8 * (own | window).total():
+                    expected.add((d, i))
+                    break
+    benchmark = spark.createDataFrame([(i, " ".join(t)) for i, t in items.items()], "item_id long, text string")
+    got = find_benchmark_items(docs(*[(d, " ".join(t)) for d, t in texts.items()]), benchmark).collect()
+    assert {(r.doc_id, r.item_id) for r in got} == expected and len(expected) > 20
+
+
 def test_word_codes_equal_the_tokenizer(tokenizer):
     from tokenizers import Tokenizer
 
