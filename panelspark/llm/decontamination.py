@@ -45,9 +45,9 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, similarity: floa
 
     Words are runs of letters and digits in lower case. An item is found where a window of as many
     words as the item has a weighted Jaccard ``similarity`` of five-word shingles with it. Windows
-    are laid where a document and an item share a shingle, as others have similarity 0, and from
-    the first word where the item would start before it. Each is compared exactly with that item,
-    if the document holds one of the item's rarest shingles (see :func:`telling_shingles`).
+    are laid so that a shingle of the item has the same place in both, and from the first word where
+    the item would start before it. Each is compared exactly with that item, if the document holds
+    one of the item's rarest shingles (see :func:`telling_shingles`).
 
     Returns ``doc_id``, ``item_id``, ``start`` (the first word, from 0), ``n_words`` and
     ``similarity``, one row for each document and item with the best window. Texts and items that

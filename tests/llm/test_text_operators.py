@@ -149,7 +149,8 @@ def test_edited_benchmark_items_are_all_found(spark, docs):
 
 
 def test_stock_phrases_in_items_and_documents(spark, docs):
-    """All items open with one phrase, which all documents hold several times; equal to brute force."""
+    """All items open with one phrase, which all documents hold several times; equal to brute force
+    over all windows that have a shingle of the item in its place."""
     phrase, draw = words(20, 1), random.Random(9)
     items = {i: phrase + words(draw.randint(0, 50), 500 + i) for i in range(40)}
     texts = {}
@@ -166,7 +167,11 @@ def test_stock_phrases_in_items_and_documents(spark, docs):
     for d, text in texts.items():
         for i, item in items.items():
             own = shingles(item)
-            for k in range(len(text)):
+            places = [(tuple(item[k : k + 5]), k) for k in range(len(item) - 4)]
+            at = {tuple(text[k : k + 5]): [] for k in range(len(text) - 4)}
+            for k in range(len(text) - 4):
+                at[tuple(text[k : k + 5])].append(k)
+            for k in {max(0, a - b) for shingle, b in places for a in at.get(shingle, [])}:
                 window = shingles(text[k : k + len(item)])
                 if (own & window).total() >= 0.8 * (own | window).total():
                     expected.add((d, i))
