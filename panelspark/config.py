@@ -182,8 +182,6 @@ INDIA_NATIONALITY_CODE = 1.0
 
 # Survey number that names the cohorts split out of each multi-country export.
 MULTI_COUNTRY_SURVEY = {"INTL_410532": "410532", "GLOBAL_562094": "562094"}
-# Dataset name for the batches of one survey once appended.
-BATCH_DATASET = "MZ_AUTO"
 
 # Per-source renames that keep questions which are not comparable across sources apart:
 # question-name rewrites (regular expression, replacement) by export, and respondent
@@ -197,15 +195,5 @@ SOURCE_COLUMN_RENAMES = {
     "RS_AUTO": {"education_code": "Education_RS"},
 }
 
-# Per-source recipes applied while splitting, by export: the export whose repeated ids
-# keep only their most complete submission; exports whose unticked boxes are filled in;
-# exports whose gender and education codes are checked; the export whose yes/no box is
-# recoded; the export whose typed-in ages are cleaned.
-MOST_COMPLETE_EXPORT = "SK_AUTO"
-FILL_UNCHECKED_EXPORTS = ("RU_AUTO_1", "IL_AR_AUTO")
-CHECKED_CODE_EXPORTS = ("RU_AUTO_1", "RU_AUTO_2", "IL_AR_AUTO")
-REMAPPED_GENDER_EXPORT = "BR_PILOT"
-FREE_TEXT_AGE_EXPORT = "RS_AUTO"
-
 # Offset under which the pilot's second file stores raw ids.
 PILOT_PROFILE_OFFSET = 11_100_000

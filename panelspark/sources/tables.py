@@ -7,7 +7,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 RAW_TABLES = (
     "respondents",
