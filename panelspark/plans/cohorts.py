@@ -26,7 +26,7 @@ from panelspark.operators.lookups import with_export_info
 from panelspark.operators.screens import duration_seconds, is_test_respondent, unsubmitted
 from panelspark.plans.personfit import scale_flags
 from panelspark.plans.respondents import linkage_key, roster_keys
-from panelspark.sources.tables import Tables, new_run_dir, output_root, reliable_checkpoint, written
+from panelspark.sources.tables import Tables, new_run_dir, record_run, reliable_checkpoint, written
 
 SUBMISSION = ["late", "sub_id"]
 MEMBER = ["dataset", *SUBMISSION]
@@ -168,20 +168,34 @@ def submission_routes(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- screen
 
 
-def member_answers(t: Tables, members: DataFrame) -> DataFrame:
+def member_answers(t: Tables, members: DataFrame, *keep: str) -> DataFrame:
     """The current answer of each dataset member to each canonical item: ``value``, ``value_label``,
-    the raw item and export it came from, and ``x``, the answer as a number."""
+    the raw item and export it came from, and ``x``, the answer as a number. Columns of ``members``
+    named by ``keep`` stay."""
     named = with_export_info(deliveries(t, "answers"), t.exports, ["scale_version"])
     named = named.withColumn("item", F.coalesce(canonical_item("item", "scale_version"), "item"))
     current = A.current_answers(named, ["late"]).drop("n_versions", "answered_at")
-    return members.select(*MEMBER).join(current, SUBMISSION).withColumn("x", answer_number("value", "value_label"))
+    return members.select(*MEMBER, *keep).join(current, SUBMISSION).withColumn("x", answer_number("value", "value_label"))
 
 
-def scale_items(answers: DataFrame, patterns: list[str]) -> DataFrame:
-    """Per dataset, the items that some member answered, with the number of each pattern they match."""
+def item_patterns(rules: list[Row]) -> list[str]:
+    """The item patterns of all rules. A scale is known by the place of its pattern in this list."""
+    return sorted({p for r in rules for p in r["items"] or []})
+
+
+def matched_scales(items: DataFrame, patterns: list[str]) -> DataFrame:
+    """Each item once for every pattern that it matches, with the pattern's number as ``scale``."""
     hits = [F.when(F.col("item").rlike(f"^(?:{p})$"), F.lit(i)) for i, p in enumerate(patterns)]
-    items = answers.filter(A.answered()).select("dataset", "item").distinct()
-    return items.select("dataset", "item", F.explode(F.array_compact(F.array(*hits))).alias("scale"))
+    return items.withColumn("scale", F.explode(F.array_compact(F.array(*hits))))
+
+
+def scale_items(answers: DataFrame, patterns: list[str]) -> DataFrame:
+    """Per dataset, the items that some member answered, with their scales."""
+    return matched_scales(answers.filter(A.answered()).select("dataset", "item").distinct(), patterns)
+
+
+def scale_sizes(items: DataFrame) -> DataFrame:
+    return items.groupBy("dataset", "scale").agg(F.count("*").cast("int").alias("size"))
 
 
 def scale_answers(answers: DataFrame, items: DataFrame) -> DataFrame:
@@ -189,14 +203,13 @@ def scale_answers(answers: DataFrame, items: DataFrame) -> DataFrame:
     numbers ``xs`` in item order with the item numbers ``ns``, the greatest stored value as ``control``,
     and the ``size`` of the scale in the dataset."""
     n = F.regexp_extract("item", "([0-9]+)$", 1).try_cast("int")
-    sizes = items.groupBy("dataset", "scale").agg(F.count("*").cast("int").alias("size"))
     rows = answers.join(items, ["dataset", "item"]).repartition("sub_id")
     scales = rows.groupBy(*MEMBER, "scale").agg(
         F.count_if(A.answered()).alias("given"),
         F.array_sort(F.collect_list(F.when(F.col("x").isNotNull(), F.struct(n.alias("n"), "item", "x")))).alias("of"),
         F.max("value").alias("control"),
     )
-    return scales.join(sizes, ["dataset", "scale"]).select(*MEMBER, "scale", "size", "given", F.col("of.x").alias("xs"), F.col("of.n").alias("ns"), "control")
+    return scales.join(scale_sizes(items), ["dataset", "scale"]).select(*MEMBER, "scale", "size", "given", F.col("of.x").alias("xs"), F.col("of.n").alias("ns"), "control")
 
 
 def _alternates(xs: Column) -> Column:
@@ -300,28 +313,40 @@ def _atypical(state: DataFrame, records: DataFrame, rule: Row, scales: list[int]
     return flags.filter(enough).select("dataset", "sub_id.*", F.lit(rule.rule_order).alias("atypical"))
 
 
+def member_facts(t: Tables, members: DataFrame, *keep: str) -> DataFrame:
+    """What the rules ask about members beside their answers: the ``seconds`` they took and whether they
+    are ``on_roster``. Columns of ``members`` named by ``keep`` stay."""
+    m = with_export_info(members, t.exports, ["submission_year"])
+    age = free_text_age("age_text", "submission_year").cast("string")
+    m = m.select(*MEMBER, *keep, duration_seconds("startdate", "submitdate").alias("seconds"), linkage_key(*map(F.col, ("id_code_1", "id_code_2", "id_code_3")), age).alias("match_key"))
+    found = m.filter("match_key is not null").join(roster_keys(t.roster), "match_key", "left_semi")
+    return m.drop("match_key").join(found.select(*MEMBER, F.lit(True).alias("on_roster")), MEMBER, "left").fillna(False, ["on_roster"])
+
+
 def screen_members(t: Tables, members: DataFrame, answers: DataFrame, rules: list[Row], out: str) -> DataFrame:
-    """``failed_rule``, the first rule that each member of a dataset fails, or null.
+    """``failed_rule``, the first rule that each member of a dataset fails, or null. ``out`` takes what is
+    read again."""
+    items = written(scale_items(answers, item_patterns(rules)), os.path.join(out, "scale_items"))
+    records = written(scale_answers(answers, items), os.path.join(out, "scale_answers"))
+    datasets = [r.dataset for r in members.select("dataset").distinct().collect()]  # datasets are few
+    return first_failures(member_facts(t, members), datasets, items, records, rules, out)
+
+
+def first_failures(people: DataFrame, datasets: list[str], items: DataFrame, records: DataFrame, rules: list[Row], out: str) -> DataFrame:
+    """The first rule that each of ``people`` (see :func:`member_facts`) fails, by their ``records`` (see
+    :func:`scale_answers`).
 
     Most rules look at one member alone and are settled in one pass, in which rules are rows and not
     expressions, so that the plan does not grow with them. The others are fitted on the members who
     are still there, in rule order: attention checks, which follow each other, on one small table of
-    answer counts, and each vote on atypical patterns by itself. ``out`` takes what is read again.
+    answer counts, and each vote on atypical patterns by itself.
     """
-    patterns = sorted({p for r in rules for p in r["items"] or []})
+    patterns = item_patterns(rules)
     scales = {r.rule_order: [patterns.index(p) for p in r["items"] or []] for r in rules}
-    items = written(scale_items(answers, patterns), os.path.join(out, "scale_items"))
-    records = written(scale_answers(answers, items), os.path.join(out, "scale_answers"))
-    asked = {r.dataset: [] for r in members.select("dataset").distinct().collect()}  # datasets are few
+    asked = {dataset: [] for dataset in datasets}
     for r in items.select("dataset", "scale").distinct().collect():
         asked.setdefault(r.dataset, []).append(r.scale)
-    whole, single = rules_by_dataset(t.spark, rules, scales, asked)
-
-    m = with_export_info(members, t.exports, ["submission_year"])
-    age = free_text_age("age_text", "submission_year").cast("string")
-    m = m.select(*MEMBER, duration_seconds("startdate", "submitdate").alias("seconds"), linkage_key(*map(F.col, ("id_code_1", "id_code_2", "id_code_3")), age).alias("match_key"))
-    found = m.filter("match_key is not null").join(roster_keys(t.roster), "match_key", "left_semi")
-    people = m.drop("match_key").join(found.select(*MEMBER, F.lit(True).alias("on_roster")), MEMBER, "left").fillna(False, ["on_roster"])
+    whole, single = rules_by_dataset(people.sparkSession, rules, scales, asked)
     passed = 1 + max([r.rule_order for r in rules], default=0)
     state = reliable_checkpoint(_failed_alone(people, records, whole, single, passed))
 
@@ -363,17 +388,23 @@ class Cleaned:
     summary: DataFrame
 
 
+def dataset_members(t: Tables, out: str) -> DataFrame:
+    """The members of all country datasets but those of exports excluded from cleaning. Writes the split
+    datasets under ``out``."""
+    cleaned = t.exports.filter(~F.col("excluded_from_cleaning"))
+    return split_submissions(t, out).filter("dataset is not null").join(cleaned, "export_name", "left_semi")
+
+
 def clean_datasets(t: Tables, out: str) -> Cleaned:
     """Split all exports and screen their datasets.
 
     Writes under ``out`` the split datasets, their ``answers``, ``flagged``, ``survivors`` by ``source_dataset``
-    (``<dataset>_clean``) and ``rule_counts``. One row per dataset, with the time of the run, is
-    appended to the table ``cohort_summary`` that all runs share. Warns of rules that name a dataset
-    that is not there.
+    (``<dataset>_clean``) and ``rule_counts``. Last, one row per dataset, with the time and folder of the
+    run, is appended to the table ``cohort_summary`` that all runs share: a run that stopped halfway is
+    not in it (see :func:`~panelspark.sources.tables.last_run`). Warns of rules that name a dataset that
+    is not there.
     """
-    routed = split_submissions(t, out)
-    cleaned = t.exports.filter(~F.col("excluded_from_cleaning"))
-    members = routed.filter("dataset is not null").join(cleaned, "export_name", "left_semi")
+    members = dataset_members(t, out)
     rules = t.screen_rules.orderBy("rule_order").collect()  # the configured rules, a few dozen
     answers = written(member_answers(t, members), os.path.join(out, "answers"))
     flagged = written(screen_members(t, members, answers, rules, out), os.path.join(out, "flagged"))
@@ -390,12 +421,12 @@ def clean_datasets(t: Tables, out: str) -> Cleaned:
     share = 100 * (F.col("initial_n") - F.col("final_n")) / F.col("initial_n")
     summary = summary.withColumn("percentage_removed", share).withColumn("run_ts", F.timestamp_micros(F.lit(time.time_ns() // 1000)))
     summary = written(summary, os.path.join(out, "summary"))
-    summary.write.mode("append").parquet(os.path.join(output_root(t.spark), "cohort_summary"))
 
     named = {d for r in rules for d in [*(r.only_datasets or []), *(r.except_datasets or [])]}
     there = {r.dataset for r in counts.filter(F.col("dataset").isin(*named)).select("dataset").distinct().collect()}
     for name in sorted(named - there):
         warnings.warn(f"a screening rule names the dataset {name!r}, which is not there", stacklevel=2)
+    record_run(summary, "cohort_summary", out)
     return Cleaned(members, answers, flagged, summary)
 
 

@@ -7,6 +7,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 RAW_TABLES = (
     "respondents",
@@ -86,6 +87,22 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return os.path.join(output_root(spark), job, uuid.uuid4().hex)
 
 
+def record_run(summary: DataFrame, table: str, out: str) -> None:
+    """Append the ``summary`` of a finished run, with its folder as ``run_dir``, to a table that all runs
+    share. Jobs do this after all other writes, and the rows appear together in one file, so whoever
+    starts from this table never reads a run that stopped halfway."""
+    rows = summary.withColumn("run_dir", F.lit(out)).coalesce(1)  # a few rows for each dataset
+    rows.write.mode("append").parquet(os.path.join(output_root(summary.sparkSession), table))
+
+
+def last_run(spark: SparkSession, table: str) -> str | None:
+    """The folder of the run recorded last in a table of :func:`record_run`; none before the first."""
+    if not folder_names(spark, os.path.join(output_root(spark), table)):
+        return None
+    runs = spark.read.option("mergeSchema", True).parquet(os.path.join(output_root(spark), table))
+    return runs.agg(F.max_by("run_dir", "run_ts")).first()[0]
+
+
 def written(df: DataFrame, path: str, *partitions: str) -> DataFrame:
     """Write ``df`` to a new folder and read it back. Spark then knows its size, so that joins
     with a small table become broadcasts and those with a large one do not."""
