@@ -474,7 +474,7 @@ def pivot_answers_wide(spark: SparkSession, root: str) -> DataFrame:
     """
     t = Tables(spark, root)
     cur = _canonical(t)
-    items = item_catalogue(cur, "canonical_item")
+    items = item_catalogue(A.with_canonical_items(t.answers.select("export_name", "item").distinct(), t.exports), "canonical_item")
     text_items = [i for i in items if i.endswith("_content")]
     num_items = [i for i in items if not i.endswith("_content")]
     is_text = F.col("canonical_item").endswith("_content")

@@ -6,10 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelspark import config as C
-from panelspark.plans import clean, merge, screening, split
+from panelspark.plans import clean, cohorts, merge, screening, split
 from panelspark.plans.merged import own_questions
 from panelspark.plans.screening import default_rules
-from panelspark.sources.tables import output_root
+from panelspark.sources.tables import last_run, output_root
 
 
 @pytest.fixture(scope="module")
@@ -113,3 +113,21 @@ def test_goals_and_labels(merged):
 def test_other_questionnaire_of_the_same_name(spark):
     rows = spark.createDataFrame([("ZA_AUTO", "CAAS_1"), ("CN_410532", "CAAS_1")], "dataset string, item string")
     assert {tuple(r) for r in own_questions(rows).collect()} == {("ZA_AUTO", "CAAS_S_1"), ("CN_410532", "CAAS_1")}
+
+
+def test_a_run_that_stops_halfway_is_not_found(spark, small, monkeypatch):
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    clean.clean_corpus(spark, small)
+    found = last_run(spark, "cohort_summary")
+    kept = spark.read.parquet(os.path.join(found, "survivors"))
+    summary = spark.read.parquet(os.path.join(found, "summary"))
+    assert kept.count() == summary.agg(F.sum("final_n")).first()[0]
+    with monkeypatch.context() as m:
+        m.setattr(cohorts, "rule_counts", stop)  # survivors are written by then, their counts are not
+        with pytest.raises(RuntimeError, match="stopped"):
+            clean.clean_corpus(spark, small)
+    assert last_run(spark, "cohort_summary") == found
+    clean.clean_corpus(spark, small)
+    assert last_run(spark, "cohort_summary") != found
