@@ -10,15 +10,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelspark.llm.whole_vectors import matrix, products, whole_vectors
+from panelspark.llm.whole_vectors import LARGEST, matrix, products, whole_vectors
 from panelspark.sources.tables import new_run_dir, written
 
 #: Split points at each node of the tree, and levels at most.
 WAYS, DEPTH = 8, 12
 #: Stored rows, and anchors, that one task compares at most; larger leaves are split.
 CHUNK = 4096
-#: A score below and above all others.
-LOWEST, HIGHEST = -(1 << 62), 1 << 62
+#: The lowest and the highest score.
+LOWEST, HIGHEST = -LARGEST, LARGEST
 
 
 class SplitTree:
@@ -182,19 +182,19 @@ class Searcher:
 
     def __init__(self, rows: DataFrame, out: str, sample: int):
         self.sample = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample).toArrow()
-        size = F.aggregate("numbers", F.lit(0).cast("long"), lambda total, x: total + x.cast("long") * x)
+        size = F.aggregate("numbers", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
         count, longest = rows.agg(F.count("*"), F.max(size)).head()
         leaf = max(32, len(self.sample) * CHUNK // max(count, 1))
         self.tree = SplitTree(matrix(self.sample["numbers"]), (longest or 0) ** 0.5, leaf)
         ranges = rows.select("numbers").mapInArrow(_ranges(self.tree), "node long, child long, point long, near double, far double")
         for r in ranges.groupBy("node", "child", "point").agg(F.min("near").alias("near"), F.max("far").alias("far")).collect():
             self.tree.near[r.node][r.child, r.point], self.tree.far[r.node][r.child, r.point] = r.near, r.far
-        self.rows = written(rows.mapInArrow(_leaves(self.tree), "vec_id long, label long, numbers array<int>, leaf int"), os.path.join(out, "leaves"))
+        self.rows = written(rows.mapInArrow(_leaves(self.tree), "vec_id long, label long, numbers array<long>, leaf int"), os.path.join(out, "leaves"))
 
     def highest(self, anchors: DataFrame, same: bool, wanted: int, out: str) -> DataFrame:
         """The ``wanted`` rows with the highest scores in each window of each anchor, among those with
         its label or with another. Anchors have ``low`` and ``high``, the ends of their windows."""
-        schema = "vec_id long, label long, numbers array<int>, low array<long>, high array<long>, leaf int"
+        schema = "vec_id long, label long, numbers array<long>, low array<long>, high array<long>, leaf int"
         sent = written(anchors.mapInArrow(_route(self.tree, self.sample, same, wanted), schema), out)
         pieces = []
         for rows in (self.rows, sent):  # pieces of each leaf; a row for each leaf at most
@@ -230,13 +230,13 @@ def mine_hard_negatives(
     Returns ``anchor_id``, ``positive_id``, ``rank`` (from 1), ``negative_id``, ``positive_score`` and
     ``negative_score``, with up to ``negatives`` rows for each positive, highest score first; ties go to
     the smaller id. A positive score below 0 has no negatives. Rows take no part if their id, label or
-    vector is null, if the vector holds a null, non-finite or huge number (see
-    :func:`~panelspark.llm.whole_vectors.whole_vectors`), or if it has another length than most. Of
-    rows with one id, the one with the least label and vector counts. An empty table gives no rows.
-    Other columns are not returned.
+    vector is null, if the vector holds a null or a non-finite number, or if it has another length than
+    most. Of rows with one id, the one with the least label and vector counts. A score beyond the range
+    of 64 bits counts as the end of that range. An empty table gives no rows. Other columns are not
+    returned.
     """
     out = new_run_dir(vectors.sparkSession, "hard_negatives")
-    rows = whole_vectors(vectors.filter("vec_id is not null and label is not null"), scale, "label")
+    rows = whole_vectors(vectors.filter("vec_id is not null and label is not null"), scale, "label", limit=float("inf"), kind="long")
     rows = rows.groupBy("vec_id").agg(F.min(F.struct(F.col("label").cast("long").alias("label"), "numbers")).alias("r")).select("vec_id", "r.*")
     rows = written(rows, os.path.join(out, "numbers"))
     usual = rows.groupBy(F.size("numbers").alias("width")).count().orderBy(F.desc("count"), "width").head()

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from panelspark.llm.centroids import cluster_vectors
 from panelspark.llm.hard_negatives import mine_hard_negatives
+from panelspark.llm.whole_vectors import LARGEST, products
 
 SCHEMA = "vec_id long, embedding array<double>, label int, cluster string, window int"
 
@@ -84,3 +85,18 @@ def test_hard_negatives_of_few_rows(spark):
     got = [tuple(r) for r in mine_hard_negatives(rows, F.col("vec_id") % 20 == 0).collect()]
     assert got == [(20, 21, 1, 22, 65536, 32768)]
     assert mine_hard_negatives(rows.limit(0), F.col("vec_id") % 20 == 0).count() == 0
+
+
+def test_hard_negatives_of_large_numbers(spark):
+    """Components far beyond the usual range, in some rows and in all."""
+    draw = np.random.default_rng(4)
+    rows = {i: ((draw.normal(size=8) * (3e5 if i % 3 else 1)).tolist(), int(draw.integers(0, 3))) for i in range(300)}
+    got = mine_hard_negatives(table(spark, [(i, *r) for i, r in rows.items()]), F.col("vec_id") % 20 == 0, sample=100)
+    got = {(r.anchor_id, r.positive_id, r["rank"], r.negative_id, r.positive_score, r.negative_score) for r in got.collect()}
+    assert got == expected_negatives(rows, range(0, 300, 20), 5, 10) and len(got) > 100
+
+
+def test_products_beyond_floating_point():
+    numbers = np.array([[3, 2**40 + 1], [2**30 + 1, -5], [2**62, 2**62], [7, 0]])
+    exact = [[sum(int(x) * int(y) for x, y in zip(a, b, strict=True)) for b in numbers] for a in numbers]
+    assert products(numbers, numbers).tolist() == [[max(-LARGEST, min(LARGEST, x)) for x in row] for row in exact]
