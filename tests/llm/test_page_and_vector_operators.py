@@ -108,3 +108,19 @@ def test_nearest_neighbours(spark):
         hits += len({v for v, _ in found[q].values()} & set(best.tolist()))
     assert hits >= 0.9 * 450 and len(found) == 45
     assert nearest_neighbours(table.limit(0), table.limit(0)).count() == 0
+
+
+def test_nearest_neighbours_of_uneven_vectors(spark):
+    """Lengths that differ a thousandfold, and vectors of mostly zeros: none of the nearest is missed."""
+    draw = np.random.default_rng(6)
+    vectors = draw.normal(size=(1200, 32)) * draw.lognormal(0, 1.5, (1200, 1))
+    vectors[600:] *= draw.random((600, 32)) < 0.1
+    vectors[:, 0] += 0.01
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = {}
+    for r in nearest_neighbours(table, table.filter("vec_id % 20 = 0"), wanted=10).collect():
+        found.setdefault(r.query_id, {})[r["rank"]] = r.vec_id
+    for q in range(0, 1200, 20):
+        score = vectors @ vectors[q]
+        score[q] = -np.inf
+        assert [found[q][k] for k in range(1, 11)] == np.lexsort((np.arange(1200), -score))[:10].tolist()
