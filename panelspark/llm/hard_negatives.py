@@ -200,7 +200,8 @@ class Searcher:
         for rows in (self.rows, sent):  # pieces of each leaf; a row for each leaf at most
             size = {r.leaf: r["count"] for r in rows.groupBy("leaf").count().collect()}
             pieces.append(F.get(F.array(*[F.lit(-(-size.get(k, 1) // CHUNK)) for k in range(self.tree.leaves)]), F.col("leaf")))
-        own = [F.pmod(F.xxhash64("vec_id"), p) for p in pieces]
+        # both sides number the pieces by the same type, or equal ones would be dealt to different tasks
+        own = [F.pmod(F.xxhash64("vec_id"), p).cast("int") for p in pieces]
         every = [F.explode(F.sequence(F.lit(0), p - 1)) for p in pieces]
         keys = ["leaf", "row_piece", "anchor_piece"]
         stored = self.rows.select("*", own[0].alias("row_piece"), every[1].alias("anchor_piece")).groupBy(*keys)

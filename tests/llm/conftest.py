@@ -16,3 +16,12 @@ def docs(spark):
         return spark.createDataFrame([(i, t, "x") for i, t in rows], "doc_id long, text string, bucket string")
 
     return make
+
+
+@pytest.fixture()
+def many_tasks(spark):
+    """Small tables stay spread over several tasks, as large ones are."""
+    name = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(name, "false")
+    yield
+    spark.conf.unset(name)

@@ -100,3 +100,11 @@ def test_products_beyond_floating_point():
     numbers = np.array([[3, 2**40 + 1], [2**30 + 1, -5], [2**62, 2**62], [7, 0]])
     exact = [[sum(int(x) * int(y) for x, y in zip(a, b, strict=True)) for b in numbers] for a in numbers]
     assert products(numbers, numbers).tolist() == [[max(-LARGEST, min(LARGEST, x)) for x in row] for row in exact]
+
+
+def test_hard_negatives_over_many_tasks(spark, many_tasks):
+    draw = np.random.default_rng(7)
+    rows = {i: (draw.normal(size=8).tolist(), int(draw.integers(0, 4))) for i in range(1200)}
+    got = mine_hard_negatives(table(spark, [(i, *r) for i, r in rows.items()]), F.col("vec_id") % 20 == 0, sample=400)
+    got = {(r.anchor_id, r.positive_id, r["rank"], r.negative_id, r.positive_score, r.negative_score) for r in got.collect()}
+    assert got == expected_negatives(rows, range(0, 1200, 20), 5, 10)
