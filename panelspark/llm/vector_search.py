@@ -187,7 +187,8 @@ def nearest_neighbours(stored: DataFrame, queries: DataFrame, wanted: int = 20,
     for rows in (held, put):
         size = {r.list: r["count"] for r in rows.groupBy("list").count().collect()}
         pieces.append(F.array(*(F.lit(-(-size.get(k, 1) // CHUNK)) for k in range(len(lists.centres)))))
-    own = [F.pmod(F.xxhash64("vec_id"), F.get(p, F.col("list").cast("int"))).alias("own") for p in pieces]
+    # both sides number the pieces by the same type, or equal ones would be dealt to different tasks
+    own = [F.pmod(F.xxhash64("vec_id"), F.get(p, F.col("list").cast("int"))).cast("int").alias("own") for p in pieces]
     all_of = [F.explode(F.sequence(F.lit(0), F.get(p, F.col("list").cast("int")) - 1)).alias("other") for p in pieces]
     held = held.select("vec_id", "vector", "list", own[0], all_of[1]).groupBy("list", "own", "other")
     put = put.select("vec_id", "vector", "least", "list", own[1].alias("other"), all_of[0].alias("own")).groupBy("list", "own", "other")

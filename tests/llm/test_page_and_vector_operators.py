@@ -110,7 +110,7 @@ def test_nearest_neighbours(spark):
     assert nearest_neighbours(table.limit(0), table.limit(0)).count() == 0
 
 
-def test_nearest_neighbours_of_uneven_vectors(spark):
+def test_nearest_neighbours_of_uneven_vectors(spark, many_tasks):
     """Lengths that differ a thousandfold, and vectors of mostly zeros: none of the nearest is missed."""
     draw = np.random.default_rng(6)
     vectors = draw.normal(size=(1200, 32)) * draw.lognormal(0, 1.5, (1200, 1))
