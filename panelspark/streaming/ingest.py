@@ -1,18 +1,18 @@
 """Streaming ingest of answers into the current-answer table.
 
 Answer rows arrive as files in any order and any micro-batch split, possibly repeated
-and possibly days late. The stream keeps, per ``(sub_id, item)``, the winning version
-(latest ``answered_at``, then the larger value, then the larger label, nulls lowest) and
-the set of distinct versions seen, in Spark's state store. No watermark is set, since a
-late answer must still replace an older one.
-
-The sink is an upsert into a keyed table in merge-on-read form: each micro-batch writes
-the full new value of every key it changed into its own folder
-``changes/batch_id=<n>``, overwriting that folder, so a batch replayed after a failure
-rewrites the same rows (exactly once). The current table is the latest batch's row per
+and possibly days late. The target is a table keyed by ``(sub_id, item)`` that holds, per
+key, the distinct versions seen. The winning one has the latest ``answered_at``, then the
+larger value, then the larger label, nulls lowest. No version is ever given up, since a late
+answer must still replace an older one.
+
+The upsert is in merge-on-read form: each micro-batch writes one row for every key it
+holds into its own folder ``changes/batch_id=<n>``, overwriting that folder, so a batch
+replayed after a failure rewrites the same rows (exactly once). Readers merge the rows of a
 key (:func:`read_current`); :func:`compact` folds the finished batches into a snapshot,
-after which reads scan the snapshot and the later batches only. Restart from the checkpoint folder resumes at the first unfinished batch with the state
-of the last finished one.
+after which reads scan the snapshot and the later batches only. The stream itself keeps no
+state between batches, so memory does not grow with the table. Restart from the checkpoint
+folder resumes at the first unfinished batch.
 """
 
 from __future__ import annotations
@@ -28,29 +28,30 @@ from panelspark.sources.tables import folder_names, is_file
 
 KEY = ["sub_id", "item"]
 OUTPUT_COLUMNS = ["sub_id", "export_name", "item", "value", "value_label", "answered_at", "n_versions"]
+#: The stored table.
+TABLE = "sub_id bigint, item string, versions array<struct<answered_at: timestamp, value: double, value_label: string, export_name: string>>"
 
 
-def current_answer_updates(answers: DataFrame) -> DataFrame:
-    """Per key, the winning version and the number of distinct versions so far. Works
-    on a batch or a streaming DataFrame; on a stream it is a stateful aggregate."""
+def _keyed(versions: DataFrame) -> DataFrame:
+    """One row per key with its distinct ``versions``."""
     version = F.struct("answered_at", "value", "value_label", "export_name")
-    return answers.groupBy(*KEY).agg(
-        F.max(version).alias("w"), F.collect_set(version).alias("versions")
-    ).select(
-        "sub_id",
-        F.col("w.export_name").alias("export_name"),
-        "item",
-        F.col("w.value").alias("value"),
-        F.col("w.value_label").alias("value_label"),
-        F.col("w.answered_at").alias("answered_at"),
-        F.size("versions").cast("long").alias("n_versions"),
-    )
+    return versions.groupBy(*KEY).agg(F.collect_set(version).alias("versions"))
+
+
+def _merged(parts: list[DataFrame]) -> DataFrame:
+    """The rows of all parts with one row per key. A single part has no more than that."""
+    if len(parts) == 1:
+        return parts[0]
+    rows = parts[0]
+    for p in parts[1:]:
+        rows = rows.unionByName(p)
+    return _keyed(rows.select(*KEY, F.explode("versions").alias("v")).select(*KEY, "v.*"))
 
 
 def _upsert(target: str):
-    def write_batch(updates: DataFrame, batch_id: int) -> None:
+    def write_batch(answers: DataFrame, batch_id: int) -> None:
         path = os.path.join(target, "changes", f"batch_id={batch_id}")
-        updates.write.mode("overwrite").parquet(path)
+        _keyed(answers).write.mode("overwrite").parquet(path)
 
     return write_batch
 
@@ -75,12 +76,7 @@ def start_ingest(
         # file source lists folders.
         path = os.path.join(os.path.dirname(source), "{" + os.path.basename(source) + "}")
     stream = reader.parquet(path).select("sub_id", "export_name", "item", "value", "value_label", "answered_at")
-    writer = (
-        current_answer_updates(stream)
-        .writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(_upsert(target))
-    )
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(_upsert(target))
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
@@ -96,63 +92,44 @@ def _latest_snapshot(spark: SparkSession, target: str) -> int | None:
     return max(done) if done else None
 
 
+def _parts(spark: SparkSession, target: str, upto: int | None = None) -> list[DataFrame]:
+    """The newest complete snapshot (``snapshot/upto=<n>``), if any, and the change folders after it,
+    as far as batch ``upto``. Each holds a key once."""
+    snapshot = _latest_snapshot(spark, target)
+    paths = [] if snapshot is None else [os.path.join(target, "snapshot", f"upto={snapshot}")]
+    for batch in _batches(spark, target):
+        if (snapshot is None or batch > snapshot) and (upto is None or batch <= upto):
+            paths.append(os.path.join(target, "changes", f"batch_id={batch}"))
+    return [spark.read.schema(TABLE).parquet(path) for path in paths]
+
+
+def _batches(spark: SparkSession, target: str) -> list[int]:
+    names = folder_names(spark, os.path.join(target, "changes"))
+    return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith("batch_id="))
+
+
 def read_current(spark: SparkSession, target: str) -> DataFrame:
-    """The current-answer table: per key, the row of the latest batch that changed it.
-
-    Reads the newest complete snapshot (``snapshot/upto=<n>``), if any, as batch ``n``
-    and only the change folders after it; one aggregate by key settles the rest.
-    """
-    changes_dir = os.path.join(target, "changes")
-    upto = _latest_snapshot(spark, target)
-    parts = []
-    if any(n.startswith("batch_id=") for n in folder_names(spark, changes_dir)):
-        changes = spark.read.parquet(changes_dir)
-        if upto is not None:
-            changes = changes.filter(F.col("batch_id") > upto)
-        parts.append(changes)
-    if upto is not None:
-        snap = spark.read.parquet(os.path.join(target, "snapshot", f"upto={upto}"))
-        parts.append(snap.withColumn("batch_id", F.lit(upto)))
-    if not parts:
-        return spark.createDataFrame([], _target_schema())
-    rows = parts[0]
-    for p in parts[1:]:
-        rows = rows.unionByName(p)
-    latest = F.max_by(F.struct(*OUTPUT_COLUMNS), F.col("batch_id"))
-    return rows.groupBy(*KEY).agg(latest.alias("r")).select(*[F.col(f"r.{c}").alias(c) for c in OUTPUT_COLUMNS])
+    """The current-answer table: per key, the winning version and the number of distinct ones."""
+    parts = _parts(spark, target)
+    rows = _merged(parts) if parts else spark.createDataFrame([], TABLE)
+    rows = rows.select(*KEY, F.array_max("versions").alias("w"), F.size("versions").cast("long").alias("n_versions"))
+    return rows.select(*KEY, "w.*", "n_versions").select(*OUTPUT_COLUMNS)
 
 
 def compact(spark: SparkSession, target: str) -> int | None:
     """Fold every finished batch into a new snapshot ``snapshot/upto=<n>``, so later
     reads scan one table plus the batches after it. Nothing is deleted; older change
     folders are simply no longer read. Returns ``n``, or None when there is nothing."""
-    changes_dir = os.path.join(target, "changes")
-    batches = [int(n.split("=", 1)[1]) for n in folder_names(spark, changes_dir) if n.startswith("batch_id=")]
+    batches = _batches(spark, target)
     if not batches:
         return None
-    upto = max(batches)
-    # Only batches up to ``upto`` go into the snapshot, even if more arrive meanwhile.
-    changes = spark.read.parquet(changes_dir).filter(F.col("batch_id") <= upto)
-    previous = _latest_snapshot(spark, target)
-    if previous is not None:
-        changes = changes.filter(F.col("batch_id") > previous)
-        snap = spark.read.parquet(os.path.join(target, "snapshot", f"upto={previous}"))
-        changes = changes.unionByName(snap.withColumn("batch_id", F.lit(previous)))
-    latest = F.max_by(F.struct(*OUTPUT_COLUMNS), F.col("batch_id"))
-    current = changes.groupBy(*KEY).agg(latest.alias("r")).select(
-        *[F.col(f"r.{c}").alias(c) for c in OUTPUT_COLUMNS]
-    )
-    current.write.mode("overwrite").parquet(os.path.join(target, "snapshot", f"upto={upto}"))
+    upto = batches[-1]
+    if upto != _latest_snapshot(spark, target):
+        # Only batches up to ``upto`` go into the snapshot, even if more arrive meanwhile.
+        _merged(_parts(spark, target, upto)).write.mode("overwrite").parquet(os.path.join(target, "snapshot", f"upto={upto}"))
     return upto
 
 
-def _target_schema() -> str:
-    return (
-        "sub_id bigint, export_name string, item string, value double, value_label string, "
-        "answered_at timestamp, n_versions bigint"
-    )
-
-
 def ingest_answers(
     spark: SparkSession, source: str, target: str, checkpoint: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:

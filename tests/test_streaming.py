@@ -92,3 +92,13 @@ def test_folders_may_be_uris(spark):
     _write_files(os.path.join(base, "in"), [_rows()], 0)
     found = ingest_answers(spark, *(f"file://{base}/{name}" for name in ("in", "out", "checkpoint")))
     assert found.count() == 4
+
+
+def test_the_stream_keeps_no_answers_in_memory_between_batches(spark):
+    """What was seen is kept in the table, so the checkpoint holds no state that grows with it."""
+    base = tempfile.mkdtemp(prefix="panelspark-stream-")
+    src, target, ckpt = (os.path.join(base, x) for x in ("in", "out", "checkpoint"))
+    _write_files(src, [[r] for r in _rows()], 0)
+    found = ingest_answers(spark, src, target, ckpt, max_files_per_trigger=1)
+    assert _as_set(found) == _as_set(current_answers(spark.createDataFrame(_rows(), SCHEMA)))
+    assert "offsets" in os.listdir(ckpt) and "state" not in os.listdir(ckpt)
