@@ -6,6 +6,7 @@ collected it, lost to a technical error (991), or not given (999).
 
 from __future__ import annotations
 
+import math
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -32,6 +33,10 @@ from panelspark.sources.tables import Tables, new_run_dir, written
 TEXT_DOMAINS = {"gender_v1": "gender", "gender_v2": "gender", "nationality": "country", "origin": "country", "occupation_sk": "occupation"}
 
 
+#: Members whose wide rows of scale items one task builds at a time.
+MEMBERS_PER_TASK = 10_000
+
+
 def _demographics(t: Tables, members: DataFrame) -> tuple[DataFrame, dict[str, tuple[Column, str, Column]]]:
     """The members with what the columns need, and for each column its value, the source column
     that decides whether a dataset collected it, and the datasets that have it."""
@@ -128,6 +133,15 @@ def own_questions(numbers: DataFrame) -> DataFrame:
     return numbers.withColumn("item", item)
 
 
+def side_by_side(numbers: DataFrame, items: list[str], tasks: int) -> DataFrame:
+    """One wide row for each member, with a column for each of the ``items``.
+
+    The answers of a member are brought together before the pivot, so that each of the ``tasks``
+    holds wide rows of its own members only, not of all members who answered one of its items.
+    """
+    return numbers.repartition(tasks, *MEMBER).groupBy(*MEMBER).pivot("item", items).agg(F.max("number"))
+
+
 def merge_items(t: Tables, cleaned: Cleaned, out: str) -> DataFrame:
     """The scale answers of each member who passed the screen, one column for each item in the
     order of scales and item numbers, with coded missing values. One pivot, then column expressions."""
@@ -139,7 +153,7 @@ def merge_items(t: Tables, cleaned: Cleaned, out: str) -> DataFrame:
     held = asked.groupBy("dataset").agg(F.collect_set("item").alias("held"))
     kept = cleaned.members.select(*MEMBER, _faulty().alias("faulty"))
     kept = kept.join(cleaned.flagged.filter("failed_rule is null").select(*MEMBER), MEMBER, "left_semi")
-    wide = numbers.groupBy(*MEMBER).pivot("item", items).agg(F.max("number"))
+    wide = side_by_side(numbers, items, math.ceil(cleaned.flagged.count() / MEMBERS_PER_TASK) or 1)
     by_design, lost, missing = (F.lit(float(code)) for code in (C.BY_DESIGN, C.TECHNICAL_ERROR, C.NO_ANSWER))
     labels = {"labels": {str(k): v for k, v in C.MISSING_LABELS.items()}, "na_values": list(C.MISSING_CODES)}
 

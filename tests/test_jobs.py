@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from panelspark import config as C
 from panelspark.plans import clean, cohorts, merge, screening, split
-from panelspark.plans.merged import own_questions
+from panelspark.plans.merged import own_questions, side_by_side
 from panelspark.plans.screening import default_rules
 from panelspark.sources.tables import last_run, output_root
 
@@ -110,6 +110,15 @@ def test_goals_and_labels(merged):
     assert m.merged.schema["FTOS_v1_1"].metadata["na_values"] == [990, 991, 999]
 
 
+def test_wide_rows_are_built_where_their_members_are(spark, capsys):
+    rows = [("A", False, 1, "X_1", 3.0), ("A", False, 1, "X_2", 4.0), ("A", True, 1, "X_2", 5.0), ("A", True, 1, "X_2", 2.0)]
+    numbers = spark.createDataFrame(rows, "dataset string, late boolean, sub_id long, item string, number double")
+    wide = side_by_side(numbers, ["X_1", "X_2"], 3)
+    wide.explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+    assert {tuple(r) for r in wide.collect()} == {("A", False, 1, 3.0, 4.0), ("A", True, 1, None, 5.0)}
+
+
 def test_other_questionnaire_of_the_same_name(spark):
     rows = spark.createDataFrame([("ZA_AUTO", "CAAS_1"), ("CN_410532", "CAAS_1")], "dataset string, item string")
     assert {tuple(r) for r in own_questions(rows).collect()} == {("ZA_AUTO", "CAAS_S_1"), ("CN_410532", "CAAS_1")}
