@@ -2,7 +2,7 @@
 that combine them across scales.
 
 The per-respondent profile table (one row per respondent, one array per scale) is
-checkpointed to the session's checkpoint folder: every scale's moments, the models and
+stored in the session's shared folder: every scale's moments, the models and
 the scoring read it, so the answers are deduplicated and shuffled once, and a lost
 executor does not replay the whole lineage.
 """
@@ -30,7 +30,7 @@ from panelspark.operators.personfit import (
 )
 from panelspark.operators.profiles import scale_profiles
 from panelspark.operators.screens import complete
-from panelspark.sources.tables import Tables, reliable_checkpoint
+from panelspark.sources.tables import Tables, stored
 
 VOTE_SCALES = (C.FTOS, C.LPS, C.MLQ)
 
@@ -38,10 +38,10 @@ VOTE_SCALES = (C.FTOS, C.LPS, C.MLQ)
 def profiles(t: Tables, scales: Sequence[Scale], persist: bool = True) -> DataFrame:
     cur = A.with_canonical_items(A.current_answers(t.answers), t.exports)
     if persist:
-        cur = reliable_checkpoint(cur)
+        cur = stored(cur)
     prof = scale_profiles(cur, scales, answer_number("value", "value_label"))
     if persist:
-        prof = reliable_checkpoint(prof)
+        prof = stored(prof)
     return prof
 
 
@@ -120,7 +120,7 @@ def share_vote(flags, applicable, threshold: float):
 
 def mahalanobis_scores(spark: SparkSession, root: str, p: float = 0.001) -> DataFrame:
     prof = profiles(Tables(spark, root), [C.FTOS], persist=False)
-    rows = reliable_checkpoint(complete_rows(prof, C.FTOS))  # read once to fit and once to score
+    rows = stored(complete_rows(prof, C.FTOS))  # read once to fit and once to score
     return mahalanobis_complete(rows, "dataset", C.FTOS.max_item, p).select(
         "sub_id", "dataset", "d2", F.col("md_flag").alias("flagged")
     )
@@ -128,7 +128,7 @@ def mahalanobis_scores(spark: SparkSession, root: str, p: float = 0.001) -> Data
 
 def mahalanobis_partial_scores(spark: SparkSession, root: str, p: float = 0.001) -> DataFrame:
     prof = profiles(Tables(spark, root), [C.FTOS], persist=False).filter(F.col("p_FTOS.k") > 0)
-    rows = reliable_checkpoint(prof.select("sub_id", F.col("export_name").alias("dataset"), F.col("p_FTOS.xs").alias("xs")))
+    rows = stored(prof.select("sub_id", F.col("export_name").alias("dataset"), F.col("p_FTOS.xs").alias("xs")))
     return mahalanobis_partial(rows, "dataset", C.FTOS.max_item, p).select(
         "sub_id", "dataset", "n_items", "d2", F.col("md_flag").alias("flagged")
     )
@@ -136,7 +136,7 @@ def mahalanobis_partial_scores(spark: SparkSession, root: str, p: float = 0.001)
 
 def guttman_scores(spark: SparkSession, root: str, threshold: float = 2.0) -> DataFrame:
     prof = profiles(Tables(spark, root), [C.FTOS], persist=False)
-    g = guttman(reliable_checkpoint(complete_rows(prof, C.FTOS)), "dataset")
+    g = guttman(stored(complete_rows(prof, C.FTOS)), "dataset")
     return standardize(g, "dataset", "g", threshold).select("sub_id", "dataset", "g", "z", "flagged")
 
 

@@ -3,6 +3,7 @@
 import datetime
 
 from panelspark.operators.answers import ANSWER_COLUMNS, current_answers
+from panelspark.sources.tables import stored
 
 EARLY, LATE = datetime.datetime(2024, 1, 1), datetime.datetime(2024, 1, 2)
 
@@ -27,3 +28,10 @@ def test_latest_answer_wins_and_repeats_count_once(spark, capsys):
     got = {(r.sub_id, r.item): (r.value, r.value_label, r.n_versions) for r in found.collect()}
     assert got == {(1, "X_1"): (2.0, "b", 4), (1, "x_1"): (None, None, 1), (2, "X_1"): (None, None, 1)}
     assert found.count() == 3
+
+
+def test_stored_tables_are_read_by_column(spark, capsys):
+    rows = stored(spark.createDataFrame([(1, "a", [2.0])], "sub_id long, item string, xs array<double>"))
+    assert [tuple(r) for r in rows.collect()] == [(1, "a", [2.0])]
+    rows.select("item").explain()
+    assert "ReadSchema: struct<item:string>" in capsys.readouterr().out
