@@ -36,9 +36,7 @@ VOTE_SCALES = (C.FTOS, C.LPS, C.MLQ)
 
 
 def profiles(t: Tables, scales: Sequence[Scale], persist: bool = True) -> DataFrame:
-    cur = A.with_canonical_items(A.current_answers(t.answers), t.exports)
-    if persist:
-        cur = stored(cur)
+    cur = stored(A.with_canonical_items(A.current_answers(t.answers), t.exports))  # profiles read it three times
     prof = scale_profiles(cur, scales, answer_number("value", "value_label"))
     if persist:
         prof = stored(prof)
