@@ -2,6 +2,7 @@
 
 import datetime
 
+from panelspark.operators import answers as A
 from panelspark.operators.answers import ANSWER_COLUMNS, current_answers
 from panelspark.sources.tables import stored
 
@@ -35,3 +36,11 @@ def test_stored_tables_are_read_by_column(spark, capsys):
     assert [tuple(r) for r in rows.collect()] == [(1, "a", [2.0])]
     rows.select("item").explain()
     assert "ReadSchema: struct<item:string>" in capsys.readouterr().out
+
+
+def test_more_answers_take_more_tasks(spark, monkeypatch):
+    """A task sorts no more answers of a large table than of a small one."""
+    rows = spark.range(2000).selectExpr("id AS sub_id", "'A' AS export_name", "'X_1' AS item", "1.0D AS value", "'' AS value_label", "timestamp_seconds(0) AS answered_at")
+    monkeypatch.setattr(A, "ANSWERS_PER_TASK", 20)
+    found = current_answers(rows)
+    assert found.rdd.getNumPartitions() == 100 and found.count() == 2000
