@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from panelspark import config as C
 from panelspark.operators.profiles import scale_profiles
-from panelspark.plans.cohorts import rule_counts, screen_members
+from panelspark.plans.cohorts import rule_counts, scale_answers, screen_members
 
 RULE = "rule_order long, kind string, rule_name string, items array<string>, only_datasets array<string>, except_datasets array<string>, min_seconds double"
 RULES = [
@@ -84,6 +84,22 @@ def test_long_scales_keep_all_items(spark):
     assert (found.p_LPS.k, found.p_MLQ.k) == (26, 11)
 
 
+def test_scale_records_are_shuffled_not_answers(spark, capsys):
+    rows = [(1, "S_10", 4.0), (1, "S_2", 3.0), (1, "S_x", 9.0), (2, "S_10", 5.0), (2, "S_2", None), (2, "S_x", None)]
+    answers = spark.createDataFrame([("A", False, i, item, x, None, x) for i, item, x in rows], "dataset string, late boolean, sub_id long, item string, value double, value_label string, x double")
+    items = spark.createDataFrame([("A", "S_10", 0), ("A", "S_2", 0), ("A", "S_x", 0), ("A", "S_x", 1)], "dataset string, item string, scale int")
+    found = scale_answers(answers, items)
+    found.explain()
+    assert "REPARTITION" not in capsys.readouterr().out
+    got = {(r.sub_id, r.scale): (r["size"], r.given, r.xs, r.ns, r.control) for r in found.collect()}
+    assert got == {
+        (1, 0): (3, 3, [9.0, 3.0, 4.0], [None, 2, 10], 9.0),
+        (1, 1): (1, 1, [9.0], [None], 9.0),
+        (2, 0): (3, 1, [5.0], [10], 5.0),
+        (2, 1): (1, 0, [], [], None),
+    }
+
+
 def test_vote_before_a_check(spark, tmp_path):
     """A vote on atypical patterns that comes first takes its members out of the check's usual answer."""
     rules = [
