@@ -133,6 +133,13 @@ def own_questions(numbers: DataFrame) -> DataFrame:
     return numbers.withColumn("item", item)
 
 
+def wide_tasks(spark: SparkSession, members: int) -> int:
+    """In how many tasks the wide rows of so many members are built. Spark deals rows out again before a
+    join if they are in fewer partitions than it would use itself, and wide rows are too large for that."""
+    tasks = math.ceil(members / MEMBERS_PER_TASK)
+    return max(tasks, int(spark.conf.get("spark.sql.shuffle.partitions"))) if tasks > 1 else 1
+
+
 def side_by_side(numbers: DataFrame, items: list[str], tasks: int) -> DataFrame:
     """One wide row for each member, with a column for each of the ``items``.
 
@@ -153,7 +160,7 @@ def merge_items(t: Tables, cleaned: Cleaned, out: str) -> DataFrame:
     held = asked.groupBy("dataset").agg(F.collect_set("item").alias("held"))
     kept = cleaned.members.select(*MEMBER, _faulty().alias("faulty"))
     kept = kept.join(cleaned.flagged.filter("failed_rule is null").select(*MEMBER), MEMBER, "left_semi")
-    wide = side_by_side(numbers, items, math.ceil(cleaned.flagged.count() / MEMBERS_PER_TASK) or 1)
+    wide = side_by_side(numbers, items, wide_tasks(t.spark, cleaned.flagged.count()))
     by_design, lost, missing = (F.lit(float(code)) for code in (C.BY_DESIGN, C.TECHNICAL_ERROR, C.NO_ANSWER))
     labels = {"labels": {str(k): v for k, v in C.MISSING_LABELS.items()}, "na_values": list(C.MISSING_CODES)}
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from panelspark import config as C
 from panelspark.plans import clean, cohorts, merge, screening, split
-from panelspark.plans.merged import own_questions, side_by_side
+from panelspark.plans.merged import own_questions, side_by_side, wide_tasks
 from panelspark.plans.screening import default_rules
 from panelspark.sources.tables import last_run, output_root
 
@@ -119,6 +119,15 @@ def test_wide_rows_are_built_where_their_members_are(spark, capsys):
     assert {tuple(r) for r in wide.collect()} == {("A", False, 1, 3.0, 4.0), ("A", True, 1, None, 5.0)}
 
 
+def test_wide_rows_are_not_dealt_out_again_before_a_join(spark, capsys):
+    numbers = spark.range(50).selectExpr("string(id % 2) AS dataset", "id % 3 = 0 AS late", "id AS sub_id", "'X_1' AS item", "1.0D AS number")
+    people = numbers.select("dataset", "late", "sub_id").hint("merge")
+    joined = people.join(side_by_side(numbers, ["X_1"], wide_tasks(spark, 20_001)), ["dataset", "late", "sub_id"], "left")
+    joined.explain()
+    assert capsys.readouterr().out.count("Exchange") == 2  # one for the answers and one for the people
+    assert wide_tasks(spark, 900_000) == 90 and wide_tasks(spark, 0) == 1
+
+
 def test_other_questionnaire_of_the_same_name(spark):
     rows = spark.createDataFrame([("ZA_AUTO", "CAAS_1"), ("CN_410532", "CAAS_1")], "dataset string, item string")
     assert {tuple(r) for r in own_questions(rows).collect()} == {("ZA_AUTO", "CAAS_S_1"), ("CN_410532", "CAAS_1")}
