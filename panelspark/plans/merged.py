@@ -27,7 +27,7 @@ from panelspark.plans.respondents import (
     plain_text,
     with_labels,
 )
-from panelspark.sources.tables import Tables, new_run_dir, written
+from panelspark.sources.tables import Tables, new_run_dir, stored, written
 
 #: Translated text columns of the merged table and the dictionary domain of each.
 TEXT_DOMAINS = {"gender_v1": "gender", "gender_v2": "gender", "nationality": "country", "origin": "country", "occupation_sk": "occupation"}
@@ -106,6 +106,13 @@ def merged_item_name() -> Column:
     return F.when((F.col("dataset") == C.GAPPED_EXPORT) & (n > C.GAP_AT), shifted).otherwise(F.col("item"))
 
 
+def merged_names(answers: DataFrame) -> DataFrame:
+    """The registered scale items among each dataset's answers, with their names in the merged table as
+    ``merged``. This table is small, so a join with it replaces matching patterns against every answer."""
+    names = answers.select("dataset", "item").distinct().withColumn("merged", merged_item_name())
+    return stored(names.filter(F.col("merged").rlike(C.REGISTERED_ITEM_PATTERN)))
+
+
 def merged_numbers(t: Tables, answers: DataFrame) -> DataFrame:
     """Registered scale answers under their merged names, with ``number``. Letter codes become ranks,
     and the gap in one dataset's numbering is closed."""

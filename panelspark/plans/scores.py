@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from panelspark import config as C
 from panelspark.functions.validity import whole_in_range
 from panelspark.plans.cohorts import MEMBER, Cleaned, clean_datasets
-from panelspark.plans.merged import merged_item_name
+from panelspark.plans.merged import merged_names
 from panelspark.sources.tables import Tables, new_run_dir, written
 
 
@@ -33,13 +33,15 @@ def scale_of(item: str) -> Column:
 
 def complete_respondents(cleaned: Cleaned, out: str) -> tuple[DataFrame, DataFrame]:
     """The scales of each dataset with their sorted ``items``, and the complete respondents of each with
-    their ``answers`` and ``score``. Answers are grouped once by respondent and scale."""
-    numbers = cleaned.answers.withColumn("item", merged_item_name()).filter(F.col("item").rlike(C.REGISTERED_ITEM_PATTERN) & F.col("x").isNotNull())
-    numbers = numbers.select(*MEMBER, "item", "x").withColumn("scale", scale_of("item"))
-    scales = numbers.groupBy("dataset", "scale").agg(F.sort_array(F.collect_set("item")).alias("items")).filter("size(items) >= 2")
+    their ``answers`` and ``score``. Answers are grouped once by respondent and scale; scales and allowed
+    answers are looked up in a small table of the items that each dataset collected."""
+    numbers = cleaned.answers.filter("x is not null").select(*MEMBER, F.col("item").alias("asked"), "x")
+    names = merged_names(numbers.select("dataset", F.col("asked").alias("item"))).select("dataset", F.col("item").alias("asked"), F.col("merged").alias("item"))
+    names = written(names.select("*", scale_of("item").alias("scale"), merged_answer_top().alias("top")), os.path.join(out, "collected_items"))
+    scales = names.groupBy("dataset", "scale").agg(F.sort_array(F.collect_set("item")).alias("items")).filter("size(items) >= 2")
     scales = written(scales, os.path.join(out, "scales"))
     kept = cleaned.flagged.filter("failed_rule is null").select(*MEMBER)
-    valid = numbers.filter(whole_in_range("x", merged_answer_top())).join(kept, MEMBER, "left_semi")
+    valid = numbers.join(names, ["dataset", "asked"]).filter(whole_in_range("x", F.col("top"))).join(kept, MEMBER, "left_semi")
     people = valid.groupBy(*MEMBER, "scale").agg(F.collect_list(F.struct("item", "x")).alias("answers"), F.sum("x").alias("score"))
     people = people.join(scales, ["dataset", "scale"]).filter("size(answers) = size(items)")
     return scales, written(people, os.path.join(out, "complete_respondents"))

@@ -1,5 +1,6 @@
 """Reports on scales and demographics against plain Python, on rows made up for the tests."""
 
+import os
 import random
 import statistics
 from collections import Counter
@@ -8,8 +9,12 @@ from types import SimpleNamespace
 import numpy as np
 import pytest
 
+from panelspark import config as C
+from panelspark.plans import scores
+from panelspark.plans.merged import merged_names
 from panelspark.plans.reports import count_alike, describe_sample, untranslated
 from panelspark.plans.scores import biased_items, complete_respondents, reliability
+from panelspark.sources.tables import written
 
 MEMBER = "dataset string, late boolean, sub_id long"
 
@@ -41,6 +46,26 @@ def scales(spark, tmp_path_factory):
     return found, people, whole
 
 
+def test_patterns_are_matched_against_names_not_against_answers(spark, tmp_path, monkeypatch, capsys):
+    plans = {}
+
+    def explained(df, path):
+        df.explain()
+        plans[os.path.basename(path)] = capsys.readouterr().out
+        return written(df, path)
+
+    monkeypatch.setattr(scores, "written", explained)
+    rows = [("A", False, i, f"MLQ_{n}", 3.0) for i in range(3) for n in (1, 2)]
+    cleaned = SimpleNamespace(
+        answers=spark.createDataFrame(rows, f"{MEMBER}, item string, x double"),
+        flagged=spark.createDataFrame([("A", False, i, None) for i in range(3)], f"{MEMBER}, failed_rule long"),
+    )
+    found, people = complete_respondents(cleaned, str(tmp_path))
+    assert [tuple(r) for r in found.collect()] == [("A", "MLQ", ["MLQ_1", "MLQ_2"])] and people.count() == 3
+    plan = plans["complete_respondents"]
+    assert "Join" in plan and "RLIKE" not in plan and "regexp" not in plan
+
+
 def test_reliability(scales):
     found, people, whole = scales
     got = {r.dataset: r for r in reliability(found, people).collect()}
@@ -136,3 +161,11 @@ def test_translation_gaps(spark, people):
     assert (got["gender", "Female "].suggestion, got["country", "Perú"].suggestion, got["country", " PERU"].suggestion) == ("Female", None, "Peru")
     said = [s for s in rows if "peru" in (s[14], s[15])]
     assert got["country", "peru"].n_people == len({s[1:3] for s in said}) and got["country", "peru"].datasets == sorted({s[0] for s in said})
+
+
+def test_names_in_the_merged_table(spark):
+    """Unregistered questions have none, and later items close the gap of one dataset."""
+    rows = [(C.GAPPED_EXPORT, f"LPS_v1_{C.GAP_AT + 1}"), ("A", f"LPS_v1_{C.GAP_AT + 1}"), ("A", "unheard of")]
+    names = merged_names(spark.createDataFrame([*rows, *rows], "dataset string, item string"))
+    expected = {(*rows[0], f"LPS_v1_{C.GAP_AT}"), (*rows[1], rows[1][1])}
+    assert {tuple(r) for r in names.collect()} == expected and names.count() == 2
