@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from panelspark import config as C
 from panelspark.operators.profiles import scale_profiles
-from panelspark.plans.cohorts import rule_counts, scale_answers, screen_members
+from panelspark.plans.cohorts import member_answers, rule_counts, scale_answers, screen_members
 
 RULE = "rule_order long, kind string, rule_name string, items array<string>, only_datasets array<string>, except_datasets array<string>, min_seconds double"
 RULES = [
@@ -125,3 +125,14 @@ def test_vote_before_a_check(spark, tmp_path):
     answers = spark.createDataFrame(answers, "dataset string, late boolean, sub_id long, export_name string, item string, value double, value_label string, x double")
     got = screen_members(tables, members, answers, spark.createDataFrame(rules, RULE).collect(), str(tmp_path / "out"))
     assert {r.sub_id: r.failed_rule for r in got.collect()} == {i: 1 if i >= 36 else 2 if i < 16 else None for i in people}
+
+
+def test_questions_get_their_names_by_a_join(spark, capsys):
+    row = "sub_id long, export_name string, item string, value double, value_label string, answered_at timestamp"
+    answers = spark.createDataFrame([(1, "E", "FTOS_FTOS2", 3.0, None, None), (1, "E", "other", None, "A4", None)], row)
+    exports = spark.createDataFrame([("E", "v1")], "export_name string, scale_version string")
+    members = spark.createDataFrame([("D", False, 1)], "dataset string, late boolean, sub_id long")
+    found = member_answers(SimpleNamespace(answers=answers, late_answers=answers.limit(0), exports=exports), members)
+    assert {(r.item, r.x) for r in found.collect()} == {("FTOS_v1_2", 3.0), ("other", 4.0)}
+    found.explain()
+    assert "FTOS_" not in capsys.readouterr().out  # no pattern is matched against answers
