@@ -36,7 +36,9 @@ VOTE_SCALES = (C.FTOS, C.LPS, C.MLQ)
 
 
 def profiles(t: Tables, scales: Sequence[Scale], persist: bool = True) -> DataFrame:
-    cur = stored(A.with_canonical_items(A.current_answers(t.answers), t.exports))  # profiles read it three times
+    names = A.canonical_names(t.answers, t.exports)
+    cur = A.current_answers(t.answers).join(names, ["export_name", "item"], "left")
+    cur = stored(cur.select("sub_id", "export_name", "canonical_item", "value", "value_label"))  # profiles read it three times
     prof = scale_profiles(cur, scales, answer_number("value", "value_label"))
     if persist:
         prof = stored(prof)
